@@ -59,13 +59,32 @@ def rank_rows(
     weight: str | None = None,
     buckets: int | None = None,
     key: Column | None = None,
+    key_range: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1-based position of each row in ascending ``order_by`` order.
 
+    See ``rank_rows_counted``; this form drops the total.
+    """
+    return rank_rows_counted(df, order_by, rank_col, weight, buckets, key, key_range)[0]
+
+
+def rank_rows_counted(
+    df: DataFrame,
+    order_by: list[str],
+    rank_col: str = "rank",
+    weight: str | None = None,
+    buckets: int | None = None,
+    key: Column | None = None,
+    key_range: tuple[float, float] | None = None,
+) -> tuple[DataFrame, int]:
+    """Number rows 1..n in ascending ``order_by`` order; returns (ranked rows, n).
+
     ``order_by`` must be a total order on the rows (add a unique column to break ties), or
     tied rows must be interchangeable.  With ``weight``, each row stands for that many
     consecutive positions and ``rank_col`` is the first of them.  ``key`` replaces the
     default bucketing number; it must be a double that never decreases along the order.
+    ``key_range`` declares that the key is spread evenly over [lo, hi) (a hash digest, for
+    example), so the buckets are cut at equal widths without a quantile pass.
     """
     if not order_by:
         raise ValueError("order_by is required")
@@ -73,7 +92,10 @@ def rank_rows(
     keyed = df.withColumn(_KEY, key if key is not None else monotone_key(df, order_by[0]))
     probs = [i / buckets for i in range(1, buckets)]
     splits = [float("-inf")]
-    if probs:
+    if key_range is not None:
+        lo, hi = key_range
+        splits += [lo + (hi - lo) * p for p in probs]
+    elif probs:
         row = keyed.agg(F.percentile_approx(_KEY, probs, 10_000).alias("q")).first()
         for q in row["q"] or []:
             if q is not None and q > splits[-1]:
@@ -103,7 +125,7 @@ def rank_rows(
         position = within - F.col(weight) + 1
     else:
         position = F.row_number().over(w)
-    return bucketed.withColumn(rank_col, (offset + position).cast("long")).drop(_KEY, _BUCKET)
+    return bucketed.withColumn(rank_col, (offset + position).cast("long")).drop(_KEY, _BUCKET), running
 
 
 def rank_collapsed(
@@ -112,21 +134,52 @@ def rank_collapsed(
     copy_key: list[str],
     rank_col: str = "rank",
     buckets: int | None = None,
+    key: Column | None = None,
+    key_range: tuple[float, float] | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
+    """See ``rank_collapsed_counted``; this form drops the total."""
+    return rank_collapsed_counted(df, order_by, copy_key, rank_col, buckets, key, key_range, limit)[0]
+
+
+def rank_collapsed_counted(
+    df: DataFrame,
+    order_by: list[str],
+    copy_key: list[str],
+    rank_col: str = "rank",
+    buckets: int | None = None,
+    key: Column | None = None,
+    key_range: tuple[float, float] | None = None,
+    limit=None,
+) -> tuple[DataFrame, int]:
     """Number rows whose equal ``copy_key`` values mark identical copies.
 
     Copies are first collapsed to one row with a count (partial aggregation before the
     shuffle), numbered with weights, then expanded again; so a key with a huge number of
     copies never reaches a window as many rows.  Copies get consecutive positions.
+    ``limit`` (an int, or a function of the total row count n) keeps only positions up to
+    it, and is applied before copies are expanded again.  Returns (ranked rows, n).
     """
     cols = df.columns
     others = [c for c in cols if c not in copy_key]
     collapsed = df.groupBy(*copy_key).agg(
         *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("__copies")
     )
-    ranked = rank_rows(collapsed.select(*cols, "__copies"), order_by, rank_col, weight="__copies", buckets=buckets)
+    ranked, total = rank_rows_counted(collapsed.select(*cols, "__copies"), order_by, rank_col, "__copies", buckets, key, key_range)
+    top = limit(total) if callable(limit) else limit
+    if top is not None:
+        ranked = ranked.where(F.col(rank_col) <= top)
     expanded = ranked.withColumn("__copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1)))
-    return expanded.withColumn(rank_col, F.col(rank_col) + F.col("__copy")).drop("__copies", "__copy")
+    out = expanded.withColumn(rank_col, F.col(rank_col) + F.col("__copy")).drop("__copies", "__copy")
+    if top is not None:
+        out = out.where(F.col(rank_col) <= top)
+    return out, total
+
+
+def dense_ids(df: DataFrame, col: str, out: str = "id") -> DataFrame:
+    """Distinct non-null values of ``col`` with a 0-based index in ascending order."""
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return rank_rows(values, [col], "__r").select(col, (F.col("__r") - 1).cast("int").alias(out))
 
 
 def md5_order_key(seed, key: str) -> Column:
@@ -134,6 +187,16 @@ def md5_order_key(seed, key: str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
+# The first 12 hex digits of a digest, as a number: uniform on [0, 16^12) and ordered like
+# the digest text itself (hex digits sort the same as their values).
+DIGEST_PREFIX_RANGE = (0.0, float(16 ** 12))
+
+
+def digest_prefix_key(digest_col: str) -> Column:
+    """Bucketing key for an md5 hex column, spread evenly over ``DIGEST_PREFIX_RANGE``."""
+    return F.conv(F.substring(F.col(digest_col), 1, 12), 16, 10).cast("double")
+
+
 def round_half_even(x: float) -> int:
     """Round half to even, as used for sample sizes."""
     return int(round(x))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import utc_day
-from basketry.operators.ranking import md5_order_key, rank_rows, round_half_even
+from basketry.operators.ranking import dense_ids, md5_order_key, rank_rows, round_half_even
 
 # Weight of each normalized shopping action; other actions (searches) carry no rating.
 ACTION_WEIGHTS = {"view": 1.0, "add-to-cart": 2.0, "checkout": 3.0, "purchase": 4.0}
@@ -32,12 +32,6 @@ def action_weight(action: Column, weights: dict[str, float] = ACTION_WEIGHTS) ->
     return expr
 
 
-def dense_ids(df: DataFrame, col: str, out: str = "id") -> DataFrame:
-    """Distinct non-null values of ``col`` with a 0-based index in ascending binary order."""
-    values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    return rank_rows(values, [col], "__r").select(col, (F.col("__r") - 1).cast("int").alias(out))
-
-
 def category_at_level(taxonomy: Column, level: int, sep: str = ">") -> Column:
     """First ``level`` taxonomy levels (trimmed, lower-cased, empty levels dropped) joined by
     `` > ``; null when the taxonomy is null or has fewer levels."""

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import profile, recommend
-from basketry.operators.reshape import nest_columns
 from basketry.sources.tables import job_dir, read_table, write_dataset, write_json
 
 ORDER = ["timestamp", "_id"]
@@ -106,26 +105,44 @@ def popularity_lists(log: DataFrame, k: int = K, fraction: float = 0.5) -> DataF
     return _active_users(log).select("userId", items.alias("items"))
 
 
-def cooccurrence_lists(log: DataFrame, k: int = K, fraction: float = 0.5, seed: int = 1, rank_by: str = "item_desc"):
-    """Co-occurrence lists from a seeded half sample; returns (lists, pair counts, fallback)."""
-    sample = recommend.hashed_sample(log.drop("event_time"), "_id", fraction, seed)
-    sample = sample.where(F.col("itemId").isNotNull())
-    pairs = recommend.cooccurrence(sample, "userId", "itemId")
+def cooccurrence_model(spark: SparkSession, log: DataFrame, work: str, k: int = K, fraction: float = 0.5, seed: int = 1):
+    """Fit the co-occurrence model on a seeded sample of the log and store its tables.
+
+    The sample, the pair counts and the fallback list are written under ``work`` and read
+    back, so every later step starts from stored tables instead of recomputing the sample.
+    Returns (pair counts, fallback list).
+    """
+    sample = recommend.hashed_sample(log.drop("event_time"), "_id", fraction, seed).where(F.col("itemId").isNotNull())
+    write_dataset(sample.select("_id", "userId", "itemId"), f"{work}/sample", mode="overwrite")
+    sample = spark.read.parquet(f"{work}/sample")
+    write_dataset(recommend.cooccurrence(sample, "userId", "itemId"), f"{work}/model/pair_counts", mode="overwrite")
+    pairs = spark.read.parquet(f"{work}/model/pair_counts")
     fallback = recommend.top_list(sample, "itemId", k)
+    fb = spark.createDataFrame([(i + 1, x) for i, x in enumerate(fallback)], "rank int, itemId string")
+    write_dataset(fb, f"{work}/model/fallback", mode="overwrite")
+    return pairs, fallback
+
+
+def cooccurrence_lists(log: DataFrame, pairs: DataFrame, fallback: list[str], k: int = K, rank_by: str = "item_desc") -> DataFrame:
+    """Each active user's list: the first k partners of their last item, else the fallback."""
     lists = recommend.neighbour_lists(recommend.top_neighbours(pairs, k, rank_by))
     last = recommend.last_item(log, "userId", "itemId", ORDER)
-    return recommend.recommend_from_last_item(last, lists, "userId", "itemId", fallback), pairs, fallback
+    return recommend.recommend_from_last_item(last, lists, "userId", "itemId", fallback)
 
 
 def _save_lists(spark: SparkSession, lists: DataFrame, log: DataFrame, out: str) -> DataFrame:
-    """Write lists as namespace records and their metric rows; return the stored lists."""
-    records = nest_columns(lists.select("userId", F.array_join("items", "#").alias("recommendations")), NAMESPACE)
-    write_json(records, f"{out}/recommendations", mode="overwrite")
-    write_dataset(records, f"{out}/recommendations_parquet", mode="overwrite")
-    metrics = recommend.hits_to_metrics(recommend.list_hits(lists, log, "userId", "itemId"))
+    """Store lists as namespace records (Parquet first; the JSON records and the metric rows
+    are derived from the stored copy, so the lists are computed once); return the lists."""
+    user = F.col(f"{NAMESPACE}.userId").alias("userId")
+    records = lists.select(
+        F.struct("userId", F.array_join("items", "#").alias("recommendations")).alias(NAMESPACE), "items"
+    )
+    write_dataset(records, f"{out}/stored", mode="overwrite")
+    stored = spark.read.parquet(f"{out}/stored")
+    write_json(stored.select(NAMESPACE), f"{out}/recommendations", mode="overwrite")
+    metrics = recommend.hits_to_metrics(recommend.list_hits(stored.select(user, "items"), log, "userId", "itemId"))
     write_dataset(metrics, f"{out}/metrics", mode="overwrite")
-    stored = spark.read.parquet(f"{out}/recommendations_parquet")
-    return stored.select(F.col(f"{NAMESPACE}.userId").alias("userId"), F.col(f"{NAMESPACE}.recommendations").alias("recommendations"))
+    return stored.select(user, F.col(f"{NAMESPACE}.recommendations").alias("recommendations"))
 
 
 def popularity_recommender(spark: SparkSession, tables_dir: str, k: int = K, fraction: float = 0.5) -> DataFrame:
@@ -138,11 +155,8 @@ def popularity_recommender(spark: SparkSession, tables_dir: str, k: int = K, fra
 def _cooccurrence_job(spark, tables_dir, job, k, fraction, seed, rank_by):
     log = interaction_log(spark, tables_dir)
     out = job_dir(spark, job, tables_dir, fresh=True)
-    lists, pairs, fallback = cooccurrence_lists(log, k, fraction, seed, rank_by)
-    write_dataset(pairs, f"{out}/model/pair_counts", mode="overwrite")
-    fb = spark.createDataFrame([(i + 1, x) for i, x in enumerate(fallback)], "rank int, itemId string")
-    write_dataset(fb, f"{out}/model/fallback", mode="overwrite")
-    return _save_lists(spark, lists, log, out)
+    pairs, fallback = cooccurrence_model(spark, log, out, k, fraction, seed)
+    return _save_lists(spark, cooccurrence_lists(log, pairs, fallback, k, rank_by), log, out)
 
 
 def cooccurrence_recommender(spark: SparkSession, tables_dir: str, k: int = K, fraction: float = 0.5, seed: int = 1) -> DataFrame:
@@ -165,10 +179,12 @@ def recommendation_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommender_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall and Precision of the three recommenders against each user's whole history."""
     log = interaction_log(spark, tables_dir)
+    work = job_dir(spark, "recommender_metrics", tables_dir, fresh=True)
+    pairs, fallback = cooccurrence_model(spark, log, work)
     models = {
         "popularity": popularity_lists(log),
-        "cooccurrence": cooccurrence_lists(log, rank_by="item_desc")[0],
-        "cooccurrence_count": cooccurrence_lists(log, rank_by="count")[0],
+        "cooccurrence": cooccurrence_lists(log, pairs, fallback, rank_by="item_desc"),
+        "cooccurrence_count": cooccurrence_lists(log, pairs, fallback, rank_by="count"),
     }
     out = None
     for name, lists in models.items():
