@@ -35,7 +35,7 @@ def ingest_json(spark: SparkSession, lines: DataFrame, out: str, mode: str = "ov
 
     Returns the stored dataset, flattened.
     """
-    validated = validate_bodies(lines).cache()
+    validated = validate_bodies(lines.dropDuplicates(["batch_id", "line_no"])).cache()
     quarantine = validated.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "reason", "body")
     write_dataset(quarantine, f"{out}/quarantine", mode=mode)
     write_dataset(nest_payload(flat_valid(validated)), f"{out}/dataset", mode=mode)
@@ -73,7 +73,8 @@ def ingest_once(spark: SparkSession, lines: DataFrame, batches: DataFrame, targe
         todo = todo.orderBy("batch_id").limit(max_batches)
     todo = todo.cache()
     if todo.take(1):
-        valid = flat_valid(validate_bodies(lines.join(todo, "batch_id", "left_semi")))
+        todo_lines = lines.join(todo, "batch_id", "left_semi").dropDuplicates(["batch_id", "line_no"])
+        valid = flat_valid(validate_bodies(todo_lines))
         (valid.select("batch_id", "line_no", "_id", "store", "date", "weeklySales").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(data))
         write_dataset(todo.withColumn("loaded_at", F.current_timestamp()), ledger, mode="append")
