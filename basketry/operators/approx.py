@@ -1,7 +1,7 @@
 """Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
 
 - distinct users per item: HyperLogLog++ (``approx_count_distinct``), a fixed-size
-  register array per group, merged across partitions;
+  register array per group, merged across partitions; small groups are counted exactly;
 - quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose answers are actual
   values of the column;
 - heavy hitters: Misra-Gries summaries.  Every partition keeps at most ``m`` counters while
@@ -19,12 +19,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_per_group(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:
-    """(group, est, rows): estimated distinct non-null ``col`` values and exact rows with one."""
+def distinct_per_group(df: DataFrame, group: str, col: str, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
+    """(group, est, rows): distinct non-null ``col`` values per group and exact rows with one.
+
+    Large groups get the HyperLogLog++ estimate (relative standard error ``rsd``, a fixed
+    register array per group).  For groups estimated below ``exact_below`` values the
+    sketch's collisions would be a large share of a small count, so those groups are counted
+    exactly over their distinct (group, value) pairs, which are few by construction.
+    """
     rows = df.where(F.col(group).isNotNull() & F.col(col).isNotNull())
-    return rows.groupBy(group).agg(
+    est = rows.groupBy(group).agg(
         F.approx_count_distinct(col, rsd).cast("long").alias("est"), F.count(F.lit(1)).alias("rows")
     )
+    small = est.where(F.col("est") < exact_below).select(group)
+    exact = (rows.select(group, col).join(small, group, "left_semi").distinct()
+             .groupBy(group).agg(F.count(F.lit(1)).alias("exact")))
+    return est.join(exact, group, "left").select(
+        group, F.coalesce(F.col("exact"), F.col("est")).cast("long").alias("est"), "rows"
+    )
 
 
 def quantiles_per_group(df: DataFrame, group: str, col: str, probs, accuracy: int = 10_000) -> DataFrame:

@@ -58,3 +58,17 @@ def test_approx_quantiles_return_values_of_the_column(spark):
     assert row["n"] == 1000
     for name, p in (("q25", 0.25), ("q50", 0.5), ("q95", 0.95)):
         assert row[name] in vals and abs(row[name] - p * 1000) <= 10
+
+
+def test_distinct_per_group_within_five_percent(spark):
+    rnd = random.Random(9)
+    rows = [(f"g{g}", f"u{rnd.randint(0, 20 * (g + 1) ** 2)}") for g in range(12) for _ in range(300 * (g + 1))]
+    df = spark.createDataFrame(rows, "g string, u string")
+    exact = {}
+    for g, u in rows:
+        exact.setdefault(g, set()).add(u)
+    got = {r["g"]: (r["est"], r["rows"]) for r in approx.distinct_per_group(df, "g", "u", exact_below=200).collect()}
+    for g, users in exact.items():
+        est, n = got[g]
+        assert abs(est - len(users)) <= 0.05 * len(users)
+        assert n == sum(1 for x, _ in rows if x == g)
