@@ -7,13 +7,11 @@ same sides from the data alone; held-out rows are the complement by row identity
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import regression
-from basketry.operators.ranking import md5_order_key, rank_rows
+from basketry.operators.sampling import label_random
 from basketry.sources.tables import job_dir, read_csv, read_table, write_dataset
 
 SEED = 1234
@@ -27,11 +25,7 @@ def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_runs(df: DataFrame, key: str = "run_label", ratio: float = TRAIN_RATIO, seed: int = SEED) -> DataFrame:
     """Add ``side``: ``train`` for the first floor(ratio·n) rows in seeded md5 order, else ``test``."""
-    n = df.count()
-    take = math.floor(ratio * n)
-    keyed = df.withColumn("__h", md5_order_key(seed, key))
-    ranked = rank_rows(keyed, ["__h", key], "__r")
-    return ranked.withColumn("side", F.when(F.col("__r") <= take, "train").otherwise("test")).drop("__h", "__r")
+    return label_random(df, key, ratio, seed)
 
 
 def brake_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

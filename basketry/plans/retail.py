@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import dates
-from basketry.operators import encode, panel, profile, reshape, rows
+from basketry.operators import encode, panel, profile, reshape, rows, sampling
 from basketry.sources.tables import read_table, utc_timestamp
 
 STORE_TYPES = ["A", "B", "C"]  # the declared store types
@@ -38,8 +38,7 @@ def retail_panel_features_stepwise(spark: SparkSession, tables_dir: str) -> Data
 
 def split_side(features: DataFrame, train_end: str = SPLIT_FRIDAY) -> DataFrame:
     """Label feature rows ``train`` (date <= train_end) or ``test``."""
-    d = F.to_date("date")
-    return features.withColumn("side", F.when(d <= F.lit(train_end).cast("date"), "train").otherwise("test"))
+    return sampling.label_by_time(features, "date", train_end)
 
 
 def retail_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:

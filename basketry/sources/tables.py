@@ -117,3 +117,40 @@ def utc_timestamp(text: str) -> Column:
     moment = datetime.fromisoformat(text.replace("Z", "")).replace(tzinfo=timezone.utc)
     micros = int(moment.timestamp()) * 1_000_000 + moment.microsecond
     return F.timestamp_micros(F.lit(micros))
+
+
+def load_json_records(spark: SparkSession, src: str, schema, mode: str = "FAILFAST") -> DataFrame:
+    """JSON records read under a declared schema; ``FAILFAST`` rejects a malformed file."""
+    return spark.read.schema(schema).option("mode", mode).json(src)
+
+
+def ingest_json_files(spark: SparkSession, src: str, dst: str, schema) -> DataFrame:
+    """Load JSON record files into a Parquet dataset under a declared schema and return it."""
+    write_dataset(load_json_records(spark, src, schema), dst, mode="errorifexists")
+    return spark.read.parquet(dst)
+
+
+def ingest_json_once(spark: SparkSession, src: str, dst: str, schema) -> DataFrame:
+    """As ``ingest_json_files``, but only when ``dst`` has no successful load yet.
+
+    A completed write leaves Spark's ``_SUCCESS`` marker; a dataset without it (a failed or
+    stopped load) is replaced.
+    """
+    try:
+        spark.read.text(f"{dst}/_SUCCESS")
+        return spark.read.parquet(dst)
+    except Exception:
+        write_dataset(load_json_records(spark, src, schema), dst, mode="overwrite")
+        return spark.read.parquet(dst)
+
+
+def save_model(model, path: str) -> None:
+    """Save a Spark ML model (or pipeline model), replacing an older one."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str):
+    """Load a saved ``PipelineModel``."""
+    from pyspark.ml import PipelineModel
+
+    return PipelineModel.load(path)
