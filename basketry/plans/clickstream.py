@@ -79,3 +79,19 @@ def clickstream_interactions(spark: SparkSession, tables_dir: str, out: str | No
     records = hits_to_interactions(read_table(spark, tables_dir, "hits"))
     write_json(records, out, mode="overwrite")
     return spark.read.schema(INTERACTION_RECORD).json(out)
+
+
+def hits_campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign (null its own group): distinct hits, users, purchases, revenue and units.
+
+    Copies of a hit (same ``_id``) are counted once, so replayed rows do not inflate revenue.
+    """
+    hits = read_table(spark, tables_dir, "hits").select(
+        "_id", F.col(f"{DIMS}.v22").alias("campaign"), F.col(f"{DIMS}.v1").alias("userId"),
+        F.col("commerce.revenue").alias("revenue"), F.col("commerce.units").alias("units"),
+    ).dropDuplicates(["_id"])
+    return hits.groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("hits"), F.countDistinct("userId").alias("users"),
+        F.count("revenue").alias("purchases"), F.sum("revenue").alias("revenue"),
+        F.sum("units").cast("long").alias("units"),
+    )

@@ -28,3 +28,12 @@ FROM (
     AND _exp.analytics.custom.dims.v15 IS NOT NULL),
   LATERAL (SELECT unnest(generate_series(1, len(parts))) AS p)
 """
+
+# Per campaign: distinct hits, users, purchases, revenue and units.
+HITS_CAMPAIGN_SUMMARY_SQL = r"""
+SELECT campaign, count(*) AS hits, count(DISTINCT userId) AS users, count(revenue) AS purchases,
+       sum(revenue) AS revenue, sum(units)::BIGINT AS units
+FROM (SELECT DISTINCT _id, _exp.analytics.custom.dims.v22 AS campaign, _exp.analytics.custom.dims.v1 AS userId,
+             commerce.revenue AS revenue, commerce.units AS units FROM hits)
+GROUP BY campaign
+"""

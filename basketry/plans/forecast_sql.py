@@ -65,3 +65,10 @@ SELECT 'empty' AS _id, 'empty' AS eventType, TIMESTAMPTZ '2019-01-01 00:00:00+00
        store, date, weeklySales, weeklySalesLag, weeklySalesAhead, weeklySalesScaled, weeklySalesDiff,
        storeTypeIndex, week, year, isHoliday
 FROM (""" + PANEL_FEATURES_SQL + ")"
+
+FORECAST_ERROR_BY_WEEK_SQL = VS_ACTUAL_CTE + r"""
+SELECT CAST(date AS DATE) AS date, count(*) AS n, avg(abs(actual - prediction)) AS mae,
+       sqrt(avg(pow(actual - prediction, 2))) AS rmse, avg(prediction - actual) AS bias,
+       avg(CASE WHEN actual <> 0 THEN abs(actual - prediction) / abs(actual) END) AS mape
+FROM va WHERE prediction IS NOT NULL AND actual IS NOT NULL GROUP BY 1
+"""

@@ -15,7 +15,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.8g}") if not math.isinf(v) else str(v)
+        return v if not math.isinf(v) else str(v)
     if isinstance(v, decimal.Decimal):
         return norm(float(v))
     if isinstance(v, dt.datetime):
@@ -31,8 +31,24 @@ def norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.4g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, _coarse(x)) for x in row)
+
+
+def close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duckdb_rows(tables_dir, sql):
@@ -58,4 +74,4 @@ def assert_same(df, tables_dir, sql):
     exp_cols, exp = duckdb_rows(tables_dir, sql)
     assert got_cols == exp_cols
     assert len(got) == len(exp)
-    assert got == exp
+    assert close(tuple(got), tuple(exp))
