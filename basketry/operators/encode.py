@@ -29,3 +29,20 @@ def one_hot(df: DataFrame, col: str, categories: list[str], prefix: str | None =
     dummies = [F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)).alias(f"{prefix}{v}") for v in categories]
     base = [F.col(x) for x in df.columns if keep_source or x != col]
     return df.select(*base, *dummies)
+
+
+def index_category(df: DataFrame, col: str, out: str | None = None):
+    """Fit a frequency-ordered vocabulary (most frequent 0.0, ties by value) and apply it.
+
+    Returns (indexed rows, fitted ``StringIndexerModel``); null or unseen values get a null
+    index.  Save the model with the estimator that uses the index, so scoring reuses it.
+    """
+    from pyspark.ml.feature import StringIndexer
+
+    out = out or f"{col}Index"
+    model = StringIndexer(inputCol=col, outputCol=out, stringOrderType="frequencyDesc", handleInvalid="keep").fit(
+        df.where(F.col(col).isNotNull()).select(col)
+    )
+    labels = F.array(*[F.lit(x) for x in model.labels]) if model.labels else F.array().cast("array<string>")
+    pos = F.array_position(labels, F.col(col))
+    return df.withColumn(out, F.when(pos > 0, (pos - 1).cast("double"))), model
