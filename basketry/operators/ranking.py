@@ -6,7 +6,8 @@
    (timestamps as epoch microseconds, strings by their first six bytes, ...);
 2. cut that number into buckets at approximate quantiles (one bounded-memory aggregate);
 3. count rows per bucket (a small aggregate with a bounded number of rows) and turn the
-   counts into running offsets, kept as a literal array;
+   counts into running offsets, kept as a literal map; a bucket made of one hot value of
+   the first column is cut again on the second column;
 4. number rows inside each bucket with a window partitioned by the bucket and add the offset.
 
 The buckets are a deterministic function of each row, so re-running the plan (for example
@@ -46,6 +47,32 @@ def monotone_key(df: DataFrame, column: str) -> Column:
     return F.coalesce(key.cast("double"), F.lit(float("-inf")))
 
 
+# A bucket with more rows than this and four times the average, whose rows all share one
+# value of the first ordering column, is split further on the second ordering column.
+HOT_BUCKET_MIN_ROWS = 100_000
+
+
+def _split_hot_buckets(df: DataFrame, bucketed: DataFrame, second: str, hot: list[int], pieces: int) -> DataFrame:
+    """Sub-divide buckets made of a single first-column value by quantiles of the second column.
+
+    Inside such a bucket the order is decided by the second column onwards, so cutting it on
+    a monotone key of the second column keeps the order while spreading the hot value over
+    ``pieces`` window partitions.  Bucket ids become ``bucket * (pieces + 1) + piece``.
+    """
+    key2 = monotone_key(df, second)
+    probs = [i / pieces for i in range(1, pieces)]
+    rows = bucketed.where(F.col(_BUCKET).isin(hot)).withColumn("__k2", key2)
+    bounds = rows.groupBy(_BUCKET).agg(F.percentile_approx("__k2", probs, 10_000).alias("q")).collect()
+    piece = None
+    for r in bounds:
+        cut = F.array(*[F.lit(float(q)) for q in sorted({q for q in (r["q"] or []) if q is not None})])
+        here = F.size(F.filter(cut, lambda x: x <= key2))
+        cond = F.col(_BUCKET) == r[_BUCKET]
+        piece = F.when(cond, here) if piece is None else piece.when(cond, here)
+    piece = piece.otherwise(F.lit(0)) if piece is not None else F.lit(0)
+    return bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("long") * (pieces + 1) + piece)
+
+
 def default_buckets(df: DataFrame) -> int:
     """Four buckets per shuffle partition: enough tasks without tiny windows."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -110,15 +137,27 @@ def rank_rows_counted(
             .withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
         )
     size = F.col(weight) if weight else F.lit(1)
-    counts = {
-        r[_BUCKET]: r["n"]
-        for r in bucketed.groupBy(_BUCKET).agg(F.sum(size).cast("long").alias("n")).collect()
-    }
-    offsets, running = [], 0
-    for b in range(len(splits)):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_BUCKET) + 1)
+    first = F.col(order_by[0])
+    stats = bucketed.groupBy(_BUCKET).agg(
+        F.sum(size).cast("long").alias("n"), F.count(F.lit(1)).alias("rows"),
+        F.min(first).alias("lo"), F.max(first).alias("hi"),
+    ).collect()
+    total_rows = sum(r["rows"] for r in stats)
+    n_buckets = len(splits) - 1
+    hot = [
+        r[_BUCKET] for r in stats
+        if len(order_by) > 1 and r["rows"] > max(HOT_BUCKET_MIN_ROWS, 4 * total_rows / n_buckets) and r["lo"] == r["hi"]
+    ]
+    if hot:
+        bucketed = _split_hot_buckets(df, bucketed, order_by[1], hot, buckets)
+        counts = {r[_BUCKET]: r["n"] for r in bucketed.groupBy(_BUCKET).agg(F.sum(size).cast("long").alias("n")).collect()}
+    else:
+        counts = {r[_BUCKET]: r["n"] for r in stats}
+    entries, running = [], 0
+    for b in sorted(counts):
+        entries += [F.lit(b).cast("long"), F.lit(running).cast("long")]
+        running += counts[b]
+    offset = F.element_at(F.create_map(*entries), F.col(_BUCKET).cast("long")) if entries else F.lit(0).cast("long")
     w = Window.partitionBy(_BUCKET).orderBy(*order_by)
     if weight:
         within = F.sum(F.col(weight)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -47,3 +47,20 @@ def test_dense_ids_are_gapless_in_binary_order(spark):
     got = {r["v"]: r["id"] for r in dense_ids(df, "v").collect()}
     assert got == {v: i for i, v in enumerate(sorted({"b", "a", "B", "é", "aa"}, key=lambda s: s.encode()))}
     assert F is not None
+
+
+def test_hot_first_value_is_split_and_order_kept(spark, monkeypatch):
+    import basketry.operators.ranking as ranking
+
+    monkeypatch.setattr(ranking, "HOT_BUCKET_MIN_ROWS", 10)
+    calls = []
+    real = ranking._split_hot_buckets
+    monkeypatch.setattr(ranking, "_split_hot_buckets", lambda *a: calls.append(a[3]) or real(*a))
+    rows = [(f"k{i:04d}", 5 if i % 3 == 0 else i % 50) for i in range(600)]  # a third share one value
+    df = spark.createDataFrame(rows, "id string, ts int")
+    got = {r["id"]: r["rank"] for r in ranking.rank_rows(df, ["ts", "id"], buckets=24).collect()}
+    assert calls, "the hot value was not split"
+    expected = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
+    bucketed = ranking.rank_rows(df.repartition(5), ["ts", "id"], buckets=24)
+    assert {r["id"]: r["rank"] for r in bucketed.collect()} == got
