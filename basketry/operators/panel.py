@@ -183,13 +183,18 @@ def positional_shift(panel: DataFrame, offset: int = 45, order_by=("date", "stor
 def number_duplicates(df: DataFrame, cols: list[str], order_by: list[str], seq: str = "seq", size: str = "group_size") -> DataFrame:
     """Rows that share ``cols`` with another row, numbered 1..n in ``order_by`` order.
 
-    Group sizes come from a partial aggregate first, so the numbering window only sees the
-    rows of repeated groups.
+    Group sizes come from a partial aggregate first, so only rows of repeated groups are
+    numbered.  Numbering uses the distributed ``rank_rows`` over (cols, order_by): a hot
+    group is cut on its ordering columns into several window partitions, and each row's
+    number is its global position minus its group's first position.  Tied rows (exact
+    copies) get consecutive numbers.
     """
     sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias(size)).where(F.col(size) > 1)
     repeated = df.join(sizes, cols, "inner")
-    w = Window.partitionBy(*cols).orderBy(*order_by)
-    return repeated.withColumn(seq, F.row_number().over(w).cast("int"))
+    ranked = rank_rows(repeated, list(cols) + list(order_by), "__pos")
+    starts = ranked.groupBy(*cols).agg(F.min("__pos").alias("__start"))
+    return (ranked.join(starts, cols).withColumn(seq, (F.col("__pos") - F.col("__start") + 1).cast("int"))
+            .drop("__pos", "__start"))
 
 
 def late_arrivals(store_weeks: DataFrame, ns: str = NAMESPACE, late_days: int = 7) -> DataFrame:

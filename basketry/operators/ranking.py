@@ -48,8 +48,10 @@ def monotone_key(df: DataFrame, column: str) -> Column:
 
 
 # A bucket with more rows than this and four times the average, whose rows all share one
-# value of the first ordering column, is split further on the second ordering column.
+# value of the leading ordering columns, is split further on the next ordering column.
 HOT_BUCKET_MIN_ROWS = 100_000
+# How many further ordering columns a hot bucket may be cut on, one after another.
+MAX_SPLIT_LEVELS = 3
 
 
 def _split_hot_buckets(df: DataFrame, bucketed: DataFrame, second: str, hot: list[int], pieces: int) -> DataFrame:
@@ -137,22 +139,27 @@ def rank_rows_counted(
             .withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
         )
     size = F.col(weight) if weight else F.lit(1)
-    first = F.col(order_by[0])
-    stats = bucketed.groupBy(_BUCKET).agg(
-        F.sum(size).cast("long").alias("n"), F.count(F.lit(1)).alias("rows"),
-        F.min(first).alias("lo"), F.max(first).alias("hi"),
-    ).collect()
-    total_rows = sum(r["rows"] for r in stats)
     n_buckets = len(splits) - 1
-    hot = [
-        r[_BUCKET] for r in stats
-        if len(order_by) > 1 and r["rows"] > max(HOT_BUCKET_MIN_ROWS, 4 * total_rows / n_buckets) and r["lo"] == r["hi"]
-    ]
-    if hot:
-        bucketed = _split_hot_buckets(df, bucketed, order_by[1], hot, buckets)
-        counts = {r[_BUCKET]: r["n"] for r in bucketed.groupBy(_BUCKET).agg(F.sum(size).cast("long").alias("n")).collect()}
-    else:
+    counts = None
+    for level in range(min(len(order_by) - 1, MAX_SPLIT_LEVELS) + 1):
+        fixed = order_by[: level + 1]
+        stats = bucketed.groupBy(_BUCKET).agg(
+            F.sum(size).cast("long").alias("n"), F.count(F.lit(1)).alias("rows"),
+            *[F.min(c).alias(f"lo{i}") for i, c in enumerate(fixed)],
+            *[F.max(c).alias(f"hi{i}") for i, c in enumerate(fixed)],
+        ).collect()
         counts = {r[_BUCKET]: r["n"] for r in stats}
+        if level + 1 >= len(order_by) or level >= MAX_SPLIT_LEVELS:
+            break
+        total_rows = sum(r["rows"] for r in stats)
+        limit = max(HOT_BUCKET_MIN_ROWS, 4 * total_rows / n_buckets)
+        hot = [
+            r[_BUCKET] for r in stats
+            if r["rows"] > limit and all(r[f"lo{i}"] == r[f"hi{i}"] for i in range(len(fixed)))
+        ]
+        if not hot:
+            break
+        bucketed = _split_hot_buckets(df, bucketed, order_by[level + 1], hot, buckets)
     entries, running = [], 0
     for b in sorted(counts):
         entries += [F.lit(b).cast("long"), F.lit(running).cast("long")]

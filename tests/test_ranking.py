@@ -64,3 +64,22 @@ def test_hot_first_value_is_split_and_order_kept(spark, monkeypatch):
     assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
     bucketed = ranking.rank_rows(df.repartition(5), ["ts", "id"], buckets=24)
     assert {r["id"]: r["rank"] for r in bucketed.collect()} == got
+
+
+def test_number_duplicates_in_a_hot_group(spark, monkeypatch):
+    import datetime as dt
+
+    import basketry.operators.ranking as ranking
+    from basketry.operators.panel import number_duplicates
+
+    monkeypatch.setattr(ranking, "HOT_BUCKET_MIN_ROWS", 10)
+    t0 = dt.datetime(2011, 1, 1)
+    rows = [(1, "2/5/2010", f"id{i:03d}", t0 + dt.timedelta(hours=i % 40)) for i in range(300)]  # one hot group
+    rows += [(2, "2/5/2010", "x", t0), (2, "2/5/2010", "x", t0), (3, "2/5/2010", "y", t0)]  # exact copies; a single row
+    df = spark.createDataFrame(rows, "store long, date string, _id string, timestamp timestamp")
+    got = number_duplicates(df, ["store", "date"], ["timestamp", "_id"]).collect()
+    hot = sorted((r["timestamp"], r["_id"], r["seq"]) for r in got if r["store"] == 1)
+    assert [x[2] for x in hot] == list(range(1, 301))
+    assert sorted(r["seq"] for r in got if r["store"] == 2) == [1, 2]
+    assert all(r["group_size"] == (300 if r["store"] == 1 else 2) for r in got)
+    assert not [r for r in got if r["store"] == 3]
