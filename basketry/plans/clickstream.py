@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.lists import split_list
 from basketry.operators.reshape import flatten_structs, select_rename
-from basketry.sources.tables import job_dir, read_table, write_json
+from basketry.sources.tables import job_dir, read_table, table_path, write_json
 
 DIMS = "_exp.analytics.custom.dims"
 # Paths of the clickstream fields used by the interactions job.
@@ -28,6 +28,18 @@ CLICK_PATHS = {
 ITEM_SEPARATOR = "||"
 NAMESPACE = "_tenant"
 
+# Declared layout of a clickstream hit (the fields the jobs read).
+HITS_SCHEMA = T.StructType([
+    T.StructField("_id", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("_exp", T.StructType([T.StructField("analytics", T.StructType([T.StructField("custom", T.StructType([
+        T.StructField("dims", T.StructType([T.StructField(v, T.StringType()) for v in ("v1", "v13", "v15", "v22")])),
+    ]))]))])),
+    T.StructField("web", T.StructType([T.StructField(f, T.StringType()) for f in ("pageName", "url", "referrer")])),
+    T.StructField("device", T.StructType([T.StructField(f, T.StringType()) for f in ("kind", "os")])),
+    T.StructField("commerce", T.StructType([T.StructField("revenue", T.DoubleType()), T.StructField("units", T.IntegerType())])),
+])
+
 INTERACTION_RECORD = T.StructType([
     T.StructField("hit_id", T.StringType()),
     T.StructField("pos", T.IntegerType()),
@@ -76,7 +88,8 @@ def hits_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clickstream_interactions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Hits to interaction records, written as JSON under the namespace and read back."""
     out = out or job_dir(spark, "clickstream_interactions", tables_dir, fresh=True)
-    records = hits_to_interactions(read_table(spark, tables_dir, "hits"))
+    hits = spark.read.schema(HITS_SCHEMA).parquet(table_path(tables_dir, "hits"))
+    records = hits_to_interactions(hits)
     write_json(records, out, mode="overwrite")
     return spark.read.schema(INTERACTION_RECORD).json(out)
 

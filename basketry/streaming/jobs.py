@@ -43,16 +43,21 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # --- uploads ----------------------------------------------------------------------------
 
 def upload_batch_writer(data: str, quarantine: str):
-    """foreachBatch function: validate, drop keys already stored, append rows and rejects."""
+    """foreachBatch function: validate, drop keys already stored, append rows and rejects.
+
+    Stored keys are read through a semi-join on the upload batch ids of the micro-batch; the
+    target is partitioned by batch id, so dynamic partition pruning reads only those
+    partitions.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.dropDuplicates(["batch_id", "line_no"]).cache()
-        ids = [r["batch_id"] for r in lines.select("batch_id").distinct().collect()]
+        ids = lines.select("batch_id").distinct()
         checked = validate_bodies(lines)
-        stored = _read_or_empty(spark, data, "batch_id long, line_no int").where(F.col("batch_id").isin(ids))
+        stored = _read_or_empty(spark, data, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
         new_rows = flat_valid(checked).select(*UPLOAD_COLUMNS).join(stored.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
         new_rows.write.mode("append").partitionBy("batch_id").parquet(data)
-        rejected = _read_or_empty(spark, quarantine, "batch_id long, line_no int").where(F.col("batch_id").isin(ids))
+        rejected = _read_or_empty(spark, quarantine, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
         bad = checked.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "reason", "body")
         bad.join(rejected.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti").write.mode("append").parquet(quarantine)
         lines.unpersist()

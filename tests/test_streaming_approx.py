@@ -72,3 +72,21 @@ def test_distinct_per_group_within_five_percent(spark):
         est, n = got[g]
         assert abs(est - len(users)) <= 0.05 * len(users)
         assert n == sum(1 for x, _ in rows if x == g)
+
+
+def test_dedup_stream_keeps_one_row_per_id_across_restarts(spark, small_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    _copy_table(small_dir, "interactions", tables)
+    out = str(tmp_path / "out")
+    first = jobs.dedup_interactions_stream(spark, tables, out)
+    n_ids = spark.read.parquet(os.path.join(tables, "interactions.parquet")).select("_id").distinct().count()
+    assert first.count() == n_ids
+    assert jobs.dedup_interactions_stream(spark, tables, out).count() == n_ids
+
+
+def test_hits_stream_restart_does_not_repeat_rows(spark, small_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    _copy_table(small_dir, "hits", tables)
+    out = str(tmp_path / "out")
+    n1 = jobs.hits_interactions_stream(spark, tables, out).count()
+    assert jobs.hits_interactions_stream(spark, tables, out).count() == n1 > 0
