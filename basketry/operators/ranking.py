@@ -75,10 +75,13 @@ def _split_hot_buckets(df: DataFrame, bucketed: DataFrame, second: str, hot: lis
     return bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("long") * (pieces + 1) + piece)
 
 
+MAX_BUCKETS = 8192  # bucket offsets travel in the plan as a literal map of this many entries
+
+
 def default_buckets(df: DataFrame) -> int:
-    """Four buckets per shuffle partition: enough tasks without tiny windows."""
+    """Four buckets per shuffle partition (at most ``MAX_BUCKETS``): enough tasks without tiny windows."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, 4 * parts)
+    return max(1, min(MAX_BUCKETS, 4 * parts))
 
 
 def rank_rows(
@@ -125,7 +128,8 @@ def rank_rows_counted(
         lo, hi = key_range
         splits += [lo + (hi - lo) * p for p in probs]
     elif probs:
-        row = keyed.agg(F.percentile_approx(_KEY, probs, 10_000).alias("q")).first()
+        accuracy = max(10_000, 20 * buckets)  # rank error about n / accuracy, well below one bucket
+        row = keyed.agg(F.percentile_approx(_KEY, probs, accuracy).alias("q")).first()
         for q in row["q"] or []:
             if q is not None and q > splits[-1]:
                 splits.append(float(q))
