@@ -149,19 +149,33 @@ def sales_change(panel: DataFrame) -> DataFrame:
     ).withColumn("change", relative_change("weeklySales", "prev_sales"))
 
 
+def store_calendar(panel: DataFrame) -> DataFrame:
+    """Every Friday from each store's first Friday on or after its first row to its last row.
+
+    One row per store goes into ``sequence``, so the calendar is generated where the store's
+    span is, without a shuffle of the panel itself.
+    """
+    span = panel.groupBy("store").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    # first Friday on or after the first date; dayofweek: Sunday = 1 .. Friday = 6
+    first_friday = F.date_add("lo", ((F.lit(13) - F.dayofweek("lo")) % 7).cast("int"))
+    return span.select("store", F.explode(F.sequence(first_friday, F.col("hi"), F.expr("INTERVAL 7 DAYS"))).alias("date"))
+
+
+def fill_weeks(panel: DataFrame, cols: list[str]) -> DataFrame:
+    """The full store × week grid between each store's first and last week, with the panel's
+    ``cols`` where a row exists and nulls where the week is missing (``present`` says which)."""
+    rows = panel.select("store", "date", *cols, F.lit(True).alias("present"))
+    grid = store_calendar(panel).join(rows, ["store", "date"], "full")
+    return grid.select("store", "date", *cols, F.coalesce("present", F.lit(False)).alias("present"))
+
+
 def week_gaps(panel: DataFrame) -> DataFrame:
     """Fridays between each store's first and last row that have no panel row.
 
     The calendar per store is generated from its two end dates (one row per store goes into
     ``sequence``), then an anti-join on (store, date) keeps the missing weeks.
     """
-    span = panel.groupBy("store").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    # first Friday on or after the first date; dayofweek: Sunday = 1 .. Friday = 6
-    first_friday = F.date_add("lo", ((F.lit(13) - F.dayofweek("lo")) % 7).cast("int"))
-    weeks = span.select(
-        "store", F.explode(F.sequence(first_friday, F.col("hi"), F.expr("INTERVAL 7 DAYS"))).alias("date")
-    )
-    return weeks.join(panel.select("store", "date"), ["store", "date"], "left_anti")
+    return store_calendar(panel).join(panel.select("store", "date"), ["store", "date"], "left_anti")
 
 
 def positional_shift(panel: DataFrame, offset: int = 45, order_by=("date", "store"), col: str = "weeklySales") -> DataFrame:

@@ -56,6 +56,12 @@ def store_week_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel.week_gaps(panel.panel_rows(_store_weeks(spark, tables_dir)))
 
 
+def store_week_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full store × week grid between each store's first and last week: weekly sales where
+    the panel has the week, nulls where it is missing, and a ``present`` flag."""
+    return panel.fill_weeks(panel.panel_rows(_store_weeks(spark, tables_dir)), ["weeklySales"])
+
+
 def panel_positional_shift(spark: SparkSession, tables_dir: str, offset: int = 45) -> DataFrame:
     """Sales shifted by a fixed number of rows over the table sorted by (date, store)."""
     return panel.positional_shift(panel.panel_rows(_store_weeks(spark, tables_dir)), offset)

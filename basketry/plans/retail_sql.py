@@ -181,3 +181,12 @@ SELECT field, count(v) AS count, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN st
        quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM v GROUP BY field
 """
+
+# Full store × week grid with weekly sales (null where a Friday has no panel row).
+STORE_WEEK_FILL_SQL = "WITH " + PANEL_ROWS_CTE + r""",
+span AS (SELECT store, min(parsed) AS lo, max(parsed) AS hi FROM panel GROUP BY store),
+weeks AS (SELECT store, unnest(generate_series(lo + ((5 - dayofweek(lo) + 7) % 7)::INT, hi, INTERVAL 7 DAY))::DATE AS date FROM span)
+SELECT coalesce(w.store, p.store) AS store, coalesce(w.date, p.parsed) AS date, p.weeklySales,
+       p.store IS NOT NULL AS present
+FROM weeks w FULL JOIN panel p ON p.store = w.store AND p.parsed = w.date
+"""
