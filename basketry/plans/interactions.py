@@ -192,3 +192,23 @@ def recommender_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         m = m.select(F.lit(name).alias("model"), "name", "value", "valueType")
         out = m if out is None else out.unionByName(m)
     return out
+
+
+def recommender_job(spark: SparkSession, tables_dir: str, kind: str = "cooccurrence", k: int = K,
+                    fraction: float = 0.5, seed: int = 1, rank_by: str = "item_desc"):
+    """Fit, recommend and evaluate one recommender; returns (stored lists, metric rows).
+
+    ``kind`` is ``popularity`` or ``cooccurrence``; the lists are written as namespace
+    records and the Recall/Precision rows beside them.
+    """
+    log = interaction_log(spark, tables_dir)
+    out = job_dir(spark, f"recommender_{kind}", tables_dir, fresh=True)
+    if kind == "popularity":
+        lists = popularity_lists(log, k, fraction)
+    elif kind == "cooccurrence":
+        pairs, fallback = cooccurrence_model(spark, log, out, k, fraction, seed)
+        lists = cooccurrence_lists(log, pairs, fallback, k, rank_by)
+    else:
+        raise ValueError(f"unknown recommender {kind!r}")
+    stored = _save_lists(spark, lists, log, out)
+    return stored, spark.read.parquet(f"{out}/metrics")

@@ -99,7 +99,8 @@ def job_dir(spark: SparkSession, job: str, source: str, fresh: bool = False) ->
     The same job over the same input gets the same folder, so a training run and a later
     scoring run meet there.  ``fresh`` gives a new folder for a single run instead.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    where = source if "://" in source else os.path.abspath(source)
+    key = hashlib.sha1(where.encode()).hexdigest()[:12]
     parts = [shared_root(spark), "basketry", job, key]
     if fresh:
         parts.append(uuid.uuid4().hex[:12])

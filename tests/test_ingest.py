@@ -78,3 +78,17 @@ def test_ingest_once_in_slices_equals_one_run(spark, tmp_path):
     assert first == 2
     assert one == rest == again
     assert {r[0] for r in one} == {1, 2} and len(one) == 4
+
+
+def test_json_files_load_once(spark, tmp_path):
+    from basketry.sources.tables import ingest_json_once
+    from basketry.sources.uploads import RECORD_SCHEMA
+
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "part.json").write_text(json.dumps(GOOD) + "\n")
+    dst = str(tmp_path / "out")
+    first = sorted(map(str, ingest_json_once(spark, str(src), dst, RECORD_SCHEMA).collect()))
+    (src / "more.json").write_text(json.dumps(dict(GOOD, _id="x2")) + "\n")
+    second = sorted(map(str, ingest_json_once(spark, str(src), dst, RECORD_SCHEMA).collect()))
+    assert first == second and len(first) == 1
