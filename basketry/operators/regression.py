@@ -19,7 +19,7 @@ def fit_linear(df: DataFrame, x: str, y: str) -> DataFrame:
         F.corr(xx, yy).alias("r"), F.regr_syy(yy, xx).alias("syy"), F.regr_sxy(yy, xx).alias("sxy"),
     )
     sse = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
-    return one.select(F.col("n").cast("long"), "slope", "intercept", "r", F.sqrt(sse / F.col("n")).alias("rmse"))
+    return one.select(F.col("n").cast("long"), "slope", "intercept", "r", F.sqrt(F.try_divide(sse, F.col("n"))).alias("rmse"))
 
 
 def score_linear(df: DataFrame, slope: float, intercept: float, x: str, out: str = "fitted") -> DataFrame:
