@@ -3,7 +3,6 @@
 import math
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,4 +101,3 @@ def test_approximate_summaries_within_bounds(spark, mid_dir):
             lo = sum(v < r[name] for v in vals)
             hi = sum(v <= r[name] for v in vals)
             assert r[name] in vals and lo - 0.01 * len(vals) <= p * len(vals) <= hi + 0.01 * len(vals)
-    assert pd is not None

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from basketry.operators import panel, profile, rows
 
@@ -48,4 +47,3 @@ def test_positional_shift_equals_store_lag_on_a_full_panel(spark):
     shifted = {(r["store"], r["date"]): r["shifted_back"] for r in panel.positional_shift(df, stores).collect()}
     lagged = {(r["store"], r["date"]): r["prev_sales"] for r in panel.sales_change(df).collect()}
     assert shifted == lagged
-    assert F is not None

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from basketry.operators.ranking import dense_ids, rank_collapsed, rank_rows
 
 
@@ -46,7 +44,6 @@ def test_dense_ids_are_gapless_in_binary_order(spark):
     df = spark.createDataFrame([(x,) for x in ["b", "a", "B", None, "a", "é", "aa"]], "v string")
     got = {r["v"]: r["id"] for r in dense_ids(df, "v").collect()}
     assert got == {v: i for i, v in enumerate(sorted({"b", "a", "B", "é", "aa"}, key=lambda s: s.encode()))}
-    assert F is not None
 
 
 def test_hot_first_value_is_split_and_order_kept(spark, monkeypatch):
