@@ -1,5 +1,10 @@
 """Structured Streaming versions of the ingestion and interaction jobs.
 
+Each ``*_writer`` function returns the configured ``DataStreamWriter`` (source, transformation,
+sink and checkpoint); start it with any trigger for continuous operation, for example
+``.trigger(processingTime="1 minute").start()``.  The ``*_stream`` functions run the same
+writer over everything available now and return the stored result.
+
 Every job keeps its progress in a checkpoint folder, so a stopped query restarts where it
 left off.  Sinks are exactly-once:
 
@@ -64,11 +69,16 @@ def upload_batch_writer(data: str, quarantine: str):
     return write
 
 
-def ingest_uploads_stream(spark: SparkSession, tables_dir: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream upload lines into ``out``/data exactly once; rejects go to ``out``/quarantine."""
+def uploads_writer(spark: SparkSession, tables_dir: str, out: str, max_files_per_trigger: int | None = None):
+    """The upload stream's writer (checkpoint under ``out``); ``.start()`` it with any trigger."""
     stream = stream_table(spark, tables_dir, "sales_uploads", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(upload_batch_writer(f"{out}/data", f"{out}/quarantine"))
-    run_to_end(writer, f"{out}/checkpoint")
+    return writer.option("checkpointLocation", f"{out}/checkpoint")
+
+
+def ingest_uploads_stream(spark: SparkSession, tables_dir: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream upload lines into ``out``/data exactly once; rejects go to ``out``/quarantine."""
+    run_to_end(uploads_writer(spark, tables_dir, out, max_files_per_trigger))
     return _read_or_empty(spark, f"{out}/data", "batch_id long, line_no int, _id string, timestamp timestamp, store long, date string, weeklySales double").select(*UPLOAD_COLUMNS)
 
 
@@ -79,10 +89,16 @@ def uploads_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- clickstream ------------------------------------------------------------------------
 
+def hits_interactions_writer(spark: SparkSession, tables_dir: str, out: str):
+    """Writer appending interaction records of arriving hits to ``out``/data (file sink)."""
+    records = hits_to_interactions(stream_table(spark, tables_dir, "hits")).drop("_tenant")
+    return (records.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
+            .option("checkpointLocation", f"{out}/checkpoint"))
+
+
 def hits_interactions_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Stream hits into interaction records appended to ``out``/data."""
-    records = hits_to_interactions(stream_table(spark, tables_dir, "hits")).drop("_tenant")
-    run_to_end(records.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append"), f"{out}/checkpoint")
+    run_to_end(hits_interactions_writer(spark, tables_dir, out))
     return spark.read.parquet(f"{out}/data")
 
 
@@ -93,14 +109,20 @@ def hits_stream_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- interactions -----------------------------------------------------------------------
 
-def dedup_interactions_stream(spark: SparkSession, tables_dir: str, out: str, delay: str = "3 days") -> DataFrame:
-    """Keep the first record of each ``_id``; replays within ``delay`` of it are dropped.
+def dedup_writer(spark: SparkSession, tables_dir: str, out: str, delay: str = "3 days"):
+    """Writer keeping the first record of each ``_id``; replays within ``delay`` are dropped.
 
     State per id is bounded by the watermark on the recorded ``timestamp``.
     """
     flat = _flat_interactions(stream_table(spark, tables_dir, "interactions"))
     deduped = flat.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["_id"])
-    run_to_end(deduped.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append"), f"{out}/checkpoint")
+    return (deduped.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
+            .option("checkpointLocation", f"{out}/checkpoint"))
+
+
+def dedup_interactions_stream(spark: SparkSession, tables_dir: str, out: str, delay: str = "3 days") -> DataFrame:
+    """Run the de-duplicating stream over everything available and return the stored records."""
+    run_to_end(dedup_writer(spark, tables_dir, out, delay))
     return spark.read.parquet(f"{out}/data").select(*INTERACTION_COLUMNS)
 
 
@@ -122,12 +144,17 @@ def _current(spark: SparkSession, path: str, key: list[str], values: list[str])
     return latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def item_counts_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Running rows and last-seen time per item; updated counts are written every batch."""
+def item_counts_writer(spark: SparkSession, tables_dir: str, out: str):
+    """Writer of running rows and last-seen time per item; updated counts every micro-batch."""
     flat = _flat_interactions(stream_table(spark, tables_dir, "interactions")).where(F.col("itemId").isNotNull())
     counts = flat.groupBy("itemId").agg(F.count(F.lit(1)).alias("rows"), F.max("timestamp").alias("last_seen"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/updates"))
-    run_to_end(writer, f"{out}/checkpoint")
+    return writer.option("checkpointLocation", f"{out}/checkpoint")
+
+
+def item_counts_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Run the item-count stream over everything available and return the current counts."""
+    run_to_end(item_counts_writer(spark, tables_dir, out))
     return _current(spark, f"{out}/updates", ["itemId"], ["rows", "last_seen"])
 
 
@@ -136,8 +163,9 @@ def interactions_stream_item_counts(spark: SparkSession, tables_dir: str) -> Dat
     return item_counts_stream(spark, tables_dir, job_dir(spark, "item_counts_stream", tables_dir, fresh=True))
 
 
-def hourly_windows_stream(spark: SparkSession, tables_dir: str, out: str, lateness: str = "4 days") -> DataFrame:
-    """Rows and distinct users per event-time hour and type, accepting rows up to ``lateness`` late.
+def hourly_windows_writer(spark: SparkSession, tables_dir: str, out: str, lateness: str = "4 days"):
+    """Writer of rows and distinct users per event-time hour and type, accepting rows up to
+    ``lateness`` late.
 
     The watermark on event time bounds the state: a window's state is dropped once the
     watermark passes its end, after its final update has been written.
@@ -149,7 +177,12 @@ def hourly_windows_stream(spark: SparkSession, tables_dir: str, out: str, latene
     per_window = agg.select(F.col("window.start").alias("window_start"), "interactionType", "rows",
                             F.size("user_set").cast("long").alias("users"))
     writer = per_window.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/updates"))
-    run_to_end(writer, f"{out}/checkpoint")
+    return writer.option("checkpointLocation", f"{out}/checkpoint")
+
+
+def hourly_windows_stream(spark: SparkSession, tables_dir: str, out: str, lateness: str = "4 days") -> DataFrame:
+    """Run the hourly-window stream over everything available and return the current rows."""
+    run_to_end(hourly_windows_writer(spark, tables_dir, out, lateness))
     return _current(spark, f"{out}/updates", ["window_start", "interactionType"], ["rows", "users"])
 
 

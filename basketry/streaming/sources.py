@@ -26,9 +26,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     return reader.load(path)
 
 
-def run_to_end(writer, checkpoint: str) -> None:
+def run_to_end(writer) -> None:
     """Start a stream over everything available now and wait for it to finish."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -90,3 +90,16 @@ def test_hits_stream_restart_does_not_repeat_rows(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     n1 = jobs.hits_interactions_stream(spark, tables, out).count()
     assert jobs.hits_interactions_stream(spark, tables, out).count() == n1 > 0
+
+
+def test_writer_runs_continuously_and_matches_the_run_to_end(spark, small_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    _copy_table(small_dir, "interactions", tables)
+    query = jobs.item_counts_writer(spark, tables, str(tmp_path / "live")).trigger(processingTime="1 second").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    live = jobs._current(spark, str(tmp_path / "live" / "updates"), ["itemId"], ["rows", "last_seen"])
+    once = jobs.item_counts_stream(spark, tables, str(tmp_path / "once"))
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, once.collect()))
