@@ -31,16 +31,20 @@ def long_values(df: DataFrame, fields: list[str]) -> DataFrame:
 def exact_quantiles(values: DataFrame, n_groups: int, probs: list[float]) -> DataFrame:
     """Exact quantiles with linear interpolation at position p·(n - 1), per ``fidx`` group.
 
-    ``values`` has (fidx int in 0..n_groups-1, v double).  The values are numbered in
-    (fidx, v) order with the distributed ``rank_rows`` (no single-task sort and no per-group
-    in-memory buffer), then the two order statistics around each target position are
-    picked by a join with a small table of targets (groups × probabilities × 2 rows).
-    Returns (fidx, p, q).
+    ``values`` has (fidx int in 0..n_groups-1, v double).  Equal values are first collapsed
+    to one row with a count (a partial aggregate, so a value repeated across a third of the
+    rows is one row), the distinct values are numbered in (fidx, v) order with the weighted
+    distributed ``rank_rows`` (each value covers positions start .. start + count - 1), and
+    the two order statistics around each target position are found by testing each
+    distinct value against the few target positions (groups × probabilities × 2), carried
+    as a literal array.  Returns (fidx, p, q).
     """
     spread = 4.0  # atan lies in (-pi/2, pi/2), so groups never overlap on the bucketing key
+    distinct = values.groupBy("fidx", "v").agg(F.count(F.lit(1)).alias("c"))
     key = F.col("fidx").cast("double") * F.lit(spread) + F.atan("v")
-    ranked = rank_rows(values.select("fidx", "v"), ["fidx", "v"], "rank", key=key)
-    counts = ranked.groupBy("fidx").agg(F.count(F.lit(1)).alias("n"), F.min("rank").alias("first")).collect()
+    ranked = rank_rows(distinct, ["fidx", "v"], "start", weight="c", key=key)
+    counts = ranked.groupBy("fidx").agg(F.sum("c").alias("n"), F.min("start").alias("first")).collect()
+    spark = values.sparkSession
     targets = []
     for r in counts:
         n, first = r["n"], r["first"]
@@ -51,12 +55,16 @@ def exact_quantiles(values: DataFrame, n_groups: int, probs: list[float]) -> Dat
             hi = min(lo + 1, n - 1)
             targets.append((r["fidx"], float(p), first + lo, 1.0 - frac))
             targets.append((r["fidx"], float(p), first + hi, frac))
-    spark = values.sparkSession
     if not targets:
         return spark.createDataFrame([], "fidx int, p double, q double")
-    target_df = spark.createDataFrame(targets, "fidx int, p double, rank long, w double")
-    picked = ranked.join(F.broadcast(target_df), ["fidx", "rank"])
-    return picked.groupBy("fidx", "p").agg(F.sum(F.col("v") * F.col("w")).alias("q"))
+    wanted = F.array(*[
+        F.struct(F.lit(g).alias("g"), F.lit(p).alias("p"), F.lit(pos).cast("long").alias("pos"), F.lit(w).alias("w"))
+        for g, p, pos, w in targets
+    ])
+    end = F.col("start") + F.col("c") - 1
+    covered = F.filter(wanted, lambda t: (t["g"] == F.col("fidx")) & (t["pos"] >= F.col("start")) & (t["pos"] <= end))
+    picked = ranked.select("fidx", "v", F.explode(covered).alias("t"))
+    return picked.groupBy("fidx", F.col("t.p").alias("p")).agg(F.sum(F.col("v") * F.col("t.w")).alias("q"))
 
 
 def describe_numeric(df: DataFrame, fields: list[str], probs=(0.25, 0.5, 0.75)) -> DataFrame:
