@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import day_start_micros, format_date, iso_week, parse_date
-from basketry.operators.ranking import rank_rows
+from basketry.operators.ranking import rank_collapsed, rank_rows
 from basketry.operators.rows import latest_per_key
 
 NAMESPACE = "_tenant"
@@ -194,18 +194,24 @@ def positional_shift(panel: DataFrame, offset: int = 45, order_by=("date", "stor
     )
 
 
-def number_duplicates(df: DataFrame, cols: list[str], order_by: list[str], seq: str = "seq", size: str = "group_size") -> DataFrame:
+def number_duplicates(df: DataFrame, cols: list[str], order_by: list[str], seq: str = "seq", size: str = "group_size",
+                      copy_key: list[str] | None = None) -> DataFrame:
     """Rows that share ``cols`` with another row, numbered 1..n in ``order_by`` order.
 
     Group sizes come from a partial aggregate first, so only rows of repeated groups are
-    numbered.  Numbering uses the distributed ``rank_rows`` over (cols, order_by): a hot
-    group is cut on its ordering columns into several window partitions, and each row's
-    number is its global position minus its group's first position.  Tied rows (exact
-    copies) get consecutive numbers.
+    numbered.  Numbering uses the distributed ranking over (cols, order_by): a hot group is
+    cut on its ordering columns into several window partitions, and each row's number is its
+    global position minus its group's first position.  ``copy_key`` names columns whose equal
+    values mark identical copies; those are collapsed to one weighted row before ranking and
+    get consecutive numbers, so even a record copied a huge number of times is one row there.
     """
     sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias(size)).where(F.col(size) > 1)
     repeated = df.join(sizes, cols, "inner")
-    ranked = rank_rows(repeated, list(cols) + list(order_by), "__pos")
+    order = list(cols) + list(order_by)
+    if copy_key:
+        ranked = rank_collapsed(repeated, order, list(copy_key), "__pos")
+    else:
+        ranked = rank_rows(repeated, order, "__pos")
     starts = ranked.groupBy(*cols).agg(F.min("__pos").alias("__start"))
     return (ranked.join(starts, cols).withColumn(seq, (F.col("__pos") - F.col("__start") + 1).cast("int"))
             .drop("__pos", "__start"))

@@ -71,7 +71,8 @@ def duplicate_store_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that share (store, raw date text), numbered by (timestamp, _id)."""
     flat = panel.flat_records(_store_weeks(spark, tables_dir)).where(F.col("store").isNotNull())
     numbered = panel.number_duplicates(
-        flat.select("store", "date", "_id", "timestamp", "weeklySales"), ["store", "date"], ["timestamp", "_id"]
+        flat.select("store", "date", "_id", "timestamp", "weeklySales"), ["store", "date"], ["timestamp", "_id"],
+        copy_key=["_id"],
     )
     return numbered.select("store", "date", "_id", "timestamp", "weeklySales", "seq", "group_size")
 

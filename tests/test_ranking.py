@@ -80,3 +80,19 @@ def test_number_duplicates_in_a_hot_group(spark, monkeypatch):
     assert sorted(r["seq"] for r in got if r["store"] == 2) == [1, 2]
     assert all(r["group_size"] == (300 if r["store"] == 1 else 2) for r in got)
     assert not [r for r in got if r["store"] == 3]
+
+
+def test_number_duplicates_collapses_copies(spark):
+    import datetime as dt
+
+    from basketry.operators.panel import number_duplicates
+
+    t0 = dt.datetime(2011, 1, 1)
+    rows = [(1, "d", "a", t0)] * 50 + [(1, "d", "b", t0 - dt.timedelta(hours=1))]  # one record copied 50 times
+    df = spark.createDataFrame(rows, "store long, date string, _id string, timestamp timestamp")
+    got = number_duplicates(df, ["store", "date"], ["timestamp", "_id"], copy_key=["_id"]).collect()
+    by_id = {}
+    for r in got:
+        by_id.setdefault(r["_id"], []).append(r["seq"])
+    assert by_id["b"] == [1] and sorted(by_id["a"]) == list(range(2, 52))
+    assert all(r["group_size"] == 51 for r in got)
