@@ -90,6 +90,28 @@ def item_top_neighbours(spark: SparkSession, tables_dir: str, k: int = K) -> Dat
     return recommend.top_neighbours(item_cooccurrence_counts(spark, tables_dir), k, "count")
 
 
+# Normalized interaction kinds of the shopping funnel, in funnel order.
+FUNNEL_STEPS = ["view", "click", "addtocart", "purchase"]
+
+
+def item_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: distinct users at each funnel step (types trimmed and lower-cased) and the
+    share of viewers who purchased.
+
+    (item, step, user) triples are made distinct first (a partial aggregate), then counted per
+    item, so a very popular item is reduced before its rows are shuffled.
+    """
+    log = interaction_log(spark, tables_dir)
+    step = F.lower(F.trim(F.col("interactionType")))
+    triples = (log.where(F.col("itemId").isNotNull() & F.col("userId").isNotNull() & step.isin(FUNNEL_STEPS))
+               .select("itemId", step.alias("step"), "userId").distinct())
+    names = {"view": "viewers", "click": "clickers", "addtocart": "carters", "purchase": "purchasers"}
+    counts = triples.groupBy("itemId").agg(
+        *[F.sum((F.col("step") == s).cast("long")).alias(names[s]) for s in FUNNEL_STEPS]
+    )
+    return counts.withColumn("view_to_purchase", F.try_divide(F.col("purchasers").cast("double"), F.col("viewers")))
+
+
 # --- recommenders -----------------------------------------------------------------------
 
 def _active_users(log: DataFrame) -> DataFrame:

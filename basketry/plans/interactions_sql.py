@@ -155,3 +155,15 @@ RECOMMENDER_METRICS_SQL = (
     + _metric_block("popularity", "poplists") + " UNION ALL " + _metric_block("cooccurrence", "lists_d")
     + " UNION ALL " + _metric_block("cooccurrence_count", "lists_c")
 )
+
+# Distinct users per item at each normalized funnel step, and viewers who purchased.
+ITEM_CONVERSION_FUNNEL_SQL = "WITH " + LOG_CTE + r""",
+t AS (SELECT DISTINCT itemId, lower(trim(interactionType)) AS step, userId FROM log
+      WHERE itemId IS NOT NULL AND userId IS NOT NULL
+        AND lower(trim(interactionType)) IN ('view', 'click', 'addtocart', 'purchase'))
+SELECT itemId, count(*) FILTER (WHERE step = 'view') AS viewers, count(*) FILTER (WHERE step = 'click') AS clickers,
+       count(*) FILTER (WHERE step = 'addtocart') AS carters, count(*) FILTER (WHERE step = 'purchase') AS purchasers,
+       CASE WHEN count(*) FILTER (WHERE step = 'view') = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE step = 'purchase'))::DOUBLE / count(*) FILTER (WHERE step = 'view') END AS view_to_purchase
+FROM t GROUP BY itemId
+"""
