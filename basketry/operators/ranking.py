@@ -6,8 +6,8 @@
    (timestamps as epoch microseconds, strings by their first six bytes, ...);
 2. cut that number into buckets at approximate quantiles (one bounded-memory aggregate);
 3. count rows per bucket (a small aggregate with a bounded number of rows) and turn the
-   counts into running offsets, kept as a literal map; a bucket made of one hot value of
-   the first column is cut again on the second column;
+   counts into running offsets, kept as a literal map; a hot bucket whose rows share one
+   value of the leading ordering columns is cut again on the next ordering column;
 4. number rows inside each bucket with a window partitioned by the bucket and add the offset.
 
 The buckets are a deterministic function of each row, so re-running the plan (for example
@@ -55,11 +55,13 @@ MAX_SPLIT_LEVELS = 3
 
 
 def _split_hot_buckets(df: DataFrame, bucketed: DataFrame, second: str, hot: list[int], pieces: int) -> DataFrame:
-    """Sub-divide buckets made of a single first-column value by quantiles of the second column.
+    """Sub-divide hot buckets by quantiles of the next ordering column ``second``.
 
-    Inside such a bucket the order is decided by the second column onwards, so cutting it on
-    a monotone key of the second column keeps the order while spreading the hot value over
-    ``pieces`` window partitions.  Bucket ids become ``bucket * (pieces + 1) + piece``.
+    Every row of such a bucket shares the values of the ordering columns before ``second``,
+    so inside it the order is decided by ``second`` onwards; cutting it on a monotone key of
+    ``second`` keeps the order while spreading the hot value over ``pieces`` window
+    partitions.  Bucket ids become ``bucket * (pieces + 1) + piece`` for every bucket, which
+    keeps the buckets in order.
     """
     key2 = monotone_key(df, second)
     probs = [i / pieces for i in range(1, pieces)]
