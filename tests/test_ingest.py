@@ -92,3 +92,12 @@ def test_json_files_load_once(spark, tmp_path):
     (src / "more.json").write_text(json.dumps(dict(GOOD, _id="x2")) + "\n")
     second = sorted(map(str, ingest_json_once(spark, str(src), dst, RECORD_SCHEMA).collect()))
     assert first == second and len(first) == 1
+
+
+def test_score_upsert_rerun_changes_nothing(spark, small_dir, tmp_path):
+    from basketry.plans import forecast
+
+    table = str(tmp_path / "scores")
+    first = sorted(map(tuple, forecast.upsert_scores(spark, forecast.stored_scores(spark, small_dir), table).collect()))
+    again = sorted(map(tuple, forecast.upsert_scores(spark, forecast.stored_scores(spark, small_dir), table).collect()))
+    assert first == again and first
