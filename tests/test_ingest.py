@@ -101,3 +101,13 @@ def test_score_upsert_rerun_changes_nothing(spark, small_dir, tmp_path):
     first = sorted(map(tuple, forecast.upsert_scores(spark, forecast.stored_scores(spark, small_dir), table).collect()))
     again = sorted(map(tuple, forecast.upsert_scores(spark, forecast.stored_scores(spark, small_dir), table).collect()))
     assert first == again and first
+
+
+def test_upload_times_are_read_as_utc(spark):
+    from basketry.sources.uploads import parse_time
+
+    texts = ["2010-02-08T00:00:00Z", "2010-02-08T01:00:00+01:00", "2010-02-08T00:00:00", "2010-02-08 00:00:00", "08/02/2010"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.unix_micros(parse_time(F.col("t")))).collect()]
+    midnight = 1265587200 * 1_000_000
+    assert got == [midnight] * 4 + [None]

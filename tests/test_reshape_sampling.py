@@ -54,3 +54,12 @@ def test_time_split(spark):
     train, test = sampling.split_by_time(df, "d", "2012-01-27")
     assert [r[0] for r in train.orderBy("d").collect()] == days[:2]
     assert [r[0] for r in test.collect()] == days[2:]
+
+
+def test_category_at_level_normalizes_levels(spark):
+    from basketry.operators.ratings import category_at_level
+
+    rows = ["Home > Decor > Lighting", " home>decor ", ">Home >  > Decor>", "Outdoor", None, "A > B > C > D"]
+    df = spark.createDataFrame([(t,) for t in rows], "t string")
+    got = [r[0] for r in df.select(category_at_level(F.col("t"), 2)).collect()]
+    assert got == ["home > decor", "home > decor", "home > decor", None, None, "a > b"]
