@@ -63,3 +63,19 @@ def test_category_at_level_normalizes_levels(spark):
     df = spark.createDataFrame([(t,) for t in rows], "t string")
     got = [r[0] for r in df.select(category_at_level(F.col("t"), 2)).collect()]
     assert got == ["home > decor", "home > decor", "home > decor", None, None, "a > b"]
+
+
+def test_projections_and_null_filters(spark):
+    from basketry.operators import rows
+
+    df = spark.createDataFrame(
+        [(dt.date(2012, 2, 3), 7, 1.5, {"v1": "u1"}), (dt.date(2012, 2, 10), 8, float("nan"), None)],
+        "date date, store int, prediction double, dims struct<v1:string>",
+    )
+    proj = reshape.score_projection(df).collect()
+    assert [tuple(r) for r in proj][0] == ("2012-02-03", 7, 1.5)
+    picked = reshape.select_rename(df, {"user": "dims.v1", "s": "store", "s2": "store"})
+    assert picked.columns == ["user", "s", "s2"] and picked.first()["s2"] == 7
+    assert rows.drop_missing(df, ["prediction"]).count() == 1
+    assert rows.drop_incomplete(df).count() == 1
+    assert rows.filter_date_range(df, "date", start="2012-02-04").count() == 1
