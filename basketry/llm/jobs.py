@@ -5,14 +5,24 @@ Each job applies one operator of this package and returns a digest of its full r
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.bpe import encode_and_decode
 from basketry.llm.line_dedup import drop_repeated_lines
+from basketry.llm.packing import pack_documents
 from basketry.llm.substring_dedup import cut_repeated_passages
 from basketry.sources.tables import read_table
 
 
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    """Content of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text's UTF-8 bytes as lowercase hex; null counts as empty."""
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
@@ -29,3 +39,25 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines kept of each document once lines of earlier documents are dropped."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", text_digest(F.col("text")).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of all documents in training sequences of 2,048 tokens with the corpus's source mixture."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    pieces = pack_documents(docs, vocabulary_file("byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the bytes decoded from them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = encode_and_decode(docs, vocabulary_file("byte_bpe_50k.tiktoken"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
