@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.bpe import encode_and_decode
+from basketry.llm.language import fit_language_model, identify_language
 from basketry.llm.line_dedup import drop_repeated_lines
+from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.packing import pack_documents
 from basketry.llm.substring_dedup import cut_repeated_passages
 from basketry.sources.tables import read_table
@@ -61,3 +63,16 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the ids is held out from training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = fit_language_model(docs.where(~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate component of every document."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
