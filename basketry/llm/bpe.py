@@ -29,30 +29,35 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_SQL_BYTES = 100
 WORDS_A_QUERY = 40_000
 
+#: A state row is a token with its successor and ``pair``: the merged token of the two, then the position,
+#: so that the least pair of a word is the leftmost of minimum rank.  ``spot`` is where that pair starts and
+#: ``gone`` the row that it swallows.  Words without a pair come out once more, closed.
 ENCODE_SQL = """
 WITH RECURSIVE state AS (
-    SELECT word, pos, tok, m.merged AS merged, min(m.merged) OVER (PARTITION BY word) AS best
-    FROM (SELECT word, pos, tok, lead(tok) OVER (PARTITION BY word ORDER BY pos) AS next_tok FROM bytes_of_words)
-    LEFT JOIN merges m ON m.left_tok = tok AND m.right_tok = next_tok
+    SELECT word, pos, tok, next_pos, next_tok, (m.merged::BIGINT << 8) + pos AS pair, true AS open
+    FROM bytes_of_words LEFT JOIN merges m ON m.left_tok = tok AND m.right_tok = next_tok
     UNION ALL
-    SELECT word, pos, tok, m.merged, min(m.merged) OVER (PARTITION BY word)
+    SELECT c.word, c.pos, c.tok, c.next_pos, c.next_tok, (m.merged::BIGINT << 8) + c.pos, c.open
     FROM (
-        SELECT word, pos, tok, lead(tok) OVER (PARTITION BY word ORDER BY pos) AS next_tok
-        FROM (
-            SELECT word, pos, CASE WHEN pos = spot THEN best ELSE tok END AS tok, spot,
-                   lag(pos) OVER (PARTITION BY word ORDER BY pos) AS before
-            FROM (
-                SELECT *, min(CASE WHEN merged = best THEN pos END) OVER (PARTITION BY word) AS spot
-                FROM state WHERE best IS NOT NULL
-            )
-        )
-        WHERE before IS DISTINCT FROM spot
-    )
-    LEFT JOIN merges m ON m.left_tok = tok AND m.right_tok = next_tok
+        SELECT s.word, s.pos,
+               CASE WHEN s.pos = b.spot THEN b.merged ELSE s.tok END AS tok,
+               CASE WHEN s.pos = b.spot THEN b.after_pos ELSE s.next_pos END AS next_pos,
+               CASE WHEN s.pos = b.spot THEN b.after_tok WHEN s.next_pos = b.spot THEN b.merged ELSE s.next_tok END AS next_tok,
+               b.merged IS NOT NULL AS open
+        FROM state s
+        JOIN (
+            SELECT f.word, (f.best & 255)::INTEGER AS spot, (f.best >> 8)::INTEGER AS merged, f.gone,
+                   g.next_pos AS after_pos, g.next_tok AS after_tok
+            FROM (SELECT word, min(pair) AS best, arg_min(next_pos, pair) AS gone FROM state WHERE open GROUP BY word) f
+            LEFT JOIN state g ON g.word = f.word AND g.pos = f.gone
+        ) b ON b.word = s.word
+        WHERE s.pos IS DISTINCT FROM b.gone
+    ) c
+    LEFT JOIN merges m ON m.left_tok = c.tok AND m.right_tok = c.next_tok
 )
 SELECT word, list(tok ORDER BY pos) AS ids, unhex(string_agg(v.hex, '' ORDER BY pos)) AS decoded
 FROM state JOIN vocabulary v USING (tok)
-WHERE best IS NULL
+WHERE NOT open
 GROUP BY word
 ORDER BY word
 """
@@ -122,11 +127,14 @@ def _bpe_memo(rank_lines: str, pattern: str) -> WordMemo:
     def by_query(words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         lengths = np.array([len(w) for w in words])
         data = np.frombuffer(b"".join(words), np.uint8)
-        first = np.cumsum(lengths) - lengths
+        pos = (np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+        last = np.append(pos[1:] == 0, True)
         db.register("bytes_of_words", pa.table({
             "word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
-            "pos": (np.arange(len(data)) - np.repeat(first, lengths)).astype(np.int32),
+            "pos": pos,
             "tok": byte_ids[data],
+            "next_pos": pa.array(pos + 1, pa.int32(), mask=last),
+            "next_tok": pa.array(np.append(byte_ids[data[1:]], 0), pa.int32(), mask=last),
         }))
         result = db.sql(ENCODE_SQL).to_arrow_table()
         db.unregister("bytes_of_words")
@@ -168,7 +176,7 @@ def encode_and_decode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _bpe_memo(rank_lines, pattern)
         for batch in batches:
-            for row, texts in text_slices(one_array(batch.column(0))):
+            for row, texts in text_slices(one_array(batch.column(0)), 8 << 20):
                 values = [(b"".join(v[0] for v in doc), b"".join(v[1] for v in doc)) for doc in memo.lookup(texts.to_pylist())]
                 sizes = np.cumsum([0, *(len(ids) // 4 for ids, _ in values)]).astype(np.int32)
                 flat = np.frombuffer(b"".join(ids for ids, _ in values), dtype="<i4")

@@ -23,40 +23,23 @@ class WordMemo:
     def __init__(self, encode: Callable[[list[str]], list[Any]], max_entries: int = 300_000):
         self.encode = encode
         self.max_entries = max_entries
-        self.recent: dict[str, Any] = {}
+        self.recent: dict[str, Any] = {}  # keys stand without the space before them
         self.older: dict[str, Any] = {}
 
     def lookup(self, texts: list[str]) -> Iterator[list[Any]]:
         """For each text, the values of its chunks in order."""
         cut = [text.split(" ") for text in texts]
-        heads = {words[0] for words in cut}
         tails = set().union(*(words[1:] for words in cut))
+        whole = set()
         if any(not w or w[0].isspace() for w in tails):
             whole = {i for i, text in enumerate(texts) if UNSAFE_CUT.search(text)}
-        else:
-            whole = set()
-        known = self._values([*heads, *(texts[i] for i in whole)])
-        after_space = self._values([f" {w}" for w in tails])
-        spaced = {w: after_space[f" {w}"] for w in tails}
-        for i, words in enumerate(cut):
-            yield [known[texts[i]]] if i in whole else [known[words[0]], *map(spaced.__getitem__, words[1:])]
-
-    def _values(self, chunks: list[str]) -> dict[str, Any]:
-        found, missing = {}, []
-        for chunk in dict.fromkeys(chunks):
-            value = self.recent.get(chunk)
-            if value is None:
-                value = self.older.get(chunk)
-                if value is None:
-                    missing.append(chunk)
-                    continue
-                self.recent[chunk] = value
-            found[chunk] = value
-        if missing:
-            for chunk, value in zip(missing, self.encode(missing)):
-                found[chunk] = value
-                if len(chunk) <= 64:
-                    self.recent[chunk] = value
+        first = list(dict.fromkeys([*(words[0] for words in cut), *(texts[i] for i in whole)]))
+        known = dict(zip(first, self.encode(first)))
         if len(self.recent) > self.max_entries:
             self.older, self.recent = self.recent, {}
-        return found
+        missing = tails - self.recent.keys()
+        self.recent.update({w: self.older[w] for w in missing & self.older.keys()})
+        missing = list(missing - self.older.keys())
+        self.recent.update(zip(missing, self.encode([f" {w}" for w in missing])))
+        for i, words in enumerate(cut):
+            yield [known[texts[i]]] if i in whole else [known[words[0]], *map(self.recent.__getitem__, words[1:])]
