@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.bpe import encode_and_decode
+from basketry.llm.embedding_links import near_duplicate_vectors
 from basketry.llm.language import fit_language_model, identify_language
+from basketry.llm.licenses import scan_licenses
 from basketry.llm.line_dedup import drop_repeated_lines
 from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.packing import pack_documents
 from basketry.llm.substring_dedup import cut_repeated_passages
+from basketry.llm.url_filter import filter_urls
+from basketry.llm.vector_search import top_matches
 from basketry.sources.tables import read_table
 
 
@@ -76,3 +80,28 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses named or quoted in every document."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def exact_top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product of weights floor(64 x)."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    weights = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = rows.where(finite).select(F.col("vec_id").alias("id"), weights.alias("weights"))
+    found = top_matches(vectors, vectors.where("id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's URL."""
+    return filter_urls(read_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all embeddings of one label with a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))

@@ -6,6 +6,7 @@ fingerprint computed with whole-column numpy operations, so no Python object is
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,15 +31,15 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_codes(fold_case: bool) -> np.ndarray:
+@functools.lru_cache(maxsize=8)
+def _byte_codes(fold_case: bool, breaks: bytes) -> np.ndarray:
     codes = mix64((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _SPREAD)
     if fold_case:
         codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    codes[SPACES] = 0
+    codes[np.frombuffer(breaks, dtype=bool)] = 0
     return codes
 
 
-_CODES = {fold: _byte_codes(fold) for fold in (False, True)}
 _powers = np.ones(1, dtype=np.uint64)
 
 
@@ -99,13 +100,13 @@ def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int
         row = end
 
 
-def scan_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Find and fingerprint all words; ``fold_case`` makes A-Z equal to a-z."""
+def scan_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = SPACES) -> Words:
+    """Find and fingerprint all words between the bytes marked in ``breaks``; ``fold_case`` makes A-Z equal to a-z."""
     data, offsets = raw_bytes(texts)
     if not len(data):
         empty = np.zeros(0, dtype=np.int64)
         return Words(np.zeros(0, np.uint64), empty, empty, np.zeros(len(texts) + 1, np.int64), data, offsets)
-    space = SPACES[data]
+    space = breaks[data]
     edge = np.empty(len(data), dtype=bool)
     edge[0] = True
     edge[1:] = space[:-1]
@@ -122,7 +123,7 @@ def scan_words(texts: pa.Array, fold_case: bool = False) -> Words:
     lead = starts[0]
     place = np.arange(lead, len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
     terms = _powers_to(int(place.max()) + 1)[place]
-    terms *= _CODES[fold_case][data[lead:]]
+    terms *= _byte_codes(fold_case, breaks.tobytes())[data[lead:]]
     return Words(mix64(np.add.reduceat(terms, starts - lead)), starts, ends, first, data, offsets)
 
 
