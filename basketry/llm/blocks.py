@@ -23,10 +23,14 @@ KEYS_SCHEMA = "slice int, block int, keys binary, firsts binary, several binary"
 ANSWER_SCHEMA = "block int, keys binary, firsts binary"
 
 
-def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
+def block_count(docs: DataFrame, text_col: str, block_bytes: int = 8 << 20) -> int:
+    """How many blocks of about ``block_bytes`` the texts fill."""
+    return 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // block_bytes
+
+
+def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """``docs`` as (block, id, text, rest) and the number of blocks, which grows with the text."""
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    n = 1 + size // block_bytes
+    n = block_count(docs, text_col)
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
     ids = F.coalesce(F.col(id_col).cast("long"), F.lit(NULL_ID))
     return docs.select(

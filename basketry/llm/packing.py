@@ -10,10 +10,12 @@ dealt, and no task follows a whole source.
 from __future__ import annotations
 
 import functools
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,24 +30,57 @@ PIECES_SCHEMA = (
 
 @functools.lru_cache(maxsize=2)
 def _token_memo(tokenizer_json: str) -> WordMemo:
-    """Chunk encoder of a ``tokenizers`` model; ids are little-endian unsigned 32-bit integers."""
+    """Chunk encoder of a byte-level ``tokenizers`` model; a value is the ids as unsigned 16- or 32-bit integers."""
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer_json)
     model.encode_special_tokens = True
+    vocabulary = model.get_vocab()
+    kind = id_type(tokenizer_json)
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+    n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one letter stands for a byte
 
     def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in model.encode_batch_fast(chunks, add_special_tokens=False)]
+        """Chunks that start a word are encoded as one text and cut apart by their lengths."""
+        values: list[bytes | None] = [None] * len(chunks)
+        words = [i for i, c in enumerate(chunks) if len(c) > 1 and c[0] == " " and not c[1].isspace()]
+        for at in range(0, len(words), 10_000):
+            run = words[at : at + 10_000]
+            ids = np.array(model.encode_batch_fast(["".join(chunks[i] for i in run)], add_special_tokens=False)[0].ids)
+            ends = np.cumsum([len(chunks[i].encode()) for i in run])
+            cuts = np.append(0, np.searchsorted(np.cumsum(n_bytes[ids]), ends) + 1)
+            data, width = ids.astype(kind).tobytes(), np.dtype(kind).itemsize
+            for i, a, b in zip(run, (cuts[:-1] * width).tolist(), (cuts[1:] * width).tolist()):
+                values[i] = data[a:b]
+        rest = [i for i, v in enumerate(values) if v is None]
+        for i, e in zip(rest, model.encode_batch_fast([chunks[i] for i in rest], add_special_tokens=False)):
+            values[i] = np.array(e.ids, dtype=kind).tobytes()
+        return values
 
     return WordMemo(encode)
 
 
-def _token_ids(texts: pa.Array, tokenizer_json: str, end_id: int) -> Iterator[bytes]:
-    end = np.array([end_id], dtype="<u4").tobytes()
-    memo = _token_memo(tokenizer_json)
-    for _, part in text_slices(texts):
-        for values in memo.lookup(part.to_pylist()):
-            yield b"".join([*values, end])
+@functools.lru_cache(maxsize=2)
+def id_type(tokenizer_json: str) -> str:
+    """The narrowest of two integer types that holds all ids, to halve what is shuffled."""
+    model = json.loads(tokenizer_json)
+    largest = max([0, *model["model"]["vocab"].values(), *(t["id"] for t in model.get("added_tokens") or [])])
+    return "<u2" if largest < 1 << 16 else "<u4"
+
+
+def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
+    """(doc_id, text, source) as (doc_id, source, ids), each document with its end token."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = _token_memo(tokenizer_json)
+        end = np.array([end_id], dtype=id_type(tokenizer_json)).tobytes()
+        for batch in batches:
+            for row, texts in text_slices(one_array(batch.column(1))):
+                ids = pa.array([b"".join([*values, end]) for values in memo.lookup(texts.to_pylist())], pa.binary())
+                doc, source = (batch.column(c).slice(row, len(texts)) for c in (0, 2))
+                yield pa.RecordBatch.from_arrays([doc, source, ids], names=["doc_id", "source", "ids"])
+
+    return docs.mapInArrow(run, "doc_id long, source string, ids binary")
 
 
 def sequence_sizes(tokens: int, length: int) -> list[int]:
@@ -100,14 +135,21 @@ def pack_documents(
     null.  Equal rows are packed each for itself.
     """
     columns = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(source_col).cast("string").alias("source")
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(source_col).cast("string").alias("source")
+    )
+    n_groups = B.block_count(columns, "text")
+    kind = id_type(tokenizer_json)
+    width = np.dtype(kind).itemsize
+    by_block = (
+        tokenized(columns, tokenizer_json, end_id)
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)).cast("int"))
+        .groupBy("block")
     )
-    dealt, n_groups = B.in_blocks(columns, "doc_id", "text")
 
     def sizes(table: pa.Table) -> pa.Table:
         totals: dict[str | None, int] = {}
-        for row, ids in zip(table["rest"].to_pylist(), _token_ids(one_array(table["text"]), tokenizer_json, end_id)):
-            totals[row["source"]] = totals.get(row["source"], 0) + len(ids) // 4
+        for source, size in zip(table["source"].to_pylist(), pc.binary_length(table["ids"]).to_pylist()):
+            totals[source] = totals.get(source, 0) + size // width
         return pa.table({
             "block": pa.array([table["block"][0].as_py()] * len(totals), pa.int32()),
             "source": pa.array(list(totals), pa.string()),
@@ -141,28 +183,31 @@ def pack_documents(
             names=["block", "source", "at", "n", "sequence_id", "offset"],
         )
 
-    def pieces(table: pa.Table, places: pa.Table) -> Iterator[pa.Table] | pa.Table:
-        by_source: dict[str | None, list[tuple]] = {}
-        for p in sorted(zip(*(places[c].to_pylist() for c in ("at", "n", "sequence_id", "offset", "source"))), key=lambda p: p[0]):
-            by_source.setdefault(p[4], []).append(p)
-        reached = {s: [0, 0] for s in by_source}  # tokens laid out, and the place that they have come to
+    def pieces(table: pa.Table, places: pa.Table) -> pa.Table:
+        """Where each source's stretch of tokens in this block is cut by documents and by sequences."""
         out = []
-        for row, ids in zip(table["rest"].to_pylist(), _token_ids(one_array(table["text"]), tokenizer_json, end_id)):
-            state, own = reached[row["source"]], by_source[row["source"]]
-            total, start = len(ids) // 4, 0
-            while start < total:
-                at, n, sequence, offset, _ = own[state[1]]
-                inner = state[0] - at
-                take = min(total - start, n - inner)
-                out.append((row["doc_id"], start, take, ids[4 * start : 4 * (start + take)], total, sequence, offset + inner))
-                start += take
-                state[0] += take
-                state[1] += inner + take == n
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-        names = [c.split()[0] for c in PIECES_SCHEMA.split(", ")]
-        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=names)
-
-    by_block = dealt.groupBy("block")
+        for source in pc.unique(table["source"]).to_pylist():
+            own, at = (t.filter(pc.is_null(t["source"]) if source is None else pc.equal(t["source"], source)) for t in (table, places))
+            at = at.sort_by("at")
+            first, n, sequence, offset = (at[c].to_numpy() for c in ("at", "n", "sequence_id", "offset"))
+            sizes = pc.binary_length(own["ids"]).to_numpy().astype(np.int64) // width
+            doc_ends, place_ends = np.cumsum(sizes), first + n
+            cuts = np.union1d(doc_ends, place_ends)
+            starts = np.append(0, cuts[:-1])
+            doc, place = (np.searchsorted(ends, starts, side="right") for ends in (doc_ends, place_ends))
+            ids = np.frombuffer(b"".join(own["ids"].to_pylist()), dtype=kind).astype("<u4")
+            edges = (np.append(0, cuts) * 4).astype(np.int32)
+            out.append(pa.table({
+                "doc_id": own["doc_id"].take(pa.array(doc)),
+                "start": starts - (doc_ends - sizes)[doc],
+                "length": cuts - starts,
+                "ids": pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(edges), pa.py_buffer(ids)]),
+                "doc_tokens": sizes[doc],
+                "sequence_id": sequence[place],
+                "offset": offset[place] + starts - first[place],
+            }))
+        return pa.concat_tables(out)
+
     counted = by_block.applyInArrow(sizes, "block int, source string, tokens long")
     whole = Window.partitionBy("source")
     before = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -175,7 +220,8 @@ def pack_documents(
         .where("lo < hi")
         .select("group", "block", "source", "lo", "hi")
     )
-    places = stretches.groupBy("group").applyInArrow(
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = stretches.repartition(tasks, "group").groupBy("group").applyInArrow(
         plan, "block int, source string, at long, n long, sequence_id long, offset long"
     )
     return by_block.cogroup(places.groupBy("block")).applyInArrow(pieces, PIECES_SCHEMA)

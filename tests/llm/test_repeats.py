@@ -29,7 +29,7 @@ DOCS = [
 
 @pytest.fixture
 def docs(spark, monkeypatch):
-    monkeypatch.setattr(blocks.in_blocks, "__defaults__", (500,))
+    monkeypatch.setattr(blocks.block_count, "__defaults__", (500,))
     return spark.createDataFrame(DOCS, "doc_id long, text string, N_words string")
 
 

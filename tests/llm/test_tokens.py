@@ -28,7 +28,7 @@ def docs(spark):
 def test_packed_pieces_hold_every_token_once(docs, monkeypatch):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(blocks.in_blocks, "__defaults__", (1000,))
+    monkeypatch.setattr(blocks.block_count, "__defaults__", (1000,))
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     model.encode_special_tokens = True
     rows = pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), length=64, least=4).collect()
