@@ -2,8 +2,8 @@
 
 Two small collections of half keys are computed for each document, and every half of the first is
 paired with every half of the second: s + s halves give s * s table keys, so the number of minhashes
-is about the square root of what separate keys would need.  In each table, documents are compared with
-one pivot; documents that the pivot doesn't link meet each other only if they are still in different
+is about the square root of what separate keys would need.  Each document is first compared with the
+pivot that it meets in most tables; others of a table are compared only if they are still in different
 components.  All links are confirmed on the full shingle sets.
 """
 
@@ -23,6 +23,11 @@ from basketry.sources.tables import checkpoint
 HALVES = 8
 HASHES_A_HALF = 2
 
+#: One bit of each of 256 minhashes.  Sets at the threshold of 75 % agree in 224 bits on average, with a standard
+#: deviation of 5; pairs that differ in more than 50 are told apart without reading their texts.
+SKETCH_WORDS = 4
+MOST_DIFFERENT_BITS = 50
+
 
 def shingle_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct fingerprints of each text's shingles, end to end, and their number for each text.
@@ -58,6 +63,18 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1).astype(np.int64)
 
 
+def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each non-empty set, one bit of each minhash, packed in 64-bit words."""
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    words = np.zeros((len(starts), SKETCH_WORDS), dtype=np.uint64)
+    seeds = mix64(np.arange(10_001, 10_001 + 128 * SKETCH_WORDS, dtype=np.uint64)).reshape(-1, 2)
+    for i, (mask, factor) in enumerate(seeds):
+        hashed = shingles ^ mask
+        hashed *= factor | np.uint64(1)
+        words[:, i // 64] |= (mix64(np.minimum.reduceat(hashed, starts)) & np.uint64(1)) << np.uint64(i % 64)
+    return words.view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold_pct: int = 75, shingle_words: int = 5) -> DataFrame:
     """Components of documents whose sets of word shingles overlap by ``threshold_pct`` percent or more.
 
@@ -75,34 +92,45 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 signed = np.zeros((len(texts), 2 + 2 * HALVES), dtype=np.int64)
                 if len(shingles):
                     signed[sizes > 0] = _signatures(shingles, sizes)
-                ends = np.arange(len(texts) + 1, dtype=np.int32) * 2 * HALVES
+                sketch = np.zeros((len(texts), SKETCH_WORDS), dtype=np.int64)
+                if len(shingles):
+                    sketch[sizes > 0] = _sketches(shingles, sizes)
+                ends = np.arange(len(texts) + 1, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(texts)), pa.array(sizes), pa.array(signed[:, 0]), pa.array(signed[:, 1]),
-                     pa.ListArray.from_arrays(ends, signed[:, 2:].reshape(-1))],
-                    names=["id", "n", "set1", "set2", "halves"],
+                     pa.ListArray.from_arrays(ends * 2 * HALVES, signed[:, 2:].reshape(-1)),
+                     pa.ListArray.from_arrays(ends * SKETCH_WORDS, sketch.reshape(-1))],
+                    names=["id", "n", "set1", "set2", "halves", "sketch"],
                 )
 
-    signed = checkpoint(rows.mapInArrow(sign, "id long, n long, set1 long, set2 long, halves array<long>"))
+    signed = checkpoint(rows.mapInArrow(sign, "id long, n long, set1 long, set2 long, halves array<long>, sketch array<long>"))
     same = ["n", "set1", "set2"]
-    sets = signed.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("id", "halves")).alias("least"))
-    sets = checkpoint(sets.select(*same, "least.id", "least.halves"))
+    sets = signed.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("id", "halves", "sketch")).alias("least"))
+    sets = checkpoint(sets.select(*same, "least.id", "least.halves", "least.sketch"))
     keys = sets.select("id", "n", F.explode(F.expr(
         f"flatten(transform(sequence(0, {HALVES - 1}), i -> transform(sequence({HALVES}, {2 * HALVES - 1}), j -> xxhash64(i, j, halves[i], halves[j]))))"
     )).alias("key"))
-    pivots = keys.groupBy("key").agg(F.min(F.struct("id", "n")).alias("pivot"), F.max("id").alias("last")).where("pivot.id < last")
-    shared = checkpoint(keys.join(pivots.select("key", "pivot"), "key"))
-    size_fits = f"100 * least(na, nb) >= {threshold_pct} * greatest(na, nb)"
-    tried = shared.where("id > pivot.id").selectExpr("pivot.id AS a", "id AS b", "pivot.n AS na", "n AS nb").where(size_fits)
-    tried = checkpoint(tried.select("a", "b").distinct())
+    crowds = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = checkpoint(keys.join(crowds, "key"))
+    # The original of many copies meets more of them than any copy does, so it becomes the pivot.
+    central = shared.groupBy("id").agg(F.sum("crowd").alias("met"))
+    ranked = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("met", (-F.col("id")).alias("minus_id"))).alias("top"))
+    pivots = ranked.select("key", (-F.col("top.minus_id")).alias("pivot"))
+    met = shared.join(pivots, "key").where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("tables"))
+    tried = met.groupBy(F.col("id").alias("b")).agg(F.max_by("pivot", F.struct("tables", -F.col("pivot"))).alias("a"))
+    tried = checkpoint(tried.select("a", "b"))
     links = _confirmed(tried, rows, threshold_pct, shingle_words)
     components = connected_components(links)
 
+    size_fits = f"100 * least(na, nb) >= {threshold_pct} * greatest(na, nb)"
     member = shared.select("key", "id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
     member = member.select("key", "id", "n", F.coalesce("component", "id").alias("c"))
     split = member.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("key")
-    member = checkpoint(member.join(split, "key"))
-    left, right = (member.select("key", *[F.col(c).alias(c + s) for c in ("id", "n", "c")]) for s in "ab")
-    rest = left.join(right, "key").where("ida < idb AND ca <> cb").where(size_fits)
+    member = checkpoint(member.join(split, "key").join(sets.select("id", "sketch"), "id"))
+    left, right = (member.select("key", *[F.col(c).alias(c + s) for c in ("id", "n", "c", "sketch")]) for s in "ab")
+    different = " + ".join(f"bit_count(sketcha[{i}] ^ sketchb[{i}])" for i in range(SKETCH_WORDS))
+    alike = f"ida < idb AND ca <> cb AND {size_fits} AND {different} <= {MOST_DIFFERENT_BITS}"
+    rest = left.join(right, F.expr(alike) & (left["key"] == right["key"]))
     rest = rest.selectExpr("ida AS a", "idb AS b").distinct().join(tried, ["a", "b"], "left_anti")
     more = checkpoint(_confirmed(rest, rows, threshold_pct, shingle_words))
     if not more.isEmpty():
