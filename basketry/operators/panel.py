@@ -9,6 +9,9 @@ date, so the only shuffle is by store, and Catalyst fuses the three offsets into
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,6 +161,7 @@ def store_calendar(panel: DataFrame) -> DataFrame:
     span = panel.groupBy("store").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     # first Friday on or after the first date; dayofweek: Sunday = 1 .. Friday = 6
     first_friday = F.date_add("lo", ((F.lit(13) - F.dayofweek("lo")) % 7).cast("int"))
+    span = span.where(first_friday <= F.col("hi"))  # a store may have no Friday at all
     return span.select("store", F.explode(F.sequence(first_friday, F.col("hi"), F.expr("INTERVAL 7 DAYS"))).alias("date"))
 
 
@@ -194,6 +198,13 @@ def positional_shift(panel: DataFrame, offset: int = 45, order_by=("date", "stor
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where null equals null; the columns come from the left side."""
+    right = right.withColumnsRenamed({c: f"__{c}" for c in cols})
+    same = reduce(and_, [left[c].eqNullSafe(right[f"__{c}"]) for c in cols])
+    return left.join(right, same).drop(*[f"__{c}" for c in cols])
+
+
 def number_duplicates(df: DataFrame, cols: list[str], order_by: list[str], seq: str = "seq", size: str = "group_size",
                       copy_key: list[str] | None = None) -> DataFrame:
     """Rows that share ``cols`` with another row, numbered 1..n in ``order_by`` order.
@@ -206,14 +217,14 @@ def number_duplicates(df: DataFrame, cols: list[str], order_by: list[str], seq:
     get consecutive numbers, so even a record copied a huge number of times is one row there.
     """
     sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias(size)).where(F.col(size) > 1)
-    repeated = df.join(sizes, cols, "inner")
+    repeated = _join_null_safe(df, sizes, cols)
     order = list(cols) + list(order_by)
     if copy_key:
         ranked = rank_collapsed(repeated, order, list(copy_key), "__pos")
     else:
         ranked = rank_rows(repeated, order, "__pos")
     starts = ranked.groupBy(*cols).agg(F.min("__pos").alias("__start"))
-    return (ranked.join(starts, cols).withColumn(seq, (F.col("__pos") - F.col("__start") + 1).cast("int"))
+    return (_join_null_safe(ranked, starts, cols).withColumn(seq, (F.col("__pos") - F.col("__start") + 1).cast("int"))
             .drop("__pos", "__start"))
 
 

@@ -58,7 +58,7 @@ def train_classifier(spark: SparkSession, tables_dir: str, max_iter: int = MAX_I
     probs = classify.class_probabilities(model, train)
     summary = probs.agg(
         F.count(F.lit(1)).alias("n_train"), F.avg(classify.row_cross_entropy("probs", "label")).alias("train_loss")
-    ).select(F.col("n_train").cast("long"), F.col("train_loss").cast("double"), F.lit(model.getMaxIter()).cast("int").alias("epochs"))
+    ).select(F.col("n_train").cast("long"), F.col("train_loss").cast("double"), F.lit(model.summary().totalIterations).cast("int").alias("epochs"))
     out = summary.collect()
     train.unpersist()
     return model, spark.createDataFrame(out, summary.schema)

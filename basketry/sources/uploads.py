@@ -83,8 +83,12 @@ def validate_bodies(df: DataFrame, body: str = "body", ns: str = NAMESPACE) -> D
     """
     v = F.try_parse_json(F.col(body))
     pv = f"$.{ns}"
+    # The parser stops after the first value; inside brackets and braces, text after it is an error.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"body":'), F.col(body), F.lit("}"))
+    ).isNotNull()
     checks = [
-        (v.isNull() | ~_kind(v, "$").startswith("OBJECT"), "not a JSON object"),
+        (v.isNull() | ~F.coalesce(alone, F.lit(False)) | ~_kind(v, "$").startswith("OBJECT"), "not a JSON object"),
         (_kind(v, "$._id") != "STRING", "_id is not a string"),
     ]
     ts_text = F.try_variant_get(v, "$.timestamp", "string")
