@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
-from basketry.llm.small_world import SmallWorldGraph
+from basketry.llm.small_world import DEGREE, SmallWorldGraph
 from basketry.sources.tables import checkpoint
 
 SHARD_ROWS = 4096
@@ -27,12 +27,12 @@ RECALL = 0.99
 
 def linked(graph: SmallWorldGraph, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, node) pairs with similarity of ``threshold`` or more, after recall audits."""
-    n, beam = len(graph.vectors), 32
+    n, beam = len(graph.vectors), 16
     audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     truth = queries[audit] @ graph.vectors.T >= threshold
     waiting, pairs = np.arange(len(queries)), []
     while len(waiting):
-        if beam >= n // 4:  # as much work as reading the shard, which misses nothing
+        if beam * 2 * DEGREE >= n:  # as many comparisons as reading the shard, which misses nothing
             q, v = np.nonzero(queries[waiting] @ graph.vectors.T >= threshold)
             pairs.append((waiting[q], v))
             break
