@@ -211,7 +211,7 @@ def number_duplicates(df: DataFrame, cols: list[str], order_by: list[str], seq:
 
     Group sizes come from a partial aggregate first, so only rows of repeated groups are
     numbered.  Numbering uses the distributed ranking over (cols, order_by): a hot group is
-    cut on its ordering columns into several window partitions, and each row's number is its
+    spread over tasks by its ordering columns, and each row's number is its
     global position minus its group's first position.  ``copy_key`` names columns whose equal
     values mark identical copies; those are collapsed to one weighted row before ranking and
     get consecutive numbers, so even a record copied a huge number of times is one row there.

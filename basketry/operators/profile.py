@@ -39,10 +39,8 @@ def exact_quantiles(values: DataFrame, n_groups: int, probs: list[float]) -> Dat
     distinct value against the few target positions (groups × probabilities × 2), carried
     as a literal array.  Returns (fidx, p, q).
     """
-    spread = 4.0  # atan lies in (-pi/2, pi/2), so groups never overlap on the bucketing key
     distinct = values.groupBy("fidx", "v").agg(F.count(F.lit(1)).alias("c"))
-    key = F.col("fidx").cast("double") * F.lit(spread) + F.atan("v")
-    ranked = rank_rows(distinct, ["fidx", "v"], "start", weight="c", key=key)
+    ranked = rank_rows(distinct, ["fidx", "v"], "start", weight="c")
     counts = ranked.groupBy("fidx").agg(F.sum("c").alias("n"), F.min("start").alias("first")).collect()
     spark = values.sparkSession
     targets = []

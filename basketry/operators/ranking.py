@@ -2,230 +2,98 @@
 
 ``Window.orderBy(...)`` with no ``partitionBy`` moves every row into one task.  Instead:
 
-1. project the first ordering column onto a number that never decreases along the order
-   (timestamps as epoch microseconds, strings by their first six bytes, ...);
-2. cut that number into buckets at approximate quantiles (one bounded-memory aggregate);
-3. count rows per bucket (a small aggregate with a bounded number of rows) and turn the
-   counts into running offsets, kept as a literal map; a hot bucket whose rows share one
-   value of the leading ordering columns is cut again on the next ordering column;
-4. number rows inside each bucket with a window partitioned by the bucket and add the offset.
-
-The buckets are a deterministic function of each row, so re-running the plan (for example
-after an executor is lost) gives the same numbers, and the result does not depend on how the
-input is partitioned.  A ``weight`` column numbers collapsed copies: a row of weight w covers
+1. range-partition the rows on all ordering columns and sort each partition;
+2. store them once in the shared work folder, with each row's partition and place in it, so a lost
+   executor or a second read of the plan cannot number them differently;
+3. add up the partition sizes, and give each row its partition's start plus its place.
+
+Partitions are cut between whole keys, so a value shared by many rows is spread over tasks as long as the
+other ordering columns differ.  A ``weight`` column numbers collapsed copies: a row of weight w covers
 positions ``rank .. rank + w - 1``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_BUCKET = "__bucket"
-_KEY = "__order_key"
-_PREFIX_BYTES = 6  # 48 bits: exact as a double
-
-
-def monotone_key(df: DataFrame, column: str) -> Column:
-    """A double that never decreases when ``column`` increases (nulls lowest)."""
-    dtype = df.schema[column].dataType
-    c = F.col(column)
-    if isinstance(dtype, T.TimestampType) or isinstance(dtype, T.TimestampNTZType):
-        key = F.unix_micros(c.cast("timestamp")) if isinstance(dtype, T.TimestampNTZType) else F.unix_micros(c)
-    elif isinstance(dtype, T.DateType):
-        key = F.unix_date(c)
-    elif isinstance(dtype, (T.StringType, T.BinaryType)):
-        raw = F.encode(c, "UTF-8") if isinstance(dtype, T.StringType) else c
-        head = F.hex(F.substring(raw, 1, _PREFIX_BYTES))
-        key = F.conv(F.rpad(head, 2 * _PREFIX_BYTES, "0"), 16, 10)
-    elif isinstance(dtype, T.BooleanType):
-        key = c.cast("int")
-    else:
-        key = c
-    return F.coalesce(key.cast("double"), F.lit(float("-inf")))
 
+from basketry.sources.tables import checkpoint
 
-# A bucket with more rows than this and four times the average, whose rows all share one
-# value of the leading ordering columns, is split further on the next ordering column.
-HOT_BUCKET_MIN_ROWS = 100_000
-# How many further ordering columns a hot bucket may be cut on, one after another.
-MAX_SPLIT_LEVELS = 3
+PART = "__part"
+PLACE = "__place"
+_PLACE_BITS = 33  # monotonically_increasing_id holds the partition above these bits, the place below
 
 
-def _split_hot_buckets(df: DataFrame, bucketed: DataFrame, second: str, hot: list[int], pieces: int) -> DataFrame:
-    """Sub-divide hot buckets by quantiles of the next ordering column ``second``.
+def place_in_order(df: DataFrame, order_by: list[str], parts: int | None = None) -> DataFrame:
+    """Stored rows with ``PART``, their range in ``order_by`` order, and ``PLACE``, their 0-based place in it.
 
-    Every row of such a bucket shares the values of the ordering columns before ``second``,
-    so inside it the order is decided by ``second`` onwards; cutting it on a monotone key of
-    ``second`` keeps the order while spreading the hot value over ``pieces`` window
-    partitions.  Bucket ids become ``bucket * (pieces + 1) + piece`` for every bucket, which
-    keeps the buckets in order.
+    ``parts`` is the number of ranges; by default the session's number of shuffle partitions.
     """
-    key2 = monotone_key(df, second)
-    probs = [i / pieces for i in range(1, pieces)]
-    rows = bucketed.where(F.col(_BUCKET).isin(hot)).withColumn("__k2", key2)
-    bounds = rows.groupBy(_BUCKET).agg(F.percentile_approx("__k2", probs, 10_000).alias("q")).collect()
-    piece = None
-    for r in bounds:
-        cut = F.array(*[F.lit(float(q)) for q in sorted({q for q in (r["q"] or []) if q is not None})])
-        here = F.size(F.filter(cut, lambda x: x <= key2))
-        cond = F.col(_BUCKET) == r[_BUCKET]
-        piece = F.when(cond, here) if piece is None else piece.when(cond, here)
-    piece = piece.otherwise(F.lit(0)) if piece is not None else F.lit(0)
-    return bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("long") * (pieces + 1) + piece)
-
-
-MAX_BUCKETS = 8192  # bucket offsets travel in the plan as a literal map of this many entries
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Four buckets per shuffle partition (at most ``MAX_BUCKETS``): enough tasks without tiny windows."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(MAX_BUCKETS, 4 * parts))
-
-
-def rank_rows(
-    df: DataFrame,
-    order_by: list[str],
-    rank_col: str = "rank",
-    weight: str | None = None,
-    buckets: int | None = None,
-    key: Column | None = None,
-    key_range: tuple[float, float] | None = None,
-) -> DataFrame:
-    """Add ``rank_col`` = 1-based position of each row in ascending ``order_by`` order.
+    if not order_by:
+        raise ValueError("order_by is required")
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+    stored = checkpoint(ordered.withColumn(PLACE, F.monotonically_increasing_id()))
+    return stored.withColumn(PART, F.shiftright(PLACE, _PLACE_BITS)).withColumn(
+        PLACE, F.col(PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    )
 
-    See ``rank_rows_counted``; this form drops the total.
-    """
-    return rank_rows_counted(df, order_by, rank_col, weight, buckets, key, key_range)[0]
 
+def _numbered(placed: DataFrame, rank_col: str, weight: str | None) -> DataFrame:
+    """``placed`` rows with their global position instead of range and place."""
+    if weight:
+        before = Window.partitionBy(PART).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
+        place = F.coalesce(F.sum(weight).over(before), F.lit(0))
+    else:
+        place = F.col(PLACE)
+    sizes = placed.groupBy(PART).agg(F.sum(weight or F.lit(1)).alias("__n"))
+    # One row for each partition, whatever the number of rows: small enough for one window and a broadcast.
+    starts = sizes.select(PART, (F.sum("__n").over(Window.orderBy(PART)) - F.col("__n")).alias("__start"))
+    ranked = placed.withColumn(PLACE, place).join(F.broadcast(starts), PART)
+    return ranked.withColumn(rank_col, (F.col("__start") + F.col(PLACE) + 1).cast("long")).drop(PART, PLACE, "__start")
 
-def rank_rows_counted(
-    df: DataFrame,
-    order_by: list[str],
-    rank_col: str = "rank",
-    weight: str | None = None,
-    buckets: int | None = None,
-    key: Column | None = None,
-    key_range: tuple[float, float] | None = None,
-) -> tuple[DataFrame, int]:
-    """Number rows 1..n in ascending ``order_by`` order; returns (ranked rows, n).
+
+def rank_rows(df: DataFrame, order_by: list[str], rank_col: str = "rank", weight: str | None = None, parts: int | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1-based position of each row in ascending ``order_by`` order (nulls first).
 
     ``order_by`` must be a total order on the rows (add a unique column to break ties), or
     tied rows must be interchangeable.  With ``weight``, each row stands for that many
-    consecutive positions and ``rank_col`` is the first of them.  ``key`` replaces the
-    default bucketing number; it must be a double that never decreases along the order.
-    ``key_range`` declares that the key is spread evenly over [lo, hi) (a hash digest, for
-    example), so the buckets are cut at equal widths without a quantile pass.
+    consecutive positions and ``rank_col`` is the first of them.
     """
-    if not order_by:
-        raise ValueError("order_by is required")
-    buckets = buckets or default_buckets(df)
-    keyed = df.withColumn(_KEY, key if key is not None else monotone_key(df, order_by[0]))
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = [float("-inf")]
-    if key_range is not None:
-        lo, hi = key_range
-        splits += [lo + (hi - lo) * p for p in probs]
-    elif probs:
-        accuracy = max(10_000, 20 * buckets)  # rank error about n / accuracy, well below one bucket
-        row = keyed.agg(F.percentile_approx(_KEY, probs, accuracy).alias("q")).first()
-        for q in row["q"] or []:
-            if q is not None and q > splits[-1]:
-                splits.append(float(q))
-    splits.append(float("inf"))
-    if len(splits) == 2:
-        bucketed = keyed.withColumn(_BUCKET, F.lit(0).cast("int"))
-    else:
-        bucketed = (
-            Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET, handleInvalid="keep")
-            .transform(keyed)
-            .withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
-        )
-    size = F.col(weight) if weight else F.lit(1)
-    n_buckets = len(splits) - 1
-    counts = None
-    for level in range(min(len(order_by) - 1, MAX_SPLIT_LEVELS) + 1):
-        fixed = order_by[: level + 1]
-        stats = bucketed.groupBy(_BUCKET).agg(
-            F.sum(size).cast("long").alias("n"), F.count(F.lit(1)).alias("rows"),
-            *[F.min(c).alias(f"lo{i}") for i, c in enumerate(fixed)],
-            *[F.max(c).alias(f"hi{i}") for i, c in enumerate(fixed)],
-        ).collect()
-        counts = {r[_BUCKET]: r["n"] for r in stats}
-        if level + 1 >= len(order_by) or level >= MAX_SPLIT_LEVELS:
-            break
-        total_rows = sum(r["rows"] for r in stats)
-        limit = max(HOT_BUCKET_MIN_ROWS, 4 * total_rows / n_buckets)
-        hot = [
-            r[_BUCKET] for r in stats
-            if r["rows"] > limit and all(r[f"lo{i}"] == r[f"hi{i}"] for i in range(len(fixed)))
-        ]
-        if not hot:
-            break
-        bucketed = _split_hot_buckets(df, bucketed, order_by[level + 1], hot, buckets)
-    entries, running = [], 0
-    for b in sorted(counts):
-        entries += [F.lit(b).cast("long"), F.lit(running).cast("long")]
-        running += counts[b]
-    offset = F.element_at(F.create_map(*entries), F.col(_BUCKET).cast("long")) if entries else F.lit(0).cast("long")
-    w = Window.partitionBy(_BUCKET).orderBy(*order_by)
-    if weight:
-        within = F.sum(F.col(weight)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        position = within - F.col(weight) + 1
-    else:
-        position = F.row_number().over(w)
-    return bucketed.withColumn(rank_col, (offset + position).cast("long")).drop(_KEY, _BUCKET), running
+    return _numbered(place_in_order(df, order_by, parts), rank_col, weight)
+
+
+def rank_rows_counted(
+    df: DataFrame, order_by: list[str], rank_col: str = "rank", weight: str | None = None, parts: int | None = None
+) -> tuple[DataFrame, int]:
+    """As ``rank_rows``, with the number of positions: (ranked rows, n)."""
+    placed = place_in_order(df, order_by, parts)
+    total = placed.agg(F.sum(weight or F.lit(1))).first()[0]
+    return _numbered(placed, rank_col, weight), total or 0
 
 
 def rank_collapsed(
-    df: DataFrame,
-    order_by: list[str],
-    copy_key: list[str],
-    rank_col: str = "rank",
-    buckets: int | None = None,
-    key: Column | None = None,
-    key_range: tuple[float, float] | None = None,
-    limit: int | None = None,
+    df: DataFrame, order_by: list[str], copy_key: list[str], rank_col: str = "rank", parts: int | None = None, limit=None
 ) -> DataFrame:
-    """See ``rank_collapsed_counted``; this form drops the total."""
-    return rank_collapsed_counted(df, order_by, copy_key, rank_col, buckets, key, key_range, limit)[0]
-
-
-def rank_collapsed_counted(
-    df: DataFrame,
-    order_by: list[str],
-    copy_key: list[str],
-    rank_col: str = "rank",
-    buckets: int | None = None,
-    key: Column | None = None,
-    key_range: tuple[float, float] | None = None,
-    limit=None,
-) -> tuple[DataFrame, int]:
     """Number rows whose equal ``copy_key`` values mark identical copies.
 
     Copies are first collapsed to one row with a count (partial aggregation before the
     shuffle), numbered with weights, then expanded again; so a key with a huge number of
-    copies never reaches a window as many rows.  Copies get consecutive positions.
-    ``limit`` (an int, or a function of the total row count n) keeps only positions up to
-    it, and is applied before copies are expanded again.  Returns (ranked rows, n).
+    copies never reaches a sort as many rows.  Copies get consecutive positions.
+    ``limit``, a function of the total row count n, keeps only positions up to its value, and is
+    applied before copies are expanded again.
     """
     cols = df.columns
     others = [c for c in cols if c not in copy_key]
-    collapsed = df.groupBy(*copy_key).agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("__copies")
-    )
-    ranked, total = rank_rows_counted(collapsed.select(*cols, "__copies"), order_by, rank_col, "__copies", buckets, key, key_range)
-    top = limit(total) if callable(limit) else limit
-    if top is not None:
-        ranked = ranked.where(F.col(rank_col) <= top)
-    expanded = ranked.withColumn("__copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1)))
-    out = expanded.withColumn(rank_col, F.col(rank_col) + F.col("__copy")).drop("__copies", "__copy")
-    if top is not None:
-        out = out.where(F.col(rank_col) <= top)
-    return out, total
+    collapsed = df.groupBy(*copy_key).agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("__copies"))
+    collapsed = collapsed.select(*cols, "__copies")
+    if limit is None:
+        ranked, kept = rank_rows(collapsed, order_by, rank_col, "__copies", parts), F.lit(True)
+    else:
+        ranked, total = rank_rows_counted(collapsed, order_by, rank_col, "__copies", parts)
+        kept = F.col(rank_col) <= limit(total)
+    expanded = ranked.where(kept).withColumn("__copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1)))
+    return expanded.withColumn(rank_col, F.col(rank_col) + F.col("__copy")).drop("__copies", "__copy").where(kept)
 
 
 def dense_ids(df: DataFrame, col: str, out: str = "id") -> DataFrame:
@@ -239,16 +107,6 @@ def md5_order_key(seed, key: str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
-# The first 12 hex digits of a digest, as a number: uniform on [0, 16^12) and ordered like
-# the digest text itself (hex digits sort the same as their values).
-DIGEST_PREFIX_RANGE = (0.0, float(16 ** 12))
-
-
-def digest_prefix_key(digest_col: str) -> Column:
-    """Bucketing key for an md5 hex column, spread evenly over ``DIGEST_PREFIX_RANGE``."""
-    return F.conv(F.substring(F.col(digest_col), 1, 12), 16, 10).cast("double")
-
-
 def round_half_even(x: float) -> int:
     """Round half to even, as used for sample sizes."""
     return int(round(x))

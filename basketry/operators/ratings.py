@@ -85,15 +85,15 @@ def sample_entities(ids: DataFrame, key: str, fraction: float = 0.01, seed: int
 
 def fit_als(train: DataFrame, user: str = "userid", item: str = "catid", rating: str = "ratings",
             rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 1,
-            ratings_per_block: int = 1_000_000, max_blocks: int = 2048) -> ALSModel:
+            ratings_per_block: int = 1_000_000) -> ALSModel:
     """Explicit-feedback alternating least squares.
 
     The user and item factor blocks are sized from the number of ratings (about
-    ``ratings_per_block`` per block, at most ``max_blocks``), so a small table trains in one
+    ``ratings_per_block`` per block), so a small table trains in one
     block per side and a very large one spreads over many tasks.
     """
     n = train.count()
-    blocks = max(1, min(max_blocks, math.ceil(n / ratings_per_block)))
+    blocks = max(1, math.ceil(n / ratings_per_block))
     als = ALS(userCol=user, itemCol=item, ratingCol=rating, rank=rank, regParam=reg, maxIter=iterations,
               nonnegative=False, implicitPrefs=False, coldStartStrategy="drop", seed=seed,
               numUserBlocks=blocks, numItemBlocks=blocks)

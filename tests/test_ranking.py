@@ -2,7 +2,7 @@
 
 import random
 
-from basketry.operators.ranking import dense_ids, rank_collapsed, rank_rows
+from basketry.operators.ranking import PART, dense_ids, place_in_order, rank_collapsed, rank_rows
 
 
 def _rows(n=400, seed=7):
@@ -17,7 +17,7 @@ def _rows(n=400, seed=7):
 def test_rank_rows_matches_sorted_order(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "id string, ts int, s string")
-    got = {r["id"]: r["rank"] for r in rank_rows(df, ["ts", "id"], buckets=7).collect()}
+    got = {r["id"]: r["rank"] for r in rank_rows(df, ["ts", "id"], parts=7).collect()}
     expected = sorted(rows, key=lambda r: ((r[1] is not None), r[1] if r[1] is not None else 0, r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
 
@@ -25,8 +25,8 @@ def test_rank_rows_matches_sorted_order(spark):
 def test_rank_rows_string_key_and_partitioning(spark):
     rows = _rows(300, seed=3)
     df = spark.createDataFrame(rows, "id string, ts int, s string")
-    a = {r["id"]: r["rank"] for r in rank_rows(df, ["id"], buckets=5).collect()}
-    b = {r["id"]: r["rank"] for r in rank_rows(df.repartition(13), ["id"], buckets=11).collect()}
+    a = {r["id"]: r["rank"] for r in rank_rows(df, ["id"], parts=5).collect()}
+    b = {r["id"]: r["rank"] for r in rank_rows(df.repartition(13), ["id"], parts=11).collect()}
     expected = {rid: i + 1 for i, rid in enumerate(sorted(r[0] for r in rows))}
     assert a == expected and b == expected
 
@@ -46,30 +46,35 @@ def test_dense_ids_are_gapless_in_binary_order(spark):
     assert got == {v: i for i, v in enumerate(sorted({"b", "a", "B", "é", "aa"}, key=lambda s: s.encode()))}
 
 
-def test_hot_first_value_is_split_and_order_kept(spark, monkeypatch):
-    import basketry.operators.ranking as ranking
+def _spread_and_ranks(df, order_by, parts):
+    """Rows of each range, and whether the ranks follow the order of the keys."""
+    sizes = [r["count"] for r in place_in_order(df, order_by, parts).groupBy(PART).count().collect()]
+    ranked = sorted(rank_rows(df, order_by, parts=parts).collect(), key=lambda r: r["rank"])
+    keys = [tuple(r[c] for c in order_by) for r in ranked]
+    return sizes, [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1)) and keys == sorted(keys)
 
-    monkeypatch.setattr(ranking, "HOT_BUCKET_MIN_ROWS", 10)
-    calls = []
-    real = ranking._split_hot_buckets
-    monkeypatch.setattr(ranking, "_split_hot_buckets", lambda *a: calls.append(a[3]) or real(*a))
-    rows = [(f"k{i:04d}", 5 if i % 3 == 0 else i % 50) for i in range(600)]  # a third share one value
-    df = spark.createDataFrame(rows, "id string, ts int")
-    got = {r["id"]: r["rank"] for r in ranking.rank_rows(df, ["ts", "id"], buckets=24).collect()}
-    assert calls, "the hot value was not split"
-    expected = sorted(rows, key=lambda r: (r[1], r[0]))
-    assert got == {r[0]: i + 1 for i, r in enumerate(expected)}
-    bucketed = ranking.rank_rows(df.repartition(5), ["ts", "id"], buckets=24)
-    assert {r["id"]: r["rank"] for r in bucketed.collect()} == got
+
+def test_values_with_one_prefix_spread_over_all_ranges(spark):
+    df = spark.range(20_000).selectExpr("format_string('SKU-%08d', id) AS v").repartition(5)
+    sizes, right = _spread_and_ranks(df, ["v"], 64)
+    assert right and len(sizes) == 64 and max(sizes) < 4 * 20_000 / 64
+
+
+def test_few_leading_values_spread_over_all_ranges(spark):
+    df = spark.range(14_300).selectExpr("id % 11 AS day", "id AS store").repartition(5)
+    sizes, right = _spread_and_ranks(df, ["day", "store"], 64)
+    assert right and len(sizes) == 64 and max(sizes) < 4 * 14_300 / 64
+
+
+def test_no_rows_have_no_ranks(spark):
+    assert rank_rows(spark.createDataFrame([], "v string"), ["v"]).count() == 0
 
 
-def test_number_duplicates_in_a_hot_group(spark, monkeypatch):
+def test_number_duplicates_in_a_hot_group(spark):
     import datetime as dt
 
-    import basketry.operators.ranking as ranking
     from basketry.operators.panel import number_duplicates
 
-    monkeypatch.setattr(ranking, "HOT_BUCKET_MIN_ROWS", 10)
     t0 = dt.datetime(2011, 1, 1)
     rows = [(1, "2/5/2010", f"id{i:03d}", t0 + dt.timedelta(hours=i % 40)) for i in range(300)]  # one hot group
     rows += [(2, "2/5/2010", "x", t0), (2, "2/5/2010", "x", t0), (3, "2/5/2010", "y", t0)]  # exact copies; a single row
