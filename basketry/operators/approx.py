@@ -1,42 +1,28 @@
 """Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
 
-- distinct users per item: HyperLogLog++ (``approx_count_distinct``), a fixed-size
-  register array per group, merged across partitions; small groups are counted exactly;
+All three are mergeable sketches that Spark aggregates on the map side, so each is one pass whose
+shuffle does not depend on the number of rows:
+
+- distinct users per item: HyperLogLog sketches (``hll_sketch_agg``), exact for small groups;
 - quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose answers are actual
   values of the column;
-- heavy hitters: Misra-Gries summaries.  Every partition keeps at most ``m`` counters while
-  it streams its Arrow batches, the per-partition summaries are added per item, and one more
-  Misra-Gries reduction keeps the ``m`` largest.  Each count is an underestimate by at most
-  n / (m + 1), where n is the number of rows.
+- heavy hitters: frequent-item sketches (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_per_group(df: DataFrame, group: str, col: str, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
-    """(group, est, rows): distinct non-null ``col`` values per group and exact rows with one.
+def distinct_per_group(df: DataFrame, group: str, col: str, log2_registers: int = 14) -> DataFrame:
+    """(group, est, rows): estimated distinct non-null ``col`` values per group and exact rows with one.
 
-    Large groups get the HyperLogLog++ estimate (relative standard error ``rsd``, a fixed
-    register array per group).  For groups estimated below ``exact_below`` values the
-    sketch's collisions would be a large share of a small count, so those groups are counted
-    exactly over their distinct (group, value) pairs, which are few by construction.
+    The relative standard error is about 0.8 / sqrt(2 ** log2_registers): 0.6 % by default.
     """
     rows = df.where(F.col(group).isNotNull() & F.col(col).isNotNull())
-    est = rows.groupBy(group).agg(
-        F.approx_count_distinct(col, rsd).cast("long").alias("est"), F.count(F.lit(1)).alias("rows")
-    )
-    small = est.where(F.col("est") < exact_below).select(group)
-    exact = (rows.select(group, col).join(small, group, "left_semi").distinct()
-             .groupBy(group).agg(F.count(F.lit(1)).alias("exact")))
-    return est.join(exact, group, "left").select(
-        group, F.coalesce(F.col("exact"), F.col("est")).cast("long").alias("est"), "rows"
-    )
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(col, log2_registers))
+    return rows.groupBy(group).agg(est.alias("est"), F.count(F.lit(1)).alias("rows"))
 
 
 def quantiles_per_group(df: DataFrame, group: str, col: str, probs, accuracy: int = 10_000) -> DataFrame:
@@ -48,38 +34,10 @@ def quantiles_per_group(df: DataFrame, group: str, col: str, probs, accuracy: in
     return q.select(group, "n", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(counts: pd.Series, m: int) -> pd.Series:
-    """Keep the m largest counters, each reduced by the (m+1)-th largest count."""
-    if len(counts) <= m:
-        return counts
-    top = counts.nlargest(m + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:m] - cut
-    return kept[kept > 0]
-
+def heavy_hitters(df: DataFrame, col: str, k: int, max_tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-null values as (item, est), from a sketch of ``max_tracked`` counters.
 
-def heavy_hitters(df: DataFrame, col: str, eps: float = 0.0005) -> DataFrame:
-    """Items with a Misra-Gries count estimate; the error is at most eps·n per item.
-
-    Returns (item, est) for at most ceil(1/eps) items; every item more frequent than eps·n is
-    present.  Memory per task is bounded by the number of counters plus one Arrow batch.
+    Counts are exact while there are fewer distinct values than three quarters of the counters.
     """
-    m = int(math.ceil(1.0 / eps))
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            vals = batch[col].dropna()
-            if vals.empty:
-                continue
-            summary = _misra_gries(summary.add(vals.value_counts(), fill_value=0).astype("int64"), m)
-        yield pd.DataFrame({"item": summary.index.astype(str), "c": summary.values.astype("int64")})
-
-    partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(summarize, "item string, c long")
-    merged = partial.groupBy("item").agg(F.sum("c").alias("c"))
-    top = merged.orderBy(F.col("c").desc(), F.col("item")).limit(m + 1).collect()
-    if len(top) <= m:
-        return merged.select("item", F.col("c").alias("est"))
-    cut = top[-1]["c"]
-    kept = [(r["item"], r["c"] - cut) for r in top[:m] if r["c"] - cut > 0]
-    return df.sparkSession.createDataFrame(kept, "item string, est long")
+    top = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {k}, {max_tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select("t.item", F.col("t.count").alias("est"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import regression
 from basketry.operators.sampling import label_random
-from basketry.sources.tables import job_dir, read_csv, read_table, write_dataset
+from basketry.sources.tables import is_stored, job_dir, read_csv, read_table, write_dataset
 
 SEED = 1234
 TRAIN_RATIO = 0.8
@@ -33,6 +33,11 @@ def brake_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.fit_linear(runs(spark, tables_dir), "speed", "dist")
 
 
+def _model_dir(spark: SparkSession, tables_dir: str, ratio: float, seed: int) -> str:
+    """Folder of the coefficients fitted on one split."""
+    return job_dir(spark, f"brake_linear/ratio={ratio}/seed={seed}", tables_dir)
+
+
 def fit_brake_model(spark: SparkSession, tables_dir: str, model_dir: str, ratio: float = TRAIN_RATIO, seed: int = SEED):
     """Fit on the training side and save the coefficients as a one-row model table."""
     sides = split_runs(runs(spark, tables_dir), ratio=ratio, seed=seed)
@@ -51,7 +56,7 @@ def score_brake_model(spark: SparkSession, tables_dir: str, model_dir: str, rati
 
 def brake_linear_job(spark: SparkSession, tables_dir: str, ratio: float = TRAIN_RATIO, seed: int = SEED) -> DataFrame:
     """Seeded 80/20 split, least-squares fit on training runs, train and test RMSE."""
-    model_dir = job_dir(spark, "brake_linear", tables_dir)
+    model_dir = _model_dir(spark, tables_dir, ratio, seed)
     slope, intercept = fit_brake_model(spark, tables_dir, model_dir, ratio, seed)
     scored = score_brake_model(spark, tables_dir, model_dir, ratio, seed)
     err2 = F.pow(F.col("dist") - F.col("fitted"), 2)
@@ -65,10 +70,8 @@ def brake_linear_job(spark: SparkSession, tables_dir: str, ratio: float = TRAIN_
 
 def brake_split_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's side and fitted distance under the saved training coefficients."""
-    model_dir = job_dir(spark, "brake_linear", tables_dir)
-    try:
-        spark.read.parquet(f"{model_dir}/model").first()
-    except Exception:
+    model_dir = _model_dir(spark, tables_dir, TRAIN_RATIO, SEED)
+    if not is_stored(spark, f"{model_dir}/model"):
         fit_brake_model(spark, tables_dir, model_dir)
     return score_brake_model(spark, tables_dir, model_dir).select("run_label", "side", "speed", "dist", "fitted")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import classify
 from basketry.operators.metrics import metric_rows
-from basketry.sources.tables import job_dir, read_table, write_dataset
+from basketry.sources.tables import is_stored, job_dir, read_table, write_dataset
 
 MAX_ITER = 100
 
@@ -73,10 +73,8 @@ def image_classifier_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class, and cross-entropy, for every test image from the saved classifier; accuracy and
     mean loss are stored as metric rows."""
     path = f"{_model_dir(spark, tables_dir)}/model"
-    try:
-        model = MultilayerPerceptronClassificationModel.load(path)
-    except Exception:
-        model = train_classifier(spark, tables_dir)[0]
+    stored = is_stored(spark, path)
+    model = MultilayerPerceptronClassificationModel.load(path) if stored else train_classifier(spark, tables_dir)[0]
     test = normalized(spark, tables_dir).where(F.col("split") == "test")
     probs = classify.class_probabilities(model, test)
     scored = probs.select("image_id", "label", classify.argmax_class("probs").alias("prediction"),

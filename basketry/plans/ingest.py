@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.sources.tables import job_dir, read_table, write_dataset
+from basketry.sources.tables import job_dir, read_stored, read_table, write_dataset
 from basketry.sources.uploads import PAYLOAD_KINDS, nest_payload, validate_bodies
 
 FLAT_COLUMNS = ["batch_id", "line_no", "_id", "eventType", "timestamp", *PAYLOAD_KINDS]
@@ -64,10 +64,7 @@ def ingest_once(spark: SparkSession, lines: DataFrame, batches: DataFrame, targe
     which a caller can use to load in slices.
     """
     data, ledger = f"{target}/data", f"{target}/_loaded"
-    try:
-        done = spark.read.parquet(ledger).select("batch_id")
-    except Exception:
-        done = spark.createDataFrame([], "batch_id long")
+    done = read_stored(spark, ledger, "batch_id long").select("batch_id")
     todo = loadable_batches(batches).join(done, "batch_id", "left_anti")
     if max_batches is not None:
         todo = todo.orderBy("batch_id").limit(max_batches)
@@ -79,11 +76,8 @@ def ingest_once(spark: SparkSession, lines: DataFrame, batches: DataFrame, targe
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(data))
         write_dataset(todo.withColumn("loaded_at", F.current_timestamp()), ledger, mode="append")
     todo.unpersist()
-    try:
-        stored = spark.read.parquet(data)
-    except Exception:
-        return spark.createDataFrame([], "batch_id long, line_no int, _id string, store long, date string, weeklySales double")
-    loaded = spark.read.parquet(ledger).select("batch_id")
+    stored = read_stored(spark, data, "batch_id long, line_no int, _id string, store long, date string, weeklySales double")
+    loaded = read_stored(spark, ledger, "batch_id long").select("batch_id")
     return stored.join(loaded, "batch_id", "left_semi").select("batch_id", "line_no", "_id", "store", "date", "weeklySales")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import utc_day
 from basketry.operators import ratings as R
-from basketry.sources.tables import job_dir, read_table, write_dataset
+from basketry.sources.tables import is_stored, job_dir, read_table, write_dataset
 
 LEVEL = 2
 
@@ -106,11 +106,9 @@ def ratings_als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ratings_als_recommend(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Top-k categories for each sampled visitor from the saved (or freshly fitted) model."""
     path = job_dir(spark, "ratings_als", tables_dir) + "/model"
-    try:
-        model = ALSModel.load(path)
-    except Exception:
+    if not is_stored(spark, path):
         ratings_als_fit(spark, tables_dir)
-        model = ALSModel.load(path)
+    model = ALSModel.load(path)
     users = R.sample_entities(_visitor_ids(spark, tables_dir), "visitor_id").select("userid")
     recs = model.recommendForUserSubset(users, k)
     return recs.select("userid", F.posexplode("recommendations").alias("pos", "rec")).select(

@@ -11,8 +11,8 @@ from basketry.sources.tables import read_table
 
 
 def approx_users_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per item: estimated distinct users (HyperLogLog++) and exact rows with a user."""
-    est = approx.distinct_per_group(interaction_log(spark, tables_dir), "itemId", "userId", rsd=0.01)
+    """Per item: estimated distinct users (HyperLogLog) and exact rows with a user."""
+    est = approx.distinct_per_group(interaction_log(spark, tables_dir), "itemId", "userId")
     return est.select("itemId", F.col("est").alias("users_est"), F.col("rows").cast("long"))
 
 
@@ -25,8 +25,8 @@ def approx_sales_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The k most frequent items from Misra-Gries summaries (count error at most 0.0005·n)."""
-    hh = approx.heavy_hitters(interaction_log(spark, tables_dir), "itemId", eps=0.0005)
-    return hh.orderBy(F.col("est").desc(), F.col("item")).limit(k).select(
+    """The k most frequent items from a frequent-item sketch."""
+    hh = approx.heavy_hitters(interaction_log(spark, tables_dir), "itemId", k)
+    return hh.select(
         F.col("item").alias("itemId"), F.col("est").cast("long").alias("rows_est")
     )

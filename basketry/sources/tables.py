@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,30 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists.  A failure to look is raised, not taken for an answer."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows of ``schema`` while no file is stored there.
+
+    Every other failure is raised: taking an unreadable dataset for an empty one would load rows twice.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_dataset(df: DataFrame, location: str, mode: str = "errorifexists", partition_by=None) -> None:
     """Write a Parquet dataset with an explicit save mode."""
     writer = df.write.mode(mode)
@@ -69,8 +94,8 @@ def write_dataset(df: DataFrame, location: str, mode: str = "errorifexists", par
 
 
 def write_json(df: DataFrame, location: str, mode: str = "errorifexists") -> None:
-    """Write JSON records, one object per line."""
-    df.write.mode(mode).json(location)
+    """Write JSON records, one object per line, with timestamps to the microsecond."""
+    df.write.mode(mode).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(location)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -137,12 +162,9 @@ def ingest_json_once(spark: SparkSession, src: str, dst: str, schema) -> DataFra
     A completed write leaves Spark's ``_SUCCESS`` marker; a dataset without it (a failed or
     stopped load) is replaced.
     """
-    try:
-        spark.read.text(f"{dst}/_SUCCESS")
-        return spark.read.parquet(dst)
-    except Exception:
+    if not is_stored(spark, f"{dst}/_SUCCESS"):
         write_dataset(load_json_records(spark, src, schema), dst, mode="overwrite")
-        return spark.read.parquet(dst)
+    return spark.read.parquet(dst)
 
 
 def save_model(model, path: str) -> None:

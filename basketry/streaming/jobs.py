@@ -9,9 +9,9 @@ Every job keeps its progress in a checkpoint folder, so a stopped query restarts
 left off.  Sinks are exactly-once:
 
 - appends go to a Parquet file sink, whose commit log ignores replayed batches;
-- the upload stream writes through ``foreachBatch`` and anti-joins each batch against keys
-  already stored for the same upload batches (reading only those partitions), so a replayed
-  micro-batch adds nothing;
+- the upload and de-duplicating streams write through ``foreachBatch`` and anti-join each batch
+  against keys already stored for the same upload batches or days (reading only those
+  partitions), so a replayed micro-batch adds nothing;
 - running aggregates are emitted in update mode and written per micro-batch id with
   partition overwrite; the current value of a key is its row from the highest batch id.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketry.plans.clickstream import hits_to_interactions
 from basketry.plans.ingest import flat_valid
-from basketry.sources.tables import job_dir
+from basketry.sources.tables import job_dir, read_stored
 from basketry.sources.uploads import validate_bodies
 from basketry.streaming.sources import run_to_end, stream_table
 
@@ -38,13 +38,6 @@ def _flat_interactions(stream: DataFrame) -> DataFrame:
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 # --- uploads ----------------------------------------------------------------------------
 
 def upload_batch_writer(data: str, quarantine: str):
@@ -59,12 +52,12 @@ def upload_batch_writer(data: str, quarantine: str):
         lines = batch.dropDuplicates(["batch_id", "line_no"]).cache()
         ids = lines.select("batch_id").distinct()
         checked = validate_bodies(lines)
-        stored = _read_or_empty(spark, data, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
+        stored = read_stored(spark, data, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
         new_rows = flat_valid(checked).select(*UPLOAD_COLUMNS).join(stored.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
         new_rows.write.mode("append").partitionBy("batch_id").parquet(data)
-        rejected = _read_or_empty(spark, quarantine, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
+        rejected = read_stored(spark, quarantine, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
         bad = checked.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "reason", "body")
-        bad.join(rejected.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti").write.mode("append").parquet(quarantine)
+        bad.join(rejected.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti").write.mode("append").partitionBy("batch_id").parquet(quarantine)
         lines.unpersist()
     return write
 
@@ -79,7 +72,7 @@ def uploads_writer(spark: SparkSession, tables_dir: str, out: str, max_files_per
 def ingest_uploads_stream(spark: SparkSession, tables_dir: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream upload lines into ``out``/data exactly once; rejects go to ``out``/quarantine."""
     run_to_end(uploads_writer(spark, tables_dir, out, max_files_per_trigger))
-    return _read_or_empty(spark, f"{out}/data", "batch_id long, line_no int, _id string, timestamp timestamp, store long, date string, weeklySales double").select(*UPLOAD_COLUMNS)
+    return read_stored(spark, f"{out}/data", "batch_id long, line_no int, _id string, timestamp timestamp, store long, date string, weeklySales double").select(*UPLOAD_COLUMNS)
 
 
 def uploads_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,21 +102,35 @@ def hits_stream_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- interactions -----------------------------------------------------------------------
 
-def dedup_writer(spark: SparkSession, tables_dir: str, out: str, delay: str = "3 days"):
-    """Writer keeping the first record of each ``_id``; replays within ``delay`` are dropped.
+def new_record_writer(data: str):
+    """foreachBatch function: append the records whose ``_id`` is not stored yet.
 
-    State per id is bounded by the watermark on the recorded ``timestamp``.
+    Copies of a record carry its recorded ``timestamp``, so only the stored days of the micro-batch
+    are read.  No record is too late: one that arrives out of order is compared with its own day.
     """
-    flat = _flat_interactions(stream_table(spark, tables_dir, "interactions"))
-    deduped = flat.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["_id"])
-    return (deduped.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
-            .option("checkpointLocation", f"{out}/checkpoint"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.floor(F.unix_micros("timestamp") / 86_400_000_000)
+        records = batch.dropDuplicates(["_id"]).withColumn("day", F.coalesce(day, F.lit(-1))).cache()
+        days = [r["day"] for r in records.select("day").distinct().collect()]
+        stored = read_stored(batch.sparkSession, data, "_id string, day long").where(F.col("day").isin(days))
+        stored = stored.select(F.col("_id").alias("stored_id"))
+        fresh = records.join(stored, F.col("_id").eqNullSafe(F.col("stored_id")), "left_anti")
+        fresh.write.mode("append").partitionBy("day").parquet(data)
+        records.unpersist()
+    return write
 
 
-def dedup_interactions_stream(spark: SparkSession, tables_dir: str, out: str, delay: str = "3 days") -> DataFrame:
+def dedup_writer(spark: SparkSession, tables_dir: str, out: str, max_files_per_trigger: int | None = None):
+    """Writer keeping one record of each ``_id``, in whatever order the files arrive."""
+    flat = _flat_interactions(stream_table(spark, tables_dir, "interactions", max_files_per_trigger))
+    return flat.writeStream.foreachBatch(new_record_writer(f"{out}/data")).option("checkpointLocation", f"{out}/checkpoint")
+
+
+def dedup_interactions_stream(spark: SparkSession, tables_dir: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the de-duplicating stream over everything available and return the stored records."""
-    run_to_end(dedup_writer(spark, tables_dir, out, delay))
-    return spark.read.parquet(f"{out}/data").select(*INTERACTION_COLUMNS)
+    run_to_end(dedup_writer(spark, tables_dir, out, max_files_per_trigger))
+    empty = "_id string, timestamp timestamp, itemId string, userId string, interactionType string, event_time timestamp"
+    return read_stored(spark, f"{out}/data", empty).select(*INTERACTION_COLUMNS)
 
 
 def interactions_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,27 +170,28 @@ def interactions_stream_item_counts(spark: SparkSession, tables_dir: str) -> Dat
     return item_counts_stream(spark, tables_dir, job_dir(spark, "item_counts_stream", tables_dir, fresh=True))
 
 
-def hourly_windows_writer(spark: SparkSession, tables_dir: str, out: str, lateness: str = "4 days"):
-    """Writer of rows and distinct users per event-time hour and type, accepting rows up to
-    ``lateness`` late.
+def hourly_windows_writer(spark: SparkSession, tables_dir: str, out: str, lateness: str = "4 days", max_files_per_trigger: int | None = None):
+    """Writer of rows per event-time hour, type and user, accepting rows up to ``lateness`` late.
+
+    Users have state rows of their own, so that a busy hour is spread over tasks; they are counted
+    when the result is read.
 
     The watermark on event time bounds the state: a window's state is dropped once the
     watermark passes its end, after its final update has been written.
     """
-    flat = _flat_interactions(stream_table(spark, tables_dir, "interactions")).where(F.col("event_time").isNotNull())
-    agg = flat.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 hour"), "interactionType").agg(
-        F.count(F.lit(1)).alias("rows"), F.collect_set("userId").alias("user_set")
-    )
-    per_window = agg.select(F.col("window.start").alias("window_start"), "interactionType", "rows",
-                            F.size("user_set").cast("long").alias("users"))
-    writer = per_window.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/updates"))
+    flat = _flat_interactions(stream_table(spark, tables_dir, "interactions", max_files_per_trigger))
+    flat = flat.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
+    agg = flat.groupBy(F.window("event_time", "1 hour"), "interactionType", "userId").agg(F.count(F.lit(1)).alias("rows"))
+    per_user = agg.select(F.col("window.start").alias("window_start"), "interactionType", "userId", "rows")
+    writer = per_user.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/updates"))
     return writer.option("checkpointLocation", f"{out}/checkpoint")
 
 
-def hourly_windows_stream(spark: SparkSession, tables_dir: str, out: str, lateness: str = "4 days") -> DataFrame:
-    """Run the hourly-window stream over everything available and return the current rows."""
-    run_to_end(hourly_windows_writer(spark, tables_dir, out, lateness))
-    return _current(spark, f"{out}/updates", ["window_start", "interactionType"], ["rows", "users"])
+def hourly_windows_stream(spark: SparkSession, tables_dir: str, out: str, lateness: str = "4 days", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the hourly-window stream over everything available; current rows and distinct users per hour and type."""
+    run_to_end(hourly_windows_writer(spark, tables_dir, out, lateness, max_files_per_trigger))
+    per_user = _current(spark, f"{out}/updates", ["window_start", "interactionType", "userId"], ["rows"])
+    return per_user.groupBy("window_start", "interactionType").agg(F.sum("rows").alias("rows"), F.count("userId").alias("users"))
 
 
 def interactions_hourly_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,3 +111,19 @@ def test_upload_times_are_read_as_utc(spark):
     got = [r[0] for r in df.select(F.unix_micros(parse_time(F.col("t")))).collect()]
     midnight = 1265587200 * 1_000_000
     assert got == [midnight] * 4 + [None]
+
+
+def test_json_records_keep_microseconds(spark, tmp_path):
+    from basketry.sources.tables import write_json
+
+    rows = spark.sql("SELECT TIMESTAMP '2024-03-01 10:11:12.123456' AS t")
+    write_json(rows, str(tmp_path / "json"))
+    assert spark.read.schema("t timestamp").json(str(tmp_path / "json")).collect() == rows.collect()
+
+
+def test_models_of_different_splits_have_their_own_folders(spark, small_dir):
+    from basketry.plans import brakes
+
+    fitted = brakes.brake_split_sides(spark, small_dir).orderBy("run_label").collect()
+    brakes.brake_linear_job(spark, small_dir, ratio=0.5).collect()
+    assert brakes.brake_split_sides(spark, small_dir).orderBy("run_label").collect() == fitted

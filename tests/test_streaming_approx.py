@@ -3,7 +3,9 @@
 import os
 import random
 import shutil
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import approx
@@ -34,21 +36,14 @@ def test_upload_stream_restart_keeps_each_line_once(spark, small_dir, tmp_path):
     assert n1 == n2 and keys.where(F.col("count") > 1).count() == 0
 
 
-def test_heavy_hitters_error_bound(spark):
+def test_heavy_hitters_find_the_most_frequent(spark):
     rnd = random.Random(5)
     items = [f"i{min(int(rnd.paretovariate(1.2)), 3000)}" for _ in range(20000)]
-    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(6)
-    eps = 0.002
-    est = {r["item"]: r["est"] for r in approx.heavy_hitters(df, "item", eps=eps).collect()}
-    exact = {}
-    for x in items:
-        exact[x] = exact.get(x, 0) + 1
-    n = len(items)
-    for x, c in exact.items():
-        e = est.get(x, 0)
-        assert c - eps * n <= e <= c
-        if c > eps * n:
-            assert x in est
+    df = spark.createDataFrame([(x,) for x in items] + [(None,)] * 9000, "item string").repartition(6)
+    exact = sorted(Counter(items).values(), reverse=True)[:20]
+    got = approx.heavy_hitters(df, "item", 20).collect()
+    assert sorted((r["est"] for r in got), reverse=True) == exact
+    assert all(r["est"] == items.count(r["item"]) for r in got)
 
 
 def test_approx_quantiles_return_values_of_the_column(spark):
@@ -60,18 +55,58 @@ def test_approx_quantiles_return_values_of_the_column(spark):
         assert row[name] in vals and abs(row[name] - p * 1000) <= 10
 
 
-def test_distinct_per_group_within_five_percent(spark):
-    rnd = random.Random(9)
-    rows = [(f"g{g}", f"u{rnd.randint(0, 20 * (g + 1) ** 2)}") for g in range(12) for _ in range(300 * (g + 1))]
-    df = spark.createDataFrame(rows, "g string, u string")
-    exact = {}
-    for g, u in rows:
-        exact.setdefault(g, set()).add(u)
-    got = {r["g"]: (r["est"], r["rows"]) for r in approx.distinct_per_group(df, "g", "u", exact_below=200).collect()}
-    for g, users in exact.items():
-        est, n = got[g]
-        assert abs(est - len(users)) <= 0.05 * len(users)
-        assert n == sum(1 for x, _ in rows if x == g)
+def test_distinct_per_group_in_small_and_large_groups(spark):
+    sizes = [1, 40, 3_000, 60_000]
+    rows = spark.range(2 * max(sizes)).withColumn("g", F.explode(F.array(*[F.lit(n) for n in sizes]))).where("id < 2 * g")
+    got = approx.distinct_per_group(rows.selectExpr("g", "id % g AS u").repartition(5), "g", "u").collect()
+    assert len(got) == len(sizes)
+    for r in got:
+        assert abs(r["est"] - r["g"]) <= 0.03 * r["g"] and r["rows"] == 2 * r["g"]
+
+
+def _newest_first(spark, small_dir, tables, name, files=4):
+    """Table ``name`` as several files that arrive newest records first, with the oldest ones repeated in the end."""
+    rows = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).orderBy(F.col("timestamp").desc()).toPandas()
+    size = len(rows) // files + 1
+    parts = [rows[i : i + size] for i in range(0, len(rows), size)]
+    parts.append(parts[0])
+    for i, part in enumerate(parts):
+        schema = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).schema
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{tables}/{name}.parquet")
+    return len(parts)
+
+
+def test_dedup_stream_loses_and_repeats_nothing_out_of_order(spark, small_dir, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    _newest_first(spark, small_dir, tables, "interactions")
+    got = jobs.dedup_interactions_stream(spark, tables, out, max_files_per_trigger=1)
+    ids = spark.read.parquet(f"{tables}/interactions.parquet").select("_id").distinct()
+    assert got.count() == ids.count() == got.select("_id").distinct().count()
+
+
+def test_redelivered_records_add_nothing_and_unreadable_ones_stop_the_batch(spark, small_dir, tmp_path):
+    data = str(tmp_path / "data")
+    batch = jobs._flat_interactions(spark.read.parquet(os.path.join(small_dir, "interactions.parquet")))
+    write = jobs.new_record_writer(data)
+    write(batch, 0)
+    n = spark.read.parquet(data).count()
+    write(batch, 0)
+    assert spark.read.parquet(data).count() == n
+    for file in (tmp_path / "data").rglob("*.parquet"):
+        file.write_bytes(b"deliberately not a Parquet file")
+        (file.parent / f".{file.name}.crc").unlink()
+    with pytest.raises(Exception):
+        write(batch, 1)
+
+
+def test_hourly_windows_over_several_batches_match_the_table(spark, small_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    _newest_first(spark, small_dir, tables, "interactions")
+    got = jobs.hourly_windows_stream(spark, tables, str(tmp_path / "out"), lateness="200 days", max_files_per_trigger=1)
+    rows = jobs._flat_interactions(spark.read.parquet(f"{tables}/interactions.parquet")).where("event_time IS NOT NULL")
+    hours = rows.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "interactionType")
+    want = hours.agg(F.count("*").alias("rows"), F.countDistinct("userId").alias("users"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
 def test_dedup_stream_keeps_one_row_per_id_across_restarts(spark, small_dir, tmp_path):
