@@ -9,6 +9,7 @@ components.  All links are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,16 @@ from basketry.sources.tables import checkpoint
 HALVES = 8
 HASHES_A_HALF = 2
 
-#: One bit of each of 256 minhashes.  Sets at the threshold of 75 % agree in 224 bits on average, with a standard
-#: deviation of 5; pairs that differ in more than 50 are told apart without reading their texts.
-SKETCH_WORDS = 4
-MOST_DIFFERENT_BITS = 50
+#: Four bits of each of 256 minhashes tell most pairs apart without reading their texts.
+SKETCH_HASHES = 256
+SKETCH_BITS = 4
+SKETCH_WORDS = SKETCH_BITS * SKETCH_HASHES // 64
+
+
+def most_different(threshold_pct: int) -> int:
+    """The number of sketch values in which a pair at the threshold differs more often once in 2000 times."""
+    differs = (1 - threshold_pct / 100) * 15 / 16
+    return math.ceil(SKETCH_HASHES * differs + 3.3 * math.sqrt(SKETCH_HASHES * differs * (1 - differs)))
 
 
 def shingle_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,14 +71,16 @@ def _signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each non-empty set, one bit of each minhash, packed in 64-bit words."""
+    """For each non-empty set, the lowest bit of all minhashes, then the next one, packed in 64-bit words."""
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
     words = np.zeros((len(starts), SKETCH_WORDS), dtype=np.uint64)
-    seeds = mix64(np.arange(10_001, 10_001 + 128 * SKETCH_WORDS, dtype=np.uint64)).reshape(-1, 2)
+    seeds = mix64(np.arange(10_001, 10_001 + 2 * SKETCH_HASHES, dtype=np.uint64)).reshape(-1, 2)
     for i, (mask, factor) in enumerate(seeds):
         hashed = shingles ^ mask
         hashed *= factor | np.uint64(1)
-        words[:, i // 64] |= (mix64(np.minimum.reduceat(hashed, starts)) & np.uint64(1)) << np.uint64(i % 64)
+        value = mix64(np.minimum.reduceat(hashed, starts))
+        for bit in range(SKETCH_BITS):
+            words[:, (bit * SKETCH_HASHES + i) // 64] |= (value >> np.uint64(bit) & np.uint64(1)) << np.uint64(i % 64)
     return words.view(np.int64)
 
 
@@ -107,9 +116,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = ["n", "set1", "set2"]
     sets = signed.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("id", "halves", "sketch")).alias("least"))
     sets = checkpoint(sets.select(*same, "least.id", "least.halves", "least.sketch"))
-    keys = sets.select("id", "n", F.explode(F.expr(
+    keys = sets.select("id", "n", F.posexplode(F.expr(
         f"flatten(transform(sequence(0, {HALVES - 1}), i -> transform(sequence({HALVES}, {2 * HALVES - 1}), j -> xxhash64(i, j, halves[i], halves[j]))))"
-    )).alias("key"))
+    )).alias("table", "key"))
     crowds = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     shared = checkpoint(keys.join(crowds, "key"))
     # The original of many copies meets more of them than any copy does, so it becomes the pivot.
@@ -123,13 +132,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = connected_components(links)
 
     size_fits = f"100 * least(na, nb) >= {threshold_pct} * greatest(na, nb)"
-    member = shared.select("key", "id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
-    member = member.select("key", "id", "n", F.coalesce("component", "id").alias("c"))
+    member = shared.select("key", "table", "id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
+    member = member.select("key", "table", "id", "n", F.coalesce("component", "id").alias("c"))
     split = member.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("key")
-    member = checkpoint(member.join(split, "key").join(sets.select("id", "sketch"), "id"))
-    left, right = (member.select("key", *[F.col(c).alias(c + s) for c in ("id", "n", "c", "sketch")]) for s in "ab")
-    different = " + ".join(f"bit_count(sketcha[{i}] ^ sketchb[{i}])" for i in range(SKETCH_WORDS))
-    alike = f"ida < idb AND ca <> cb AND {size_fits} AND {different} <= {MOST_DIFFERENT_BITS}"
+    half = [F.coalesce(F.col("halves")[i], F.lit(0)).alias(f"half{i}_") for i in range(2 * HALVES)]
+    word = [F.coalesce(F.col("sketch")[i], F.lit(0)).alias(f"word{i}_") for i in range(SKETCH_WORDS)]
+    member = checkpoint(member.join(split, "key").join(sets.select("id", *half, *word), "id"))
+    left, right = (member.select("key", *[F.col(c).alias(c + s) for c in member.columns if c != "key"]) for s in "ab")
+    # A pair meets in the tables of all halves that it shares; it is compared in the first of them only.
+    first = [f"(half{i}_a <> half{i}_b OR tablea div {HALVES} <= {i})" for i in range(HALVES)]
+    first += [f"(half{HALVES + j}_a <> half{HALVES + j}_b OR tablea % {HALVES} <= {j})" for j in range(HALVES)]
+    words_a_bit = SKETCH_HASHES // 64
+    xor = [" | ".join(f"(word{i}_a ^ word{i}_b)" for i in range(w, SKETCH_WORDS, words_a_bit)) for w in range(words_a_bit)]
+    different = " + ".join(f"bit_count({x})" for x in xor)
+    alike = " AND ".join(["ida < idb", "ca <> cb", size_fits, *first, f"{different} <= {most_different(threshold_pct)}"])
     rest = left.join(right, F.expr(alike) & (left["key"] == right["key"]))
     rest = rest.selectExpr("ida AS a", "idb AS b").distinct().join(tried, ["a", "b"], "left_anti")
     more = checkpoint(_confirmed(rest, rows, threshold_pct, shingle_words))
