@@ -10,6 +10,7 @@ components.  All links are confirmed on the full shingle sets.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,9 @@ SKETCH_HASHES = 256
 SKETCH_BITS = 4
 SKETCH_WORDS = SKETCH_BITS * SKETCH_HASHES // 64
 
+#: Documents around one pivot are compared in blocks of about this many, so a text moves once for a block of partners.
+BLOCK_DOCS = 64
+
 
 def most_different(threshold_pct: int) -> int:
     """The number of sketch values in which a pair at the threshold differs more often once in 2000 times."""
@@ -128,6 +132,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = shared.join(pivots, "key").where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("tables"))
     tried = met.groupBy(F.col("id").alias("b")).agg(F.max_by("pivot", F.struct("tables", -F.col("pivot"))).alias("a"))
     tried = checkpoint(tried.select("a", "b"))
+    around = tried.groupBy("a").agg(F.count("*").alias("docs"))
+    tried = checkpoint(tried.join(around, "a").selectExpr("a", "b", f"xxhash64(a, pmod(xxhash64(b), docs div {BLOCK_DOCS} + 1)) AS block"))
     links = _confirmed(tried, rows, threshold_pct, shingle_words)
     components = connected_components(links)
 
@@ -137,7 +143,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     split = member.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("key")
     half = [F.coalesce(F.col("halves")[i], F.lit(0)).alias(f"half{i}_") for i in range(2 * HALVES)]
     word = [F.coalesce(F.col("sketch")[i], F.lit(0)).alias(f"word{i}_") for i in range(SKETCH_WORDS)]
-    member = checkpoint(member.join(split, "key").join(sets.select("id", *half, *word), "id"))
+    blocks = tried.select(F.col("b").alias("id"), "block")
+    sketched = sets.join(blocks, "id", "left").select("id", F.coalesce("block", F.xxhash64("id", F.lit(0))).alias("block"), *half, *word)
+    member = checkpoint(member.join(split, "key").join(sketched, "id"))
     left, right = (member.select("key", *[F.col(c).alias(c + s) for c in member.columns if c != "key"]) for s in "ab")
     # A pair meets in the tables of all halves that it shares; it is compared in the first of them only.
     first = [f"(half{i}_a <> half{i}_b OR tablea div {HALVES} <= {i})" for i in range(HALVES)]
@@ -147,7 +155,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     different = " + ".join(f"bit_count({x})" for x in xor)
     alike = " AND ".join(["ida < idb", "ca <> cb", size_fits, *first, f"{different} <= {most_different(threshold_pct)}"])
     rest = left.join(right, F.expr(alike) & (left["key"] == right["key"]))
-    rest = rest.selectExpr("ida AS a", "idb AS b").distinct().join(tried, ["a", "b"], "left_anti")
+    rest = rest.selectExpr("ida AS a", "idb AS b", "xxhash64(least(blocka, blockb), greatest(blocka, blockb)) AS block").distinct()
+    rest = checkpoint(rest.join(tried, ["a", "b"], "left_anti"))
     more = checkpoint(_confirmed(rest, rows, threshold_pct, shingle_words))
     if not more.isEmpty():
         components = connected_components(components.selectExpr("node AS a", "component AS b").unionByName(more))
@@ -161,31 +170,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def _overlap(x: np.ndarray, y: np.ndarray, threshold_pct: int) -> bool:
+    both = np.concatenate((x, y))
+    both.sort()
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= threshold_pct * (len(both) - common)
+
+
 def _confirmed(pairs: DataFrame, rows: DataFrame, threshold_pct: int, shingle_words: int) -> DataFrame:
-    """Those of the candidate pairs (a, b) whose full shingle sets overlap enough."""
-    pairs = checkpoint(pairs)
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    """Those of the candidate pairs (a, b, block) whose full shingle sets overlap enough.
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in text_slices(one_array(batch.column(1))):
-                shingles, sizes = shingle_sets(texts, shingle_words)
-                ends = np.append(0, np.cumsum(sizes))
-                packed = pa.array([shingles[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), packed], names=["id", "shingles"])
+    A block's texts are sorted before its pairs, so a task holds the shingle sets of one block at a time.
+    """
+    sides = pairs.selectExpr("a AS id", "block").unionByName(pairs.selectExpr("b AS id", "block")).distinct()
+    texts = rows.join(sides, "id").selectExpr("block", "id AS a", "CAST(null AS long) AS b", "text")
+    blocks = texts.unionByName(pairs.selectExpr("block", "a", "b", "CAST(null AS string) AS text"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, sets = None, defaultdict(list)
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate((x, y))
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= threshold_pct * (len(both) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    full = rows.join(wanted, "id", "left_semi").mapInArrow(shingle, "id long, shingles binary")
-    with_b = pairs.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    with_both = with_b.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    return with_both.select("a", "b", "x", "y").mapInArrow(confirm, "a long, b long")
+            links = []
+            for row, texts in text_slices(one_array(batch.column(3))):
+                shingles, sizes = shingle_sets(texts, shingle_words)
+                ends = np.cumsum(sizes)
+                columns = (batch.column(c).slice(row, len(texts)).to_pylist() for c in range(3))
+                for at, a, b, size, end in zip(*columns, sizes, ends):
+                    if at != block:
+                        block, sets = at, defaultdict(list)
+                    if b is None:
+                        sets[a].append(shingles[end - size : end].copy())
+                    elif any(_overlap(x, y, threshold_pct) for x in sets[a] for y in sets[b]):
+                        links.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in links], pa.int64()) for side in (0, 1)], names=["a", "b"])
+
+    return blocks.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first()).mapInArrow(confirm, "a long, b long")
