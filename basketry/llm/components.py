@@ -29,8 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _with_least(both).where("b > a AND b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = _with_least(large)
-        stars = small.select("a", F.col("m").alias("b")).unionByName(small.select(F.col("b").alias("a"), F.col("m").alias("b")))
+        both = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        large = _with_least(both).where("b > a AND b > m").selectExpr("b AS a", "m AS b")
+        stars = _with_least(large).selectExpr("inline(array(struct(a, m AS b), struct(b AS a, m AS b)))")
         edges = checkpoint(stars.where("a > b").distinct())
