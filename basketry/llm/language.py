@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.wordscan import one_array, raw_bytes, text_slices
@@ -149,6 +149,11 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     return train_network([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+    return F.coalesce(text.rlike("\\p{L}"), F.lit(False))
+
+
 def identify_language(docs: DataFrame, model: ByteConvNet | None, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), judged from the whole text alone.
 
@@ -176,8 +181,7 @@ def identify_language(docs: DataFrame, model: ByteConvNet | None, text_col: str
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
     guess = F.arrow_udf(predict, "lang string, score double")
-    has_letter = F.coalesce(F.col(text_col).rlike("\\p{L}"), F.lit(False))
-    judged = docs.withColumns({"lang_pred": F.struct(has_letter.alias("letter"), guess(F.col(text_col)).alias("guess"))})
+    judged = docs.withColumns({"lang_pred": F.struct(has_letter(F.col(text_col)).alias("letter"), guess(F.col(text_col)).alias("guess"))})
     return judged.select(
         *[F.col(f"`{c}`") for c in own],
         F.when(F.col("lang_pred.letter"), F.col("lang_pred.guess.lang")).otherwise(UNDETERMINED).alias("lang_pred"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.jobs import vocabulary_file
-from basketry.llm.language import UNDETERMINED, fit_language_model, identify_language
+from basketry.llm.language import UNDETERMINED, fit_language_model, has_letter, identify_language
 from basketry.llm.line_dedup import drop_repeated_lines
 from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.packing import pack_documents
@@ -29,8 +29,14 @@ def _with_text(result: DataFrame, docs: DataFrame, removed: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told, with the prediction where ``lang`` is null."""
-    named = identify_language(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Documents whose language can be told, with the prediction where ``lang`` is null.
+
+    If no document has a label to learn from, all that have a letter are kept as they are.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(has_letter(F.col("text")))
+    named = identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
