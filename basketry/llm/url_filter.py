@@ -7,15 +7,15 @@ difference of its log-likelihoods, divided by its length, against a threshold ca
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.sources.tables import checkpoint
+from basketry.sources.tables import checkpoint, shared_root, write_dataset
 
 ORDERS = 4
 SMOOTHING = 4.0
-#: Character sequences are counted in this many hash buckets an order, which bounds the broadcast tables.
-BUCKETS = 1 << 16
 
 #: (verdict, host and path): the longest fitting rule wins.
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -40,41 +40,52 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tu
 
 
 def _positions(urls: DataFrame) -> DataFrame:
-    """One row for each character of ``judged``, with the buckets of the sequences of 1 to ORDERS that end there."""
+    """One row for each character of ``judged``, with the sequence ``s`` of ORDERS characters that ends there."""
     padded = F.concat(F.lit("\u0002" * (ORDERS - 1)), F.col("judged"))
-    rows = urls.where("judged <> ''").withColumns({"padded": padded, "at": F.explode(F.sequence(F.lit(ORDERS), F.length("judged") + ORDERS - 1))})
-    buckets = {f"s{k}": F.pmod(F.xxhash64(F.substring("padded", F.col("at") - k + 1, F.lit(k))), F.lit(BUCKETS)) for k in range(1, ORDERS + 1)}
-    before = {f"c{k}": F.pmod(F.xxhash64(F.substring("padded", F.col("at") - k + 1, F.lit(k - 1))), F.lit(BUCKETS)) for k in range(1, ORDERS + 1)}
-    return rows.withColumns(buckets | before).drop("padded", "judged", "at")
+    rows = urls.where("judged <> ''").withColumns({"padded": padded, "at": F.explode(F.sequence(F.lit(1), F.length("judged")))})
+    return rows.withColumn("s", F.substring("padded", F.col("at"), F.lit(ORDERS))).drop("padded", "judged", "at")
+
+
+def _last(k: int) -> Column:
+    """The last ``k`` characters of a sequence ``s`` of at least as many."""
+    return F.substring("s", -k, k)
 
 
 def _models(decided: DataFrame) -> list[DataFrame]:
-    """For each order: bucket ``s`` and its log-probability under both models, smoothed with the order below."""
-    rows = _positions(decided)
+    """For each order: sequence ``s`` and its probability under both models, smoothed with the order below.
+
+    The longest sequences are counted once; their ends give the counts of all shorter ones.
+    """
+    verdicts = ("allow", "block")
+    longest = checkpoint(_positions(decided).groupBy("s").agg(*[F.sum((F.col("verdict") == v).cast("long")).alias(f"n_{v}") for v in verdicts]))
     models: list[DataFrame] = []
     for k in range(1, ORDERS + 1):
-        counts = {f"n_{v}": F.sum((F.col("verdict") == v).cast("long")) for v in ("allow", "block")}
-        keys = [f"s{k}", f"c{k}"] + ([f"s{k - 1}"] if k > 1 else [])
-        seen = rows.groupBy(*keys).agg(*[c.alias(n) for n, c in counts.items()])
-        context = seen.groupBy(f"c{k}").agg(F.sum("n_allow").alias("all_allow"), F.sum("n_block").alias("all_block"))
-        seen = seen.join(F.broadcast(context), f"c{k}")
+        seen = longest.groupBy(_last(k).alias("s")).agg(*[F.sum(f"n_{v}").alias(f"n_{v}") for v in verdicts])
+        context = Window.partitionBy(F.substring("s", 1, k - 1))
+        seen = seen.withColumns({f"all_{v}": F.sum(f"n_{v}").over(context) for v in verdicts})
         if k > 1:
-            seen = seen.join(F.broadcast(models[-1].withColumnsRenamed({"s": f"s{k - 1}", "allow": "p_allow", "block": "p_block"})), f"s{k - 1}")
+            below = models[-1].select(F.col("s").alias("end"), *[F.col(v).alias(f"p_{v}") for v in verdicts])
+            seen = seen.withColumn("end", _last(k - 1)).join(below, "end")
         else:
-            seen = seen.withColumns({"p_allow": F.lit(1 / 256), "p_block": F.lit(1 / 256)})
-        smooth = {v: (F.col(f"n_{v}") + SMOOTHING * F.col(f"p_{v}")) / (F.col(f"all_{v}") + SMOOTHING) for v in ("allow", "block")}
-        models.append(checkpoint(seen.groupBy(F.col(f"s{k}").alias("s")).agg(*[F.max(p).alias(v) for v, p in smooth.items()])))
+            seen = seen.withColumns({f"p_{v}": F.lit(1 / 256) for v in verdicts})
+        smooth = [((F.col(f"n_{v}") + SMOOTHING * F.col(f"p_{v}")) / (F.col(f"all_{v}") + SMOOTHING)).alias(v) for v in verdicts]
+        models.append(checkpoint(seen.select("s", *smooth)))
     return models
 
 
 def _scored(urls: DataFrame, models: list[DataFrame]) -> DataFrame:
     """(key, score): mean log-likelihood ratio, from the longest known sequence at each character."""
     rows = _positions(urls)
+    ratios = rows.select("s").distinct()
     for k, model in enumerate(models, 1):
-        ratio = model.select(F.col("s").alias(f"s{k}"), F.log(F.col("allow") / F.col("block")).alias(f"r{k}"))
-        rows = rows.join(F.broadcast(ratio), f"s{k}", "left")
+        ratio = model.select(F.col("s").alias("end"), F.log(F.col("allow") / F.col("block")).alias(f"r{k}"))
+        ratios = ratios.withColumn("end", _last(k)).join(ratio, "end", "left").drop("end")
     known = F.coalesce(*[F.col(f"r{k}") for k in range(len(models), 0, -1)], F.lit(0.0))
-    return rows.groupBy("key", *(["verdict"] if "verdict" in urls.columns else [])).agg(F.avg(known).alias("score"))
+    # Read from files, whose size tells Spark whether the ratios are small enough to send to every task.
+    folder = f"{shared_root(urls.sparkSession)}/url_ratios/{uuid.uuid4().hex}"
+    write_dataset(ratios.select("s", known.alias("ratio")), folder)
+    rows = rows.join(urls.sparkSession.read.parquet(folder), "s")
+    return rows.groupBy("key", *(["verdict"] if "verdict" in urls.columns else [])).agg(F.avg("ratio").alias("score"))
 
 
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: list[tuple[str, str]] = RULES) -> DataFrame:

@@ -1,6 +1,7 @@
 """Vector links and search, license scans and URL verdicts against plain Python over built rows."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,6 +93,34 @@ def test_url_rules(spark, url, host, path, rule, verdict):
     assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict in ({verdict} if verdict else {"allow", "block"})
 
 
+def test_url_scores_equal_counts_of_sequences(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    rng = np.random.default_rng(8)
+
+    def path():
+        return "".join(rng.choice(list(letters), 60))
+
+    allowed, blocked, asked = ([f"http://{host}{path()}" for _ in range(800)] for host in ("a.org/fr/", "b.net/", "c.com/"))
+    counts = {v: Counter(("\x02" * 3 + u)[i - k : i] for u in urls for i in range(4, len(u) + 4) for k in range(1, 5)) for v, urls in (("allow", allowed), ("block", blocked))}
+    contexts = {v: Counter() for v in counts}
+    for v, seen in counts.items():
+        for s, n in seen.items():
+            contexts[v][len(s), s[:-1]] += n
+
+    def chance(v, s):
+        return (counts[v][s] + 4 * (chance(v, s[1:]) if len(s) > 1 else 1 / 256)) / (contexts[v][len(s), s[:-1]] + 4)
+
+    def ratio(s):
+        while s and not any(seen[s] for seen in counts.values()):
+            s = s[1:]
+        return math.log(chance("allow", s) / chance("block", s)) if s else 0.0
+
+    table = spark.createDataFrame([(1, u) for u in allowed + blocked + asked], "page_id long, url string")
+    got = {r.host + r.path: r.score for r in filter_urls(table).where("rule IS NULL").collect()}
+    for u in asked[:50]:
+        assert got[u[7:]] == pytest.approx(np.mean([ratio(("\x02" * 3 + u)[i - 4 : i]) for i in range(4, len(u) + 4)]), abs=1e-9)
+
+
 def test_url_models_follow_the_decided_urls(spark):
     rows = [(f"http://good.site{i}.org/fr/reading/{i}",) for i in range(60)] + [(f"http://zzqx{i}.net/qqzz/{i}",) for i in range(60)]
     asked = [(f"http://good.site{i}.com/reading/{i}",) for i in range(60, 80)] + [(f"http://zzqx{i}.com/qqzz/{i}",) for i in range(60, 80)]
