@@ -2,7 +2,8 @@
 
 Vectors of one label are dealt into shards of bounded size, each with a graph of its own.  Every shard is
 asked for every vector of the label.  A sample of the questions is answered exactly as well, and beams are
-widened until the links found pass this audit; a beam full of links is widened until some of it is not.
+widened until the links and nearest vectors found pass this audit; a beam full of links is widened until some
+of it is not.
 """
 
 from __future__ import annotations
@@ -23,13 +24,28 @@ SHARD_ROWS = 4096
 ASKED_AT_ONCE = 512
 AUDITED = 32
 RECALL = 0.99
+#: Most vectors link with nothing, so an audit also asks for this many nearest others, which always exist.
+NEAREST = 4
 
 
-def linked(graph: SmallWorldGraph, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, node) pairs with similarity of ``threshold`` or more, after recall audits."""
+def _finds_nearest(graph: SmallWorldGraph, queries: np.ndarray, own: np.ndarray, nodes: np.ndarray, sims: np.ndarray, threshold: float) -> bool:
+    """Whether ``nodes`` hold enough of the links and of the NEAREST other vectors of these queries."""
+    truth = queries @ graph.vectors.T
+    inside = np.flatnonzero(own >= 0)
+    truth[inside, own[inside]] = -np.inf
+    least = np.minimum(np.partition(truth, -NEAREST, axis=1)[:, -NEAREST], threshold)
+    expected = np.maximum((truth >= threshold).sum(axis=1), NEAREST)
+    found = ((nodes >= 0) & (nodes != own[:, None]) & (sims >= least[:, None] - 1e-12)).sum(axis=1)
+    return np.minimum(found, expected).sum() >= RECALL * expected.sum()
+
+
+def linked(graph: SmallWorldGraph, queries: np.ndarray, threshold: float, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(query, node) pairs with similarity of ``threshold`` or more, after recall audits.
+
+    ``own`` is the node of each query that is itself in the graph, and -1 for others.
+    """
     n, beam = len(graph.vectors), 16
-    audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[audit] @ graph.vectors.T >= threshold
+    own = np.full(len(queries), -1) if own is None else own
     waiting, pairs = np.arange(len(queries)), []
     while len(waiting):
         if beam * 2 * DEGREE >= n:  # as many comparisons as reading the shard, which misses nothing
@@ -38,10 +54,12 @@ def linked(graph: SmallWorldGraph, queries: np.ndarray, threshold: float) -> tup
             break
         nodes, sims = graph.search(queries[waiting], beam)
         links = sims >= threshold
-        audited = np.isin(waiting, audit)
-        found = links[audited].sum()
-        passed = found >= RECALL * truth[np.isin(audit, waiting)].sum()
-        done = ~links.all(axis=1) if passed else np.zeros(len(waiting), dtype=bool)
+        done = ~links.all(axis=1)
+        ready = np.flatnonzero(done)
+        audit = ready[np.linspace(0, len(ready) - 1, min(AUDITED, len(ready))).astype(int)]
+        asked = waiting[audit]
+        if not _finds_nearest(graph, queries[asked], own[asked], nodes[audit], sims[audit], threshold):
+            done[:] = False
         q, place = np.nonzero(links & done[:, None])
         pairs.append((waiting[q], nodes[q, place]))
         waiting, beam = waiting[~done], beam * 2
@@ -100,7 +118,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                     queries = np.frombuffer(q["v"], np.float64).reshape(len(names), -1)
                     for at in range(0, len(names), ASKED_AT_ONCE):
                         own = names[at : at + ASKED_AT_ONCE]
-                        query, node = linked(graph, queries[at : at + ASKED_AT_ONCE], threshold)
+                        place = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+                        query, node = linked(graph, queries[at : at + ASKED_AT_ONCE], threshold, np.where(ids[place] == own, place, -1))
                         other = own[query] != ids[node]
                         query, node = query[other], node[other]
                         count = np.bincount(query, minlength=len(own))

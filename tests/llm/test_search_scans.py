@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from basketry.llm import embedding_links, vector_search
-from basketry.llm.embedding_links import near_duplicate_vectors
+from basketry.llm.embedding_links import linked, near_duplicate_vectors
 from basketry.llm.licenses import scan_licenses
 from basketry.llm.small_world import SmallWorldGraph
 from basketry.llm.url_filter import filter_urls
@@ -26,6 +26,25 @@ def test_graph_finds_nearest_among_tight_groups():
     assert np.mean([i in near for i, near in enumerate(nodes)]) > 0.98
 
 
+def test_search_that_misses_rare_links_is_noticed():
+    vectors = unit(np.random.default_rng(5).normal(size=(600, 32)))
+    vectors[301] = vectors[7]
+
+    class FindsOnlyItself:
+        def __init__(self):
+            self.vectors = vectors
+
+        def search(self, queries, beam):
+            sims = queries @ vectors.T
+            nodes = np.concatenate([sims.argmax(axis=1)[:, None], np.argsort(sims, axis=1)[:, : beam - 1]], axis=1)
+            return nodes, np.take_along_axis(sims, nodes, axis=1)
+
+    query, node = linked(FindsOnlyItself(), vectors[:500], 0.98)
+    assert {(7, 301), (301, 7)} <= set(zip(query.tolist(), node.tolist()))
+    query, node = linked(FindsOnlyItself(), vectors[:500], 0.98, np.arange(500))
+    assert {(7, 301), (301, 7)} <= set(zip(query.tolist(), node.tolist()))
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_links, "SHARD_ROWS", 60)
     rng = np.random.default_rng(4)
