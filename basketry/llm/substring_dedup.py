@@ -21,6 +21,8 @@ SEED_WORDS = 5
 
 def _anchors(words: Words, min_words: int, seed_words: int) -> np.ndarray:
     """The anchor of every window: the least seed fingerprint in it."""
+    if len(words.hashes) < min_words:
+        return np.zeros(0, dtype=np.uint64)
     seeds = ngram_hashes(words.hashes, seed_words)
     span, need = 1, min_words - seed_words + 1
     while span < need:

@@ -55,6 +55,13 @@ def test_cut_passages_equal_brute_force(docs):
     assert texts[4] is None and texts[1] == PASSAGE and texts[3] == "a start\nand\tan end"
 
 
+@pytest.mark.parametrize("n", [1, 5, 10, 12])
+def test_fewer_words_than_a_window_stay(spark, n):
+    text = PASSAGE.rsplit(" ", 20 - n)[0]
+    got = cut_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [tuple(r) for r in got] == [(1, text, n, 0)]
+
+
 def test_dropped_lines_equal_brute_force(docs):
     def key(line):
         k = re.sub(r"[A-Z]+", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
