@@ -134,7 +134,8 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
                        per_language: int = 400, chars: int = 2000) -> ByteConvNet | None:
     """Train on about ``per_language`` rows of each language, chosen by a hash of the id.
 
-    Of each chosen row up to ``chars`` characters are used.  Rows without text, language or id take no part;
+    Of each chosen row up to ``chars`` characters are used, from a place that also depends on the id, so that all
+    parts of long texts are learnt from.  Rows without text, language or id take no part;
     without any rows there is no model.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -144,7 +145,8 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
         return None
     shares = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, per_language / n))])
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
-    sample = chosen.select("id", F.substring("text", 1, chars).alias("text"), "lang").collect()
+    start = F.pmod(F.xxhash64("id", F.lit("start")), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
+    sample = chosen.select("id", F.substring("text", start.cast("int"), F.lit(chars)).alias("text"), "lang").collect()
     sample.sort(key=lambda r: (str(r["id"]), r["text"], r["lang"]))
     return train_network([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 

@@ -33,6 +33,15 @@ def test_held_out_languages_and_odd_rows(spark):
     assert all(r.lang_pred == r.expected and 0 <= r.score <= 1 for r in got) and len(got) == 64
 
 
+def test_model_learns_from_all_parts_of_long_texts(spark):
+    rows = [(1000 * k + i, "0123456789" * 200 + " ".join(sentences(words, 40, 100 * k + i)), lang)
+            for k, (lang, words) in enumerate({"en": ENGLISH, "de": GERMAN}.items()) for i in range(40)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    fresh = [(t, lang) for lang, words in (("en", ENGLISH), ("de", GERMAN)) for t in sentences(words, 30, 5)]
+    got = identify_language(spark.createDataFrame(fresh, "text string, expected string"), model).collect()
+    assert all(r.lang_pred == r.expected for r in got)
+
+
 def test_no_labels_means_undetermined(spark):
     table = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     model = fit_language_model(table)
