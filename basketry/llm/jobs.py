@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bpe import encode_and_decode
 from basketry.llm.embedding_links import near_duplicate_vectors
+from basketry.llm.importance_sampling import rank_by_importance
 from basketry.llm.language import fit_language_model, identify_language
 from basketry.llm.licenses import scan_licenses
 from basketry.llm.line_dedup import drop_repeated_lines
 from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.packing import pack_documents
+from basketry.llm.ranked_search import search_ranked
+from basketry.llm.source_mix import mix_sources
 from basketry.llm.substring_dedup import cut_repeated_passages
 from basketry.llm.url_filter import filter_urls
 from basketry.llm.vector_search import top_matches
@@ -105,3 +108,20 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and components of all embeddings of one label with a cosine of 0.98 or more."""
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every document in a sample of a quarter of the corpus towards the benchmark's word statistics."""
+    return rank_by_importance(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_ranked(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words to take of every document so that sources weigh 3, 1, 2, 3, ... in a mixture of 1.5 times the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.array("source").alias("sources"))
+    own = F.col("sources")[0]
+    return mix_sources(docs).select("doc_id", "size", own["size"].alias("source_size"), own["target"].alias("target"), "taken")
