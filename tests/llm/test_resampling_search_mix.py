@@ -108,7 +108,7 @@ def test_targets_stop_at_twice_the_size():
 def test_flow_repeats_as_little_as_possible():
     # The shared pattern serves the source that has nothing else; the other source takes its own words first.
     assert words_to_take([100, 50], [[0], [0, 1]], [100, 50], 2) == [100, 50]
-    assert words_to_take([100, 50], [[0], [0, 1]], [200, 40], 2) == [200, 40]
+    assert words_to_take([100, 50], [[0], [0, 1]], [100, 100], 2) == [100, 100]
     assert words_to_take([10, 10, 10], [[0, 1], [1, 2], [0, 2]], [20, 20, 20], 2) == [20, 20, 20]
     rng = np.random.default_rng(1)
     for _ in range(50):
