@@ -8,9 +8,13 @@ ML's multilayer perceptron over the normalized values, trained with cross-entrop
 from __future__ import annotations
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SHAPE = (3, 32, 32)
 N_CLASSES = 10
@@ -68,3 +72,25 @@ def class_probabilities(model, df: DataFrame, pixels: str = "pixels") -> DataFra
 def row_cross_entropy(probs, label) -> Column:
     """-ln p(true class) per row, with the probability floored at 1e-300."""
     return -F.log(F.greatest(F.element_at(_c(probs), _c(label) + 1), F.lit(1e-300)))
+
+
+def usable_tensor(pixels, shape=SHAPE) -> Column:
+    """Whether an array has exactly the values of one tensor, all of them finite."""
+    p = _c(pixels)
+    finite = F.forall(p, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return F.coalesce((F.size(p) == tensor_size(shape)) & finite, F.lit(False))
+
+
+def score_batches(pixels, predict: Callable[[np.ndarray], np.ndarray], shape=SHAPE, batch_size: int = 256) -> Column:
+    """Class scores of normalized tensors by a caller's function from a batch (rows × values) to scores (rows × classes).
+
+    The function travels to the executors and runs on Arrow batches of at most ``batch_size`` tensors.
+    """
+    scorer = predict_batch_udf(lambda: predict, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size, input_tensor_shapes=[[tensor_size(shape)]])
+    return scorer(_c(pixels))
+
+
+def first_near_best(scores, tolerance: float) -> Column:
+    """0-based index of the first score that is within ``tolerance`` of the largest."""
+    s = _c(scores)
+    return (F.array_position(F.transform(s, lambda x: x >= F.array_max(s) - tolerance), F.lit(True)) - 1).cast("int")

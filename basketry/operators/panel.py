@@ -16,7 +16,7 @@ from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.dates import day_start_micros, format_date, iso_week, parse_date
+from basketry.functions.dates import day_start_micros, format_date, parse_date, week_number, year_number
 from basketry.operators.ranking import rank_collapsed, rank_rows
 from basketry.operators.rows import latest_per_key
 
@@ -71,11 +71,11 @@ def apply_store_type_index(model: StringIndexerModel, df: DataFrame, col: str =
     return df.withColumn(out, F.when(indexed > 0, (indexed - 1).cast("double")))
 
 
-def calendar_features(panel: DataFrame) -> DataFrame:
-    """ISO week, calendar year and the holiday flag as 0/1."""
+def calendar_features(panel: DataFrame, convention: str = "iso") -> DataFrame:
+    """Week and year under a week ``convention``, and the holiday flag as 0/1."""
     return panel.withColumns({
-        "week": iso_week("date"),
-        "year": F.year("date"),
+        "week": week_number("date", convention),
+        "year": year_number("date", convention),
         "isHoliday": F.col("isHoliday").cast("int"),
     })
 
@@ -110,18 +110,20 @@ def _feature_projection(df: DataFrame) -> DataFrame:
     )
 
 
-def panel_features(panel: DataFrame, index_model: StringIndexerModel | None = None, trim: str = "single") -> DataFrame:
+def panel_features(
+    panel: DataFrame, index_model: StringIndexerModel | None = None, trim: str = "single", convention: str = "iso"
+) -> DataFrame:
     """Model-ready rows from panel rows.
 
     ``trim``: ``single`` computes lag 1, lead 1 and lead 2 in one window pass and then drops
     every row with a null or NaN; ``stepwise`` drops rows with a missing value after each
     window step, so later steps only see surviving rows; ``features`` keeps rows whose only
-    gaps are the label and scaling columns (rows to score).
+    gaps are the label and scaling columns (rows to score); ``none`` keeps every row.
     """
     index_model = index_model or fit_store_type_index(panel)
-    base = calendar_features(apply_store_type_index(index_model, panel))
+    base = calendar_features(apply_store_type_index(index_model, panel), convention)
     w = _store_window()
-    if trim in ("single", "features"):
+    if trim in ("single", "features", "none"):
         out = base.withColumns({
             "weeklySalesLag": F.lag("weeklySales", 1).over(w),
             "weeklySalesAhead": F.lead("weeklySales", 1).over(w),
@@ -134,6 +136,8 @@ def panel_features(panel: DataFrame, index_model: StringIndexerModel | None = No
     else:
         raise ValueError(f"unknown trim {trim!r}")
     out = _feature_projection(out.withColumn("weeklySalesDiff", relative_change("weeklySales", "weeklySalesLag")))
+    if trim == "none":
+        return out
     if trim == "features":
         must = [c for c in FEATURE_COLUMNS if c not in (LABEL, SCALING)]
         return out.na.drop(how="any", subset=must)

@@ -77,9 +77,14 @@ def brake_split_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_brake_csv(df: DataFrame, path: str) -> None:
-    """Runs as CSV: a header whose first name is empty (the row label), quoted fields."""
-    (df.select(F.col("run_label").alias(""), "speed", "dist").write.mode("overwrite")
-     .option("header", True).option("quoteAll", True).csv(path))
+    """Runs as CSV: a header whose first name is empty (the row label); only labels are quoted, a null is an empty field.
+
+    Spark quotes all fields or only those that need it, so each line is put together here and written as one field.
+    """
+    label = F.concat(F.lit('"'), F.regexp_replace("run_label", '"', '\\\\"'), F.lit('"'))
+    line = F.concat_ws(",", label, F.col("speed").cast("string"), F.coalesce(F.col("dist").cast("string"), F.lit("")))
+    (df.select(line.alias(",speed,dist")).write.mode("overwrite")
+     .option("header", True).option("sep", "\u0001").option("quote", "").csv(path))
 
 
 def brake_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

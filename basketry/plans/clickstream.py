@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.lists import split_list
 from basketry.operators.reshape import flatten_structs, select_rename
+from basketry.operators.visits import group_visits
 from basketry.sources.tables import job_dir, read_table, table_path, write_json
 
 DIMS = "_exp.analytics.custom.dims"
@@ -108,3 +109,12 @@ def hits_campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("revenue").alias("purchases"), F.sum("revenue").alias("revenue"),
         F.sum("units").cast("long").alias("units"),
     )
+
+
+def hit_visits(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Each shopper's visits: times, hits, landing page, campaign, purchases and revenue."""
+    hits = select_rename(read_table(spark, tables_dir, "hits"), {
+        "_id": "_id", "timestamp": "timestamp", "userId": f"{DIMS}.v1", "page": "web.pageName", "campaign": f"{DIMS}.v22",
+        "type": f"{DIMS}.v15", "revenue": "commerce.revenue",
+    })
+    return group_visits(hits.withColumn("purchase", F.col("type") == "purchase"), pause_minutes)

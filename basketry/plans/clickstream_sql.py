@@ -37,3 +37,17 @@ FROM (SELECT DISTINCT _id, _exp.analytics.custom.dims.v22 AS campaign, _exp.anal
              commerce.revenue AS revenue, commerce.units AS units FROM hits)
 GROUP BY campaign
 """
+
+# A user's hits without a pause over 30 minutes.
+HIT_VISITS_SQL = r"""
+WITH h AS (
+  SELECT DISTINCT ON (_id) _id, "timestamp" AS t, _exp.analytics.custom.dims.v1 AS userId, web.pageName AS page,
+         _exp.analytics.custom.dims.v22 AS campaign, _exp.analytics.custom.dims.v15 AS kind, commerce.revenue AS revenue
+  FROM hits WHERE _exp.analytics.custom.dims.v1 IS NOT NULL),
+g AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY userId ORDER BY t, _id) > INTERVAL 30 MINUTE, true) AS begins FROM h),
+v AS (SELECT *, sum(begins::INT) OVER (PARTITION BY userId ORDER BY t, _id)::BIGINT AS visit FROM g)
+SELECT userId, visit, min(t) AS started_at, max(t) AS ended_at, count(*) AS hits, first(page ORDER BY t, _id) AS landing_page,
+       first(campaign ORDER BY t, _id) FILTER (WHERE campaign IS NOT NULL) AS campaign,
+       count(*) FILTER (WHERE kind = 'purchase') AS purchases, coalesce(sum(revenue), 0.0) AS revenue
+FROM v GROUP BY userId, visit
+"""

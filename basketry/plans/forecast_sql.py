@@ -72,3 +72,17 @@ SELECT CAST(date AS DATE) AS date, count(*) AS n, avg(abs(actual - prediction))
        avg(CASE WHEN actual <> 0 THEN abs(actual - prediction) / abs(actual) END) AS mape
 FROM va WHERE prediction IS NOT NULL AND actual IS NOT NULL GROUP BY 1
 """
+
+# Sales of each scored week as known at the time of the run, and as known now.
+FORECAST_INPUTS_AS_OF_SQL = "WITH " + PANEL_ROWS_CTE + r""",
+runs AS (SELECT DISTINCT ON (_id) _id, _tenant.store AS store, _tenant.date AS date, "timestamp" AS run_at,
+                CASE WHEN regexp_full_match(_tenant.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(_tenant.date AS DATE) END AS week
+         FROM store_forecasts),
+rec AS (SELECT store, parsed, weeklySales, "timestamp" AS t, _id FROM parsed WHERE parsed IS NOT NULL)
+SELECT r._id, r.store, r.date, r.run_at,
+       (SELECT {'v': weeklySales} FROM rec WHERE rec.store = r.store AND parsed = week AND t <= run_at ORDER BY t DESC, rec._id DESC LIMIT 1).v AS known_sales,
+       (SELECT max(t) FROM rec WHERE rec.store = r.store AND parsed = week AND t <= run_at) AS known_at,
+       (SELECT max(parsed) FROM rec WHERE rec.store = r.store AND t <= run_at) AS newest_week,
+       (SELECT {'v': weeklySales} FROM rec WHERE rec.store = r.store AND parsed = week ORDER BY t DESC, rec._id DESC LIMIT 1).v AS final_sales
+FROM runs r
+"""

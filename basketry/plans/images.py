@@ -3,12 +3,15 @@ scoring of a ten-class classifier."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import classify
-from basketry.operators.metrics import metric_rows
+from basketry.operators.metrics import accuracy, metric_rows
 from basketry.sources.tables import is_stored, job_dir, read_table, write_dataset
 
 MAX_ITER = 100
@@ -85,3 +88,32 @@ def image_classifier_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = stored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"), F.avg("loss").alias("loss"))
     write_dataset(metric_rows(report, ["accuracy", "loss"]), f"{out}/metrics", mode="overwrite")
     return stored
+
+
+def periodic_weights(batch: np.ndarray) -> np.ndarray:
+    """A fixed linear model for trying out batch scoring: weight ((i + 1)(c + 1) mod 13) - 6 of value i for class c."""
+    i, c = np.arange(1, batch.shape[1] + 1), np.arange(1, classify.N_CLASSES + 1)
+    return batch.astype(np.float64) @ (np.outer(i, c) % 13 - 6.0)
+
+
+def score_with_model(spark: SparkSession, images: DataFrame, predict: Callable[[np.ndarray], np.ndarray], out: str,
+                     batch_size: int = 256, tolerance: float = 0.001) -> DataFrame:
+    """Class and score of every usable image, labelled or not, by a caller's model; stored under ``out``.
+
+    ``predict`` maps a batch of normalized arrays to ten scores each.  Scores within ``tolerance`` of the largest count
+    as equal and the lowest class wins, so the batch an image is scored in makes no difference.  The accuracy over
+    labelled test images is stored beside the scores.
+    """
+    usable = images.where(classify.usable_tensor("pixels")).withColumn("pixels", classify.normalize_tensor("pixels"))
+    scored = usable.select("image_id", "split", "label", classify.score_batches("pixels", predict, batch_size=batch_size).alias("scores"))
+    scored = scored.withColumn("prediction", classify.first_near_best("scores", tolerance))
+    write_dataset(scored.select("image_id", "split", "label", "prediction", F.get("scores", F.col("prediction")).alias("score")), f"{out}/scores", mode="overwrite")
+    stored = spark.read.parquet(f"{out}/scores")
+    report = stored.where("split = 'test' AND label IS NOT NULL").agg(accuracy("label", "prediction").alias("accuracy"))
+    write_dataset(metric_rows(report, ["accuracy"]), f"{out}/metrics", mode="overwrite")
+    return stored
+
+
+def image_caller_model_score(spark: SparkSession, tables_dir: str, predict: Callable[[np.ndarray], np.ndarray] = periodic_weights) -> DataFrame:
+    """All usable images scored with the caller's model."""
+    return score_with_model(spark, read_table(spark, tables_dir, "images"), predict, job_dir(spark, "image_caller_scores", tables_dir, fresh=True))

@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.dates import utc_day
 from basketry.operators import profile, recommend
+from basketry.operators.ranking import rank_rows_counted, round_half_even
+from basketry.operators.ratings import category_at_level
+from basketry.operators.sampling import attach_columns
 from basketry.sources.tables import job_dir, read_table, write_dataset, write_json
 
 ORDER = ["timestamp", "_id"]
@@ -112,6 +116,33 @@ def item_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("view_to_purchase", F.try_divide(F.col("purchasers").cast("double"), F.col("viewers")))
 
 
+def category_demand(log: DataFrame, catalog: DataFrame, level: int = 2, spread: int = 16) -> DataFrame:
+    """Events, users, purchases and their value for each UTC day and product category (null its own group).
+
+    Items match products when their ids are equal without spaces around them and in lower case; of several such
+    products the smallest id counts.  Rows with equal ``_id`` count once.  The log is reduced to one row for each day,
+    item and user before it meets the catalog, and a frequent item is joined in ``spread`` tasks.
+    """
+    key = F.lower(F.trim("itemId")).alias("item")
+    product = F.min_by(F.struct(category_at_level(F.col("taxonomy"), level).alias("category"), "price"), "product_id")
+    products = catalog.groupBy(F.lower(F.trim("product_id")).alias("item")).agg(product.alias("product")).select("item", "product.*")
+    bought = (F.lower(F.trim("interactionType")) == "purchase").cast("long")
+    seen = log.where(F.col("itemId").isNotNull() & F.col("event_time").isNotNull()).dropDuplicates(["_id"])
+    seen = seen.groupBy(utc_day("event_time").alias("day"), key, "userId").agg(
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum(bought), F.lit(0)).alias("purchases"))
+    placed = attach_columns(seen, other=products, on=["item"], spread=spread)
+    users = placed.groupBy("day", "category", "userId").agg(
+        F.sum("events").alias("events"), F.sum("purchases").alias("purchases"), F.sum(F.col("price") * F.col("purchases")).alias("value"))
+    return users.groupBy("day", "category").agg(
+        F.sum("events").alias("events"), F.count("userId").alias("users"), F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
+
+
+def category_daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily shopper demand by product category."""
+    return category_demand(interaction_log(spark, tables_dir), read_table(spark, tables_dir, "catalog"))
+
+
 # --- recommenders -----------------------------------------------------------------------
 
 def _active_users(log: DataFrame) -> DataFrame:
@@ -234,3 +265,37 @@ def recommender_job(spark: SparkSession, tables_dir: str, kind: str = "cooccurre
         raise ValueError(f"unknown recommender {kind!r}")
     stored = _save_lists(spark, lists, log, out)
     return stored, spark.read.parquet(f"{out}/metrics")
+
+
+def evaluate_on_later_rows(spark: SparkSession, log: DataFrame, out: str, fraction: float = 0.5, k: int = K) -> DataFrame:
+    """Learn both recommenders from the first ``fraction`` of the log and judge their lists by the rows after it.
+
+    Rows without user or item, and repeats of an ``_id``, don't count.  Every user with a later row gets a list: the
+    popular items, and the items most often seen with the last item of the user's own past (the popular ones if there
+    is none).  The models, the lists and the metric rows are stored under ``out``.
+    """
+    rows = log.where(F.col("userId").isNotNull() & F.col("itemId").isNotNull()).dropDuplicates(["_id"])
+    placed, n = rank_rows_counted(rows.select("_id", "timestamp", "userId", "itemId"), ORDER, "pos")
+    past, later = placed.where(F.col("pos") <= round_half_even(fraction * n)), placed.where(F.col("pos") > round_half_even(fraction * n))
+
+    write_dataset(recommend.top_items(past, "itemId", k), f"{out}/models/popularity", mode="overwrite")
+    popular = [r.itemId for r in spark.read.parquet(f"{out}/models/popularity").orderBy("rank").collect()]
+    write_dataset(recommend.top_neighbours(recommend.cooccurrence(past, "userId", "itemId"), k), f"{out}/models/cooccurrence_count", mode="overwrite")
+    neighbours = recommend.neighbour_lists(spark.read.parquet(f"{out}/models/cooccurrence_count"))
+
+    users = later.select("userId").distinct()
+    last = users.join(recommend.last_item(past, "userId", "itemId", ORDER), "userId", "left")
+    lists = {
+        "popularity": users.select("userId", F.lit(popular).cast("array<string>").alias("items")),
+        "cooccurrence_count": recommend.recommend_from_last_item(last, neighbours, "userId", "itemId", popular),
+    }
+    for model, of_users in lists.items():
+        write_dataset(of_users, f"{out}/lists/model={model}", mode="overwrite")
+        hits = recommend.list_hits(spark.read.parquet(f"{out}/lists/model={model}"), later, "userId", "itemId")
+        write_dataset(recommend.hits_to_metrics(hits), f"{out}/metrics/model={model}", mode="overwrite")
+    return spark.read.parquet(f"{out}/metrics").select("model", "name", "value", "valueType")
+
+
+def recommender_holdout_job(spark: SparkSession, tables_dir: str, fraction: float = 0.5, k: int = K) -> DataFrame:
+    """Recall and precision of the recommenders on interactions later than those they have learned from."""
+    return evaluate_on_later_rows(spark, interaction_log(spark, tables_dir), job_dir(spark, "recommender_holdout", tables_dir, fresh=True), fraction, k)

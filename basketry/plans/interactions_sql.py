@@ -167,3 +167,42 @@ SELECT itemId, count(*) FILTER (WHERE step = 'view') AS viewers, count(*) FILTER
             ELSE (count(*) FILTER (WHERE step = 'purchase'))::DOUBLE / count(*) FILTER (WHERE step = 'view') END AS view_to_purchase
 FROM t GROUP BY itemId
 """
+
+# Demand by day and second-level category; items match products regardless of case and surrounding spaces.
+CATEGORY_DEMAND_SQL = "WITH " + LOG_CTE + r""",
+seen AS (SELECT DISTINCT ON (_id) * FROM log WHERE itemId IS NOT NULL AND event_time IS NOT NULL),
+products AS (
+  SELECT DISTINCT ON (item) item, price, CASE WHEN len(levels) >= 2 THEN levels[1] || ' > ' || levels[2] END AS category
+  FROM (SELECT lower(trim(product_id)) AS item, product_id, price,
+               list_filter(list_transform(string_split(taxonomy, '>'), lambda x: lower(trim(x))), lambda x: x <> '') AS levels FROM catalog)
+  ORDER BY item, product_id)
+SELECT event_time::DATE AS day, category, count(*) AS events, count(DISTINCT userId) AS users,
+       count(*) FILTER (WHERE lower(trim(interactionType)) = 'purchase') AS purchases,
+       coalesce(sum(price) FILTER (WHERE lower(trim(interactionType)) = 'purchase'), 0.0) AS value
+FROM seen LEFT JOIN products ON item = lower(trim(itemId)) GROUP BY ALL
+"""
+
+
+def _later_metrics(model: str, lists: str) -> str:
+    return rf"""
+SELECT '{model}' AS model, unnest(['Recall', 'Precision']) AS name, unnest([avg((hits > 0)::DOUBLE), avg(precision)]) AS value, 'double' AS valueType
+FROM (SELECT len(list_filter(items, lambda x: list_contains(h, x))) AS hits,
+             coalesce(list_sum(list_transform(items, lambda x, i: CASE WHEN list_contains(h, x) THEN pow(2.0, -i) ELSE 0.0 END)), 0.0) AS precision
+      FROM {lists} JOIN later_items USING (userId))"""
+
+
+# Lists learned from the first half of the log, judged by the second half.
+HOLDOUT_METRICS_SQL = "WITH " + LOG_CTE + r""",
+placed AS (SELECT *, row_number() OVER (ORDER BY "timestamp", _id) AS pos, count(*) OVER () AS n
+           FROM (SELECT DISTINCT ON (_id) * FROM log WHERE userId IS NOT NULL AND itemId IS NOT NULL)),
+rows_in AS (SELECT * FROM placed WHERE pos <= round_even(0.5 * n, 0)),
+later_items AS (SELECT userId, list(DISTINCT itemId) AS h FROM placed WHERE pos > round_even(0.5 * n, 0) GROUP BY userId),
+popular AS (SELECT coalesce(list(itemId ORDER BY c DESC, itemId), []) AS items
+            FROM (SELECT itemId, count(*) AS c FROM rows_in GROUP BY itemId ORDER BY c DESC, itemId LIMIT 5)),
+""" + PAIRS_CTE + r""",
+near AS (SELECT item, list(other ORDER BY r) AS items
+         FROM (SELECT *, row_number() OVER (PARTITION BY item ORDER BY cnt DESC, other) AS r FROM pairs) WHERE r <= 5 GROUP BY item),
+last_items AS (SELECT userId, last(itemId ORDER BY "timestamp", _id) AS item FROM rows_in GROUP BY userId),
+by_popularity AS (SELECT userId, items FROM later_items, popular),
+by_count AS (SELECT userId, coalesce(near.items, popular.items) AS items FROM later_items LEFT JOIN last_items USING (userId) LEFT JOIN near USING (item), popular)
+""" + _later_metrics("popularity", "by_popularity") + " UNION ALL " + _later_metrics("cooccurrence_count", "by_count")

@@ -11,6 +11,7 @@ from basketry.operators import ratings as R
 from basketry.sources.tables import is_stored, job_dir, read_table, write_dataset
 
 LEVEL = 2
+TRAIN_DAYS = 7
 
 
 def _events(spark, tables_dir):
@@ -46,7 +47,7 @@ def implicit_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_time_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings computed separately for the last day (test) and the seven days before (train)."""
-    split = R.split_last_days(_weighted(spark, tables_dir))
+    split = R.split_last_days(_weighted(spark, tables_dir), train_days=TRAIN_DAYS)
     rated = R.implicit_ratings(split, _visitor_ids(spark, tables_dir), keys=("side", "userid", "catid"))
     return rated.select("side", "userid", "catid", "ratings")
 
@@ -89,7 +90,11 @@ def _als_parts(spark, tables_dir):
 
 
 def ratings_als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ALS on the training days; saves the model and reports test RMSE against the mean."""
+    """ALS on the training days; saves the model and reports test RMSE against the mean.
+
+    A training rating sums the actions of ``TRAIN_DAYS`` days and a test rating those of one, so predictions and the
+    mean are divided by that number before they are compared with test ratings.
+    """
     train, test = _als_parts(spark, tables_dir)
     model = R.fit_als(train)
     model.write().overwrite().save(job_dir(spark, "ratings_als", tables_dir) + "/model")
@@ -97,8 +102,8 @@ def ratings_als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = model.transform(test)
     out = scored.agg(
         F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg(F.pow(F.col("ratings") - F.col("prediction"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("ratings") - F.lit(mean), 2))).alias("rmse_baseline"),
+        F.sqrt(F.avg(F.pow(F.col("ratings") - F.col("prediction") / TRAIN_DAYS, 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("ratings") - F.lit(mean) / TRAIN_DAYS, 2))).alias("rmse_baseline"),
     )
     return out.select(F.col("n_test").cast("long"), F.col("rmse").cast("double"), F.col("rmse_baseline").cast("double"))
 
@@ -115,3 +120,14 @@ def ratings_als_recommend(spark: SparkSession, tables_dir: str, k: int = 5) -> D
         "userid", (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.catid").alias("catid"),
         F.col("rec.rating").cast("double").alias("score"),
     )
+
+
+def product_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of product categories with products and shopper activity at each node."""
+    nodes = R.taxonomy_nodes(read_table(spark, tables_dir, "catalog"), _events(spark, tables_dir))
+    return nodes.select("path", "level", "parent", "products", "own_products", "events", "visitors")
+
+
+def search_term_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each search term, how many searches lead to a view, a cart, a purchase or nothing."""
+    return R.search_outcomes(_events(spark, tables_dir))

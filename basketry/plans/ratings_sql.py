@@ -52,3 +52,27 @@ SELECT make_date(1970, 1, 1) + (epoch_us(event_time) // 86400000000)::INT AS day
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000) AS late
 FROM (SELECT DISTINCT * FROM visitor_events) GROUP BY ALL
 """
+
+# Every prefix of the products' taxonomy levels, with products and weighted events at or below it.
+PRODUCT_TAXONOMY_SQL = "WITH " + CATEGORIES_CTE + r""",
+placed AS (SELECT product_id, levels, unnest(generate_series(1, len(levels))) AS level FROM lv WHERE taxonomy IS NOT NULL AND len(levels) > 0),
+nodes AS (SELECT array_to_string(levels[1:level], ' > ') AS path, level::INT AS level,
+                 CASE WHEN level > 1 THEN array_to_string(levels[1:level - 1], ' > ') END AS parent,
+                 count(*) AS products, count(*) FILTER (WHERE level = len(levels)) AS own_products FROM placed GROUP BY ALL),
+ev AS (SELECT DISTINCT ON (hit_id) * FROM visitor_events),
+seen AS (SELECT array_to_string(levels[1:level], ' > ') AS path, count(*) AS events, count(DISTINCT visitor_id) AS visitors
+         FROM ev JOIN placed USING (product_id) WHERE lower(trim(action)) IN ('view', 'add-to-cart', 'checkout', 'purchase') GROUP BY ALL)
+SELECT n.*, coalesce(events, 0) AS events, coalesce(visitors, 0) AS visitors FROM nodes n LEFT JOIN seen USING (path)
+"""
+
+# What the same visitor does between one search and the next.
+SEARCH_TERM_OUTCOMES_SQL = r"""
+WITH ev AS (SELECT DISTINCT ON (hit_id) visitor_id, event_time, hit_id, lower(trim(action)) AS action, search_term FROM visitor_events),
+n AS (SELECT *, count(*) FILTER (WHERE action = 'search') OVER (PARTITION BY visitor_id ORDER BY event_time, hit_id) AS s FROM ev),
+per AS (SELECT visitor_id, s, nullif(lower(trim(max(search_term) FILTER (WHERE action = 'search'))), '') AS term,
+               bool_or(action = 'view') AS viewed, bool_or(action = 'add-to-cart') AS carted, bool_or(action = 'purchase') AS purchased,
+               count(*) = 1 AS dead_end FROM n WHERE s > 0 GROUP BY ALL)
+SELECT term, count(*) AS searches, count(DISTINCT visitor_id) AS visitors, count(*) FILTER (WHERE viewed) AS viewed,
+       count(*) FILTER (WHERE carted) AS carted, count(*) FILTER (WHERE purchased) AS purchased, count(*) FILTER (WHERE dead_end) AS dead_ends
+FROM per GROUP BY term
+"""

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import dates
-from basketry.operators import encode, panel, profile, reshape, rows, sampling
-from basketry.sources.tables import read_table, utc_timestamp
+from basketry.operators import encode, panel, profile, regression, reshape, rows, sampling
+from basketry.sources.tables import job_dir, read_table, utc_timestamp, write_dataset
 
 STORE_TYPES = ["A", "B", "C"]  # the declared store types
 SPLIT_FRIDAY = "2012-01-27"  # last week of the training side
+SALES_DRIVERS = ("storeSize", "temperature", "regionalFuelPrice", "markdown", "cpi", "unemployment", "isHoliday")
 
 
 def _store_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,3 +173,11 @@ def store_weeks_scan_where(
     ts = F.col("timestamp")
     pred = (s > store_lo) & (s < store_hi) & (ts > utc_timestamp(t_lo)) & (ts < utc_timestamp(t_hi))
     return _store_weeks(spark, tables_dir).where(pred)
+
+
+def sales_drivers_fit(spark: SparkSession, tables_dir: str, label: str = "weeklySales", drivers: tuple = SALES_DRIVERS) -> DataFrame:
+    """Linear model of weekly sales on store, weather, price and economy columns; the coefficients are stored."""
+    p = panel.panel_rows(_store_weeks(spark, tables_dir)).where(F.col("store").isNotNull())
+    out = job_dir(spark, "sales_drivers", tables_dir, fresh=True)
+    write_dataset(regression.fit_linear_terms(p.withColumn("isHoliday", F.col("isHoliday").cast("int")), label, list(drivers)), out)
+    return spark.read.parquet(out)

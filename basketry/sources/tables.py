@@ -15,7 +15,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -85,6 +85,19 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_in_order(spark: SparkSession, location: str, position: str = "pos") -> DataFrame:
+    """A Parquet dataset that was written in a global order, with each row's 1-based ``position`` in it.
+
+    The position follows from the number of the row's file and its place there, so no row is sorted again.
+    """
+    rows = spark.read.parquet(location).select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    # One row for each file: few enough for one window and a broadcast.  Numbers of more than five digits are longer names.
+    before = F.sum("__n").over(Window.orderBy(F.length("__file"), "__file")) - F.col("__n")
+    starts = rows.groupBy("__file").agg(F.count(F.lit(1)).alias("__n")).select("__file", before.alias("__start"))
+    placed = rows.join(F.broadcast(starts), "__file").withColumn(position, F.col("__start") + F.col("__row") + 1)
+    return placed.drop("__file", "__row", "__start")
+
+
 def write_dataset(df: DataFrame, location: str, mode: str = "errorifexists", partition_by=None) -> None:
     """Write a Parquet dataset with an explicit save mode."""
     writer = df.write.mode(mode)

@@ -64,8 +64,6 @@ def test_image_classifier_learns(spark, mid_dir):
     assert acc > 0.2
 
 
-@pytest.mark.xfail(strict=True, reason="training ratings sum seven days and test ratings one day, "
-                   "so the fitted model overshoots heavy visitors; see WANTED.md")
 def test_als_beats_one_and_a_half_times_the_mean_baseline(spark, mid_dir):
     r = ratings.ratings_als_fit(spark, mid_dir).first()
     assert math.isfinite(r["rmse"]) and r["rmse"] < 1.5 * r["rmse_baseline"]

@@ -8,6 +8,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _rows_into_one_task(plan):
+    """Exchanges into a single task, but for those of one total for each range of a global order."""
+    lines = plan.splitlines()
+    into_one = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    return [lines[i + 1] for i in into_one if "HashAggregate(keys=[__part#" not in lines[i + 1]]
+
+
 def test_scan_where_pushes_nested_predicates(spark, small_dir):
     plan = _plan(retail.store_weeks_scan_where(spark, small_dir))
     assert "PushedFilters: [IsNotNull(_tenant.store), IsNotNull(timestamp), GreaterThan(_tenant.store,10)" in plan
@@ -27,4 +34,4 @@ def test_no_python_in_recommender_or_sample_plans(spark, small_dir):
                interactions.interactions_sample_fraction(spark, small_dir),
                retail.panel_positional_shift(spark, small_dir)):
         plan = _plan(df)
-        assert "EvalPython" not in plan and "SinglePartition" not in plan
+        assert "EvalPython" not in plan and not _rows_into_one_task(plan)
