@@ -21,6 +21,9 @@ UNDETERMINED = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
+
+#: Windows are judged in runs of this many bytes, a multiple of ``WINDOW``.
+VOTE_BYTES = 1 << 20
 EMBEDDING = 8
 
 
@@ -108,6 +111,25 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, owner
 
 
+def language_votes(model: ByteConvNet, texts: pa.Array) -> np.ndarray:
+    """Mean log-probability of each language over the windows of each text; a part-filled window counts in part.
+
+    Windows are judged in runs of bounded size, so a long text takes no more memory than others.
+    """
+    _, offsets = raw_bytes(texts)
+    votes, windows_of = np.zeros((len(texts), len(model.languages))), -(-np.diff(offsets) // WINDOW)
+    for row, part in text_slices(texts, VOTE_BYTES):
+        data, ends = raw_bytes(part)
+        # A run of several texts is judged at once, a longer text in runs that start where its windows do.
+        runs = [part] if ends[-1] <= VOTE_BYTES else (pa.array([data[at : at + VOTE_BYTES].tobytes()], pa.large_binary()) for at in range(0, len(data), VOTE_BYTES))
+        for run in runs:
+            windows, owner = cut_windows(run)
+            if len(windows):
+                filled = (windows != 0).sum(axis=1, keepdims=True) / WINDOW
+                np.add.at(votes, owner + row, model.log_probabilities(windows) * filled)
+    return votes / np.maximum(windows_of, 1)[:, None]
+
+
 def train_network(texts: list[str], languages: list[str], epochs: int = 6, batch: int = 64, rate: float = 0.01, seed: int = 7) -> ByteConvNet:
     """Fit the network to labelled texts with Adam."""
     names = sorted(set(languages))
@@ -144,7 +166,8 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     if not counts:
         return None
     shares = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    # All 64 bits of the hash count, so the sample stays this small on tables of any size.
+    chosen = rows.where(F.xxhash64("id") / 2.0**64 + 0.5 < shares[F.col("lang")])
     start = F.pmod(F.xxhash64("id", F.lit("start")), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     sample = chosen.select("id", F.substring("text", start.cast("int"), F.lit(chars)).alias("text"), "lang").collect()
     sample.sort(key=lambda r: (str(r["id"]), r["text"], r["lang"]))
@@ -169,13 +192,8 @@ def identify_language(docs: DataFrame, model: ByteConvNet | None, text_col: str
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             names, scores = [], []
-            for _, texts in text_slices(one_array(column), 1 << 20):
-                windows, owner = cut_windows(texts)
-                votes = np.zeros((len(texts), len(model.languages)))
-                if len(windows):
-                    filled = (windows != 0).sum(axis=1, keepdims=True) / WINDOW
-                    np.add.at(votes, owner, model.log_probabilities(windows) * filled)
-                votes /= np.maximum(np.bincount(owner, minlength=len(texts)), 1)[:, None]
+            for _, texts in text_slices(one_array(column)):
+                votes = language_votes(model, texts)
                 votes = np.exp(votes - votes.max(axis=1, keepdims=True))
                 votes /= votes.sum(axis=1, keepdims=True)
                 names += [model.languages[i] for i in votes.argmax(axis=1)]

@@ -127,10 +127,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = checkpoint(keys.join(crowds, "key"))
     # The original of many copies meets more of them than any copy does, so it becomes the pivot.
     central = shared.groupBy("id").agg(F.sum("crowd").alias("met"))
-    ranked = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("met", (-F.col("id")).alias("minus_id"))).alias("top"))
-    pivots = ranked.select("key", (-F.col("top.minus_id")).alias("pivot"))
+    ranked = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("met", F.bitwise_not("id").alias("falling"))).alias("top"))
+    pivots = ranked.select("key", F.bitwise_not("top.falling").alias("pivot"))
     met = shared.join(pivots, "key").where("id <> pivot").groupBy("id", "pivot").agg(F.count("*").alias("tables"), F.max("crowd").alias("crowd"))
-    tried = met.groupBy(F.col("id").alias("b")).agg(F.max_by(F.struct("pivot", "crowd"), F.struct("tables", -F.col("pivot"))).alias("top"))
+    tried = met.groupBy(F.col("id").alias("b")).agg(F.max_by(F.struct("pivot", "crowd"), F.struct("tables", F.bitwise_not("pivot"))).alias("top"))
     # The number of blocks is a power of two, so that documents around one pivot mostly agree on it.
     tried = tried.selectExpr("top.pivot AS a", "b", f"CAST(pow(2, ceil(log2(1 + top.crowd div {BLOCK_DOCS}))) AS long) AS parts")
     tried = checkpoint(tried.selectExpr("a", "b", "xxhash64(a, parts, pmod(xxhash64(b), parts)) AS block"))

@@ -16,6 +16,9 @@ import pyarrow as pa
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Words are found in spans of about this many bytes.
+SCAN_BYTES = 1 << 20
+
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0xA24BAED4963EE407)
@@ -44,13 +47,16 @@ _powers = np.ones(1, dtype=np.uint64)
 
 
 def _powers_to(n: int) -> np.ndarray:
-    """Powers 0..n-1 of the hash base, grown when a longer word turns up."""
+    """Powers 0..n-1 of the hash base, grown when a longer word turns up; those of very long words are not kept."""
     global _powers
-    if len(_powers) < n:
-        steps = np.full(max(n, 1024), _BASE, dtype=np.uint64)
-        steps[0] = 1
-        _powers = np.multiply.accumulate(steps)
-    return _powers
+    if len(_powers) >= n:
+        return _powers
+    steps = np.full(max(n, 1024), _BASE, dtype=np.uint64)
+    steps[0] = 1
+    powers = np.multiply.accumulate(steps)
+    if n <= SCAN_BYTES:
+        _powers = powers
+    return powers
 
 
 @dataclass
@@ -100,31 +106,57 @@ def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int
         row = end
 
 
-def scan_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = SPACES) -> Words:
-    """Find and fingerprint all words between the bytes marked in ``breaks``; ``fold_case`` makes A-Z equal to a-z."""
-    data, offsets = raw_bytes(texts)
-    if not len(data):
-        empty = np.zeros(0, dtype=np.int64)
-        return Words(np.zeros(0, np.uint64), empty, empty, np.zeros(len(texts) + 1, np.int64), data, offsets)
+def _pieces(data: np.ndarray, breaks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Spans of about ``SCAN_BYTES`` that end after a break, so that no word is cut."""
+    start, size = 0, SCAN_BYTES
+    while start < len(data):
+        end = min(start + size, len(data))
+        if end < len(data):
+            last = np.flatnonzero(breaks[data[start:end]])[-1:]
+            if not len(last):  # inside a word that is longer than the span
+                size *= 2
+                continue
+            end = start + int(last[0]) + 1
+        yield start, end
+        start, size = end, SCAN_BYTES
+
+
+def _scan_piece(data: np.ndarray, begins: np.ndarray, codes: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints, starts and ends of the words in ``data``, where a text begins at each of ``begins``."""
     space = breaks[data]
-    edge = np.empty(len(data), dtype=bool)
-    edge[0] = True
-    edge[1:] = space[:-1]
-    edge[offsets[:-1][offsets[:-1] < len(data)]] = True
-    begins = edge & ~space
-    starts = np.flatnonzero(begins)
-    edge[-1] = True
-    edge[:-1] = space[1:]
-    edge[offsets[1:][offsets[1:] > 0] - 1] = True
-    ends = np.flatnonzero(edge & ~space) + 1
-    first = np.searchsorted(starts, offsets)
+    edge = np.empty(len(data) + 1, dtype=bool)
+    edge[[0, -1]] = True
+    edge[1:-1] = space[:-1]
+    edge[begins] = True
+    starts = np.flatnonzero(edge[:-1] & ~space)
+    edge[1:-1] = space[1:]
+    edge[begins] = True
+    ends = np.flatnonzero(edge[1:] & ~space) + 1
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), starts, ends, first, data, offsets)
+        return np.zeros(0, np.uint64), starts, ends
     lead = starts[0]
     place = np.arange(lead, len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
     terms = _powers_to(int(place.max()) + 1)[place]
-    terms *= _byte_codes(fold_case, breaks.tobytes())[data[lead:]]
-    return Words(mix64(np.add.reduceat(terms, starts - lead)), starts, ends, first, data, offsets)
+    terms *= codes[data[lead:]]
+    return mix64(np.add.reduceat(terms, starts - lead)), starts, ends
+
+
+def scan_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = SPACES) -> Words:
+    """Find and fingerprint all words between the bytes marked in ``breaks``; ``fold_case`` makes A-Z equal to a-z.
+
+    Long texts are scanned piece by piece: beside the words themselves, memory doesn't grow with a text.
+    """
+    data, offsets = raw_bytes(texts)
+    codes = _byte_codes(fold_case, breaks.tobytes())
+    hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in _pieces(data, breaks):
+        first, last = np.searchsorted(offsets, (a, b))
+        found = _scan_piece(data[a:b], offsets[first:last] - a, codes, breaks)
+        hashes.append(found[0])
+        starts.append(found[1] + a)
+        ends.append(found[2] + a)
+    starts = np.concatenate(starts)
+    return Words(np.concatenate(hashes), starts, np.concatenate(ends), np.searchsorted(starts, offsets), data, offsets)
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

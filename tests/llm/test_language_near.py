@@ -4,11 +4,14 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from basketry.llm import language, wordscan
 from basketry.llm.components import connected_components
-from basketry.llm.language import ByteConvNet, fit_language_model, identify_language
+from basketry.llm.language import ByteConvNet, fit_language_model, identify_language, language_votes
 from basketry.llm.near_duplicates import near_duplicates
+from basketry.llm.wordscan import scan_words
 
 #: Made-up sentences for the test, from common words of two languages.
 ENGLISH = "the of and to in that was his with which from they had this are not but were have all".split()
@@ -74,6 +77,37 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_ids_at_the_ends_of_the_range(spark):
+    top, low = 2**63 - 1, -(2**63)
+    text = " ".join(f"w{i}" for i in range(60))
+    table = spark.createDataFrame([(i, text + end) for i, end in ((top, ""), (top - 1, " x"), (low, " y"), (low + 1, " x y"))] + [(0, "other")], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(table).collect()}
+    assert got == {top: low, top - 1: low, low: low, low + 1: low, 0: 0}
+    links = spark.createDataFrame([(top - i, top - i - 1) for i in range(9)] + [(low, low + 1)], "a long, b long")
+    assert {r.component for r in connected_components(links).collect()} == {top - 9, low}
+
+
+@pytest.mark.parametrize("fold", [False, True])
+def test_words_found_in_pieces_equal_those_found_at_once(monkeypatch, fold):
+    rng = np.random.default_rng(2)
+    texts = pa.array(["".join(rng.choice(list("ab B é\n"), n)) for n in (0, 1, 300, 7, 0, 64, 900)] + ["", "x" * 200, " ", "a b"], pa.large_string())
+    whole = scan_words(texts, fold)
+    for size in (1, 16, 100):
+        monkeypatch.setattr(wordscan, "SCAN_BYTES", size)
+        for field in ("hashes", "starts", "ends", "first"):
+            assert np.array_equal(getattr(scan_words(texts, fold), field), getattr(whole, field))
+    expected = [re.findall(r"[^\x20\x09-\x0D]+", t) for t in texts.to_pylist()]
+    assert whole.counts.tolist() == list(map(len, expected))
+    assert [whole.data[a:b].tobytes().decode() for a, b in zip(whole.starts, whole.ends)] == [w for ws in expected for w in ws]
+
+
+def test_long_texts_are_judged_like_their_windows(monkeypatch):
+    net, texts = ByteConvNet.fresh(["a", "b", "c"]), pa.array(["é x " * 300, "", "short", "y" * 2000, "é" * 128], pa.large_string())
+    at_once = language_votes(net, texts)
+    monkeypatch.setattr(language, "VOTE_BYTES", 512)
+    assert np.allclose(language_votes(net, texts), at_once, atol=1e-5) and not at_once[1].any()
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = [f"w{i}" for i in rng.integers(0, 10**6, 120)]

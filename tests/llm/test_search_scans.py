@@ -67,6 +67,12 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert near_duplicate_vectors(table.where("false")).count() == 0
 
 
+def test_vectors_with_ids_at_the_ends_of_the_range(spark):
+    top, low = 2**63 - 1, -(2**63)
+    table = spark.createDataFrame([(i, [1.0, 2.0], 1) for i in (top, top - 1, top - 2, low)], "vec_id long, embedding array<double>, label int")
+    assert {(r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()} == {(3, low)}
+
+
 def test_top_matches_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_PACK", 50)
     rng = np.random.default_rng(6)
