@@ -11,53 +11,136 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm import blocks as B
-from basketry.llm.wordmemo import WordMemo
+from basketry.llm.bpe import SPLIT_PATTERN
+from basketry.llm.wordmemo import UNSAFE_CUT
 from basketry.llm.wordscan import one_array, text_slices
 
+#: Distinct words are encoded in runs of this many.
+WORDS_AT_ONCE = 10_000
+
+#: Texts over twice this many characters are encoded in parts of about this size.
+PART_CHARS = 4 << 20
+SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
 
 
-@functools.lru_cache(maxsize=2)
-def _token_memo(tokenizer_json: str) -> WordMemo:
-    """Chunk encoder of a byte-level ``tokenizers`` model; a value is the ids as unsigned 16- or 32-bit integers."""
-    from tokenizers import Tokenizer
+def merge_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
+    """Ids of the tokens' bytes, if the model merges the pair with the smallest merged id first, as ``tiktoken`` does.
 
-    model = Tokenizer.from_str(tokenizer_json)
-    model.encode_special_tokens = True
-    vocabulary = model.get_vocab()
-    kind = id_type(tokenizer_json)
-    n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-    n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one letter stands for a byte
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        """Chunks that start a word are encoded as one text and cut apart by their lengths."""
-        values: list[bytes | None] = [None] * len(chunks)
-        words = [i for i, c in enumerate(chunks) if len(c) > 1 and c[0] == " " and not c[1].isspace()]
-        for at in range(0, len(words), 10_000):
-            run = words[at : at + 10_000]
-            ids = np.array(model.encode_batch_fast(["".join(chunks[i] for i in run)], add_special_tokens=False)[0].ids)
-            ends = np.cumsum([len(chunks[i].encode()) for i in run])
-            cuts = np.append(0, np.searchsorted(np.cumsum(n_bytes[ids]), ends) + 1)
-            data, width = ids.astype(kind).tobytes(), np.dtype(kind).itemsize
-            for i, a, b in zip(run, (cuts[:-1] * width).tolist(), (cuts[1:] * width).tolist()):
-                values[i] = data[a:b]
-        rest = [i for i, v in enumerate(values) if v is None]
-        for i, e in zip(rest, model.encode_batch_fast([chunks[i] for i in rest], add_special_tokens=False)):
-            values[i] = np.array(e.ids, dtype=kind).tobytes()
-        return values
-
-    return WordMemo(encode)
+    None for a model that does anything else to a text than split it by the common pattern and merge bytes.
+    """
+    content = json.loads(tokenizer_json)
+    model, splitter = content["model"], content.get("pre_tokenizer") or {}
+    merged = [model["vocab"]["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")] for pair in model.get("merges", [])]
+    options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+    if not merged or merged != sorted(merged) or not plain or content.get("normalizer") or any(model.get(o) for o in options):
+        return None
+    # Bytes that print stand for themselves; the others, in order, for the characters from 256 on.
+    printed = [b for b in range(256) if 0x21 <= b <= 0x7E or b >= 0xA1 and b != 0xAD]
+    letters = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printed)))}
+    added = {t["content"] for t in content.get("added_tokens") or []}
+    return {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+
+
+class ChunkTokenizer:
+    """Encodes texts chunk by chunk, cut at spaces, each distinct chunk of a slice of texts once.
+
+    Byte-level BPE never merges across a space that starts a new word, so a text's tokens are those of its chunks in
+    order.  Chunks are numbered by Arrow and their tokens gathered by numpy; nothing is kept between slices.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(tokenizer_json)
+        self.model.encode_special_tokens = True
+        vocabulary = self.model.get_vocab()
+        self.kind = np.dtype(id_type(tokenizer_json))
+        ranks = merge_ranks(tokenizer_json)
+        self.fast = ranks and tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one letter stands for a byte
+
+    def each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of the texts end to end, each encoded for itself, and their number for each."""
+        ids = [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), self.kind), np.fromiter(map(len, ids), np.int32, len(ids))
+
+    def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``each`` for words with a space before them: encoded as one text, cut apart by the lengths of the tokens.
+
+        Nearly all work is done here, so ``tiktoken``, which is several times faster, stands in where it gives the same.
+        """
+        tokens, counts = [np.zeros(0, self.kind)], [np.zeros(0, np.int32)]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            run = words.slice(at, WORDS_AT_ONCE)
+            text = " " + " ".join(run.to_pylist())
+            ids = np.array(self.fast.encode_ordinary(text), self.kind) if self.fast else self.each([text])[0]
+            ends = np.cumsum(pc.binary_length(run).to_numpy() + 1)
+            cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
+            tokens.append(ids)
+            counts.append(np.diff(cuts, prepend=0).astype(np.int32))
+        return np.concatenate(tokens), np.concatenate(counts)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts end to end, and their number for each text."""
+        lists = pc.split_pattern(texts, " ")
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+        starts = np.cumsum(sizes) - sizes
+        numbered = lists.flatten().dictionary_encode()
+        chunk, names = numbered.indices.to_numpy().copy(), numbered.dictionary
+        initial = pc.utf8_slice_codeunits(names, 0, 1)
+        blank = pc.or_(pc.utf8_is_space(initial), pc.less_equal(initial, " "))  # empty, white space or a control character first
+        odd = blank.to_numpy(zero_copy_only=False)
+        # Only where a space stands inside white space do a chunk's tokens depend on its neighbours.
+        suspect = np.unique(np.searchsorted(starts, np.flatnonzero(odd[chunk]), side="right") - 1)
+        whole = [i for i in suspect.tolist() if UNSAFE_CUT.search(texts[i].as_py())]
+
+        firsts = names.take(pa.array(chunk[starts])).to_pylist()
+        n, place = len(names), np.empty(len(names), dtype=np.int32)
+        place[np.append(np.flatnonzero(~odd), np.flatnonzero(odd))] = np.arange(n)
+        chunk = place[chunk]
+        for i in whole:
+            firsts[i] = texts[i].as_py()
+            chunk[starts[i] : starts[i] + sizes[i]] = n + len(firsts)
+        chunk[starts] = n + np.arange(len(firsts))
+        parts = [self.words(names.filter(pc.invert(blank))), self.each([f" {w}" for w in names.filter(blank).to_pylist()]), self.each(firsts)]
+        flat, counts = np.concatenate([ids for ids, _ in parts]), np.concatenate([*(c for _, c in parts), [0]]).astype(np.int32)
+        first = np.cumsum(counts, dtype=np.int32) - counts
+        of_chunk = counts[chunk]
+        ends = np.cumsum(of_chunk, dtype=np.int32)
+        at = np.repeat(first[chunk] - ends + of_chunk, of_chunk)
+        at += np.arange(len(at), dtype=np.int32)
+        return flat[at], np.add.reduceat(of_chunk, starts)
+
+
+@functools.lru_cache(maxsize=1)
+def _chunk_tokenizer(tokenizer_json: str) -> ChunkTokenizer:
+    return ChunkTokenizer(tokenizer_json)
+
+
+def _parts(text: str) -> list[str]:
+    """A text in parts of about ``PART_CHARS``, cut before words so that their tokens are those of the text."""
+    cuts = [0]
+    while (cut := SAFE_CUT.search(text, cuts[-1] + PART_CHARS)) is not None:
+        cuts.append(cut.start())
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
 @functools.lru_cache(maxsize=2)
@@ -72,13 +155,22 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """(doc_id, text, source) as (doc_id, source, ids), each document with its end token."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _token_memo(tokenizer_json)
-        end = np.array([end_id], dtype=id_type(tokenizer_json)).tobytes()
+        tokenizer = _chunk_tokenizer(tokenizer_json)
+        kind = tokenizer.kind
         for batch in batches:
             for row, texts in text_slices(one_array(batch.column(1))):
-                ids = pa.array([b"".join([*values, end]) for values in memo.lookup(texts.to_pylist())], pa.binary())
+                if len(texts) == 1 and len(text := texts[0].as_py()) > 2 * PART_CHARS:
+                    parts = [tokenizer.encode(pa.array([part], pa.large_string()))[0] for part in _parts(text)]
+                    ids, counts = np.concatenate(parts), np.array([sum(map(len, parts))])
+                else:
+                    ids, counts = tokenizer.encode(texts)
+                ends = np.cumsum(counts + 1)
+                out = np.full(ends[-1], end_id, dtype=kind)
+                out[np.arange(len(ids)) + np.repeat(np.arange(len(texts)), counts)] = ids
+                edges = (np.append(0, ends) * kind.itemsize).astype(np.int32)
                 doc, source = (batch.column(c).slice(row, len(texts)) for c in (0, 2))
-                yield pa.RecordBatch.from_arrays([doc, source, ids], names=["doc_id", "source", "ids"])
+                coded = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(edges), pa.py_buffer(out)])
+                yield pa.RecordBatch.from_arrays([doc, source, coded], names=["doc_id", "source", "ids"])
 
     return docs.mapInArrow(run, "doc_id long, source string, ids binary")
 

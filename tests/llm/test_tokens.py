@@ -5,9 +5,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from basketry.llm import blocks
+from basketry.llm import blocks, packing
 from basketry.llm.bpe import SPLIT_PATTERN, encode_and_decode, merge_long_word, parse_ranks
 from basketry.llm.jobs import vocabulary_file
 from basketry.llm.packing import pack_documents, round_robin, sequence_sizes
@@ -49,6 +50,27 @@ def test_packed_pieces_hold_every_token_once(docs, monkeypatch):
         assert at == 64 or at & (at - 1) == 0
 
 
+@pytest.mark.parametrize("fast", [True, False])
+def test_chunks_are_encoded_like_whole_texts(monkeypatch, fast):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "PART_CHARS", 50)
+    if not fast:
+        monkeypatch.setattr(packing, "merge_ranks", lambda _: None)
+    content = vocabulary_file("byte_bpe_50k.json")
+    chunked, model = packing.ChunkTokenizer(content), Tokenizer.from_str(content)
+    assert bool(chunked.fast) == fast
+    model.encode_special_tokens = True
+    rng = np.random.default_rng(1)
+    pieces = [" ", " ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "a", "it's", "don't", "Größe", "12", "!?", "日本", "'", "e\u0301", "<|endoftext|>"]
+    texts = [t or "" for t in TEXTS] + ["".join(rng.choice(pieces, rng.integers(0, 40))) for _ in range(3000)]
+    expected = [e.ids for e in model.encode_batch(texts, add_special_tokens=False)]
+    ids, counts = chunked.encode(pa.array(texts, pa.large_string()))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    for text, wanted in zip(texts, expected):
+        assert [i for part in packing._parts(text) for i in model.encode(part, add_special_tokens=False).ids] == wanted
+
+
 def test_round_robin_keeps_shares_and_carries_deficits():
     backlog = np.array([60_000, 30_000, 9_900, 100])
     taken = np.zeros(4)
