@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.wordscan import one_array, raw_bytes, text_slices
+from basketry.llm.worker_memory import releasing
 
 UNDETERMINED = "und"
 WINDOW = 256
@@ -200,7 +201,7 @@ def identify_language(docs: DataFrame, model: ByteConvNet | None, text_col: str
                 scores += votes.max(axis=1).tolist()
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
-    guess = F.arrow_udf(predict, "lang string, score double")
+    guess = F.arrow_udf(releasing(predict), "lang string, score double")
     judged = docs.withColumns({"lang_pred": F.struct(has_letter(F.col(text_col)).alias("letter"), guess(F.col(text_col)).alias("guess"))})
     return judged.select(
         *[F.col(f"`{c}`") for c in own],

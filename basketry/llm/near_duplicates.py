@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
 from basketry.llm.wordscan import inside, mix64, ngram_hashes, one_array, scan_words, text_slices
+from basketry.llm.worker_memory import releasing
 from basketry.sources.tables import checkpoint
 
 HALVES = 8
@@ -116,7 +117,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     names=["id", "n", "set1", "set2", "halves", "sketch"],
                 )
 
-    signed = checkpoint(rows.mapInArrow(sign, "id long, n long, set1 long, set2 long, halves array<long>, sketch array<long>"))
+    signed = checkpoint(rows.mapInArrow(releasing(sign), "id long, n long, set1 long, set2 long, halves array<long>, sketch array<long>"))
     same = ["n", "set1", "set2"]
     sets = signed.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("id", "halves", "sketch")).alias("least"))
     sets = checkpoint(sets.select(*same, "least.id", "least.halves", "least.sketch"))
@@ -203,4 +204,4 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, threshold_pct: int, shingle_wo
                         links.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in links], pa.int64()) for side in (0, 1)], names=["a", "b"])
 
-    return blocks.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first()).mapInArrow(confirm, "a long, b long")
+    return blocks.repartition("block").sortWithinPartitions("block", F.col("b").asc_nulls_first()).mapInArrow(releasing(confirm), "a long, b long")

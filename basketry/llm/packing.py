@@ -26,6 +26,7 @@ from basketry.llm import blocks as B
 from basketry.llm.bpe import SPLIT_PATTERN
 from basketry.llm.wordmemo import UNSAFE_CUT
 from basketry.llm.wordscan import one_array, text_slices
+from basketry.llm.worker_memory import releasing
 
 #: Distinct words are encoded in runs of this many.
 WORDS_AT_ONCE = 10_000
@@ -172,7 +173,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
                 coded = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(edges), pa.py_buffer(out)])
                 yield pa.RecordBatch.from_arrays([doc, source, coded], names=["doc_id", "source", "ids"])
 
-    return docs.mapInArrow(run, "doc_id long, source string, ids binary")
+    return docs.mapInArrow(releasing(run), "doc_id long, source string, ids binary")
 
 
 def sequence_sizes(tokens: int, length: int) -> list[int]:
