@@ -8,7 +8,7 @@ import pytest
 
 from basketry.llm import embedding_links, vector_search
 from basketry.llm.embedding_links import linked, near_duplicate_vectors
-from basketry.llm.licenses import scan_licenses
+from basketry.llm.licenses import Template, scan_licenses, templates_of_text
 from basketry.llm.small_world import SmallWorldGraph
 from basketry.llm.url_filter import filter_urls
 from basketry.llm.vector_search import top_matches
@@ -104,6 +104,38 @@ def test_license_places_and_labels(spark):
     assert scan_licenses(table.where("false")).count() == 0
 
 
+def test_license_scan_equals_brute_force(spark):
+    rng = np.random.default_rng(12)
+    letters = list("abcdefgh")
+    forms = [rng.choice(letters, n).tolist() for n in rng.integers(3, 9, 30)]
+    templates = [Template(f"t{i}", " ".join(w), " ".join(w[i % (len(w) - 2) :][:3])) for i, w in enumerate(forms)]
+    phrases = {"a b": "ab", "c": "c", "a b a": "aba", "h h": "hh"}
+    texts = [" ".join(rng.choice(letters, rng.integers(0, 60))) for _ in range(80)] + [templates[0].words.upper(), "h h h"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in scan_licenses(table, phrases=phrases, templates=templates, least_share=0.7).collect():
+        words, places, labels, best = texts[r.doc_id].lower().split(), [], set(), 0
+        for label, form, key, base in [(lb, p, p, True) for p, lb in phrases.items()] + [(t.label, t.words, t.key_phrase, False) for t in templates]:
+            form, key = form.split(), key.split()
+            at = next(i for i in range(len(form)) if form[i : i + len(key)] == key)
+            for s in range(-len(form), len(words)):
+                if s + at >= 0 and words[s + at : s + at + len(key)] == key:
+                    share = sum(0 <= s + j < len(words) and words[s + j] == w for j, w in enumerate(form)) / len(form)
+                    if share >= 0.7:
+                        labels.add(label)
+                        best = max(best, share)
+                        places += [s] * base
+        assert (r.n_base, r.first_word, r.last_word) == (len(places), min(places, default=None), max(places, default=None))
+        assert r.labels == ",".join(sorted(labels)) and r.score == pytest.approx(best)
+
+
+def test_whole_license_text_becomes_templates(spark):
+    text = " ".join(f"clause{i} of this License," for i in range(40))  # made up for the test
+    templates = templates_of_text("made-up", text)
+    assert " ".join(t.words for t in templates) == text.lower().replace(",", "")
+    table = spark.createDataFrame([(1, "x " + text[300:700]), (2, "this license of")], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(table, templates=templates).collect()} == {1: "made-up", 2: ""}
+
+
 @pytest.mark.parametrize(("url", "host", "path", "rule", "verdict"), [
     ("http://A.Example.NET/en/x?q=1", "a.example.net", "/en/x", "example.net/en/", "allow"),
     ("https://example.net/de/", "example.net", "/de/", "net/", "block"),
