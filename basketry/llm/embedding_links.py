@@ -42,15 +42,17 @@ def _finds_nearest(graph: SmallWorldGraph, queries: np.ndarray, own: np.ndarray,
 def linked(graph: SmallWorldGraph, queries: np.ndarray, threshold: float, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(query, node) pairs with similarity of ``threshold`` or more, after recall audits.
 
-    ``own`` is the node of each query that is itself in the graph, and -1 for others.
+    ``own`` is the node of each query that is itself in the graph, and -1 for others.  The search starts with the
+    beam that passed the graph's last audit, so only its first questions try narrower ones.
     """
-    n, beam = len(graph.vectors), 16
+    n, beam, passed = len(graph.vectors), graph.beam, None
     own = np.full(len(queries), -1) if own is None else own
     waiting, pairs = np.arange(len(queries)), []
     while len(waiting):
         if beam * 2 * DEGREE >= n:  # as many comparisons as reading the shard, which misses nothing
             q, v = np.nonzero(queries[waiting] @ graph.vectors.T >= threshold)
             pairs.append((waiting[q], v))
+            passed = passed or beam
             break
         nodes, sims = graph.search(queries[waiting], beam)
         links = sims >= threshold
@@ -60,9 +62,12 @@ def linked(graph: SmallWorldGraph, queries: np.ndarray, threshold: float, own: n
         asked = waiting[audit]
         if not _finds_nearest(graph, queries[asked], own[asked], nodes[audit], sims[audit], threshold):
             done[:] = False
+        elif len(ready):
+            passed = passed or beam
         q, place = np.nonzero(links & done[:, None])
         pairs.append((waiting[q], nodes[q, place]))
         waiting, beam = waiting[~done], beam * 2
+    graph.beam = passed or graph.beam
     return tuple(np.concatenate(c) for c in zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
 
 

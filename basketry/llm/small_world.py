@@ -14,6 +14,9 @@ DEGREE = 16
 class SmallWorldGraph:
     """Layers of neighbour lists; layer 0 holds every vector, each next one about a sixteenth of the last."""
 
+    #: The beam that searches for links start with.
+    beam = 16
+
     def __init__(self, vectors: np.ndarray, parts: tuple | None = None, beam: int = 48, seed: int = 11):
         """Build the graph, or take the ``parts`` of one that was built over the same vectors."""
         self.vectors = vectors

@@ -31,6 +31,8 @@ def test_search_that_misses_rare_links_is_noticed():
     vectors[301] = vectors[7]
 
     class FindsOnlyItself:
+        beam = 16
+
         def __init__(self):
             self.vectors = vectors
 
