@@ -7,6 +7,7 @@
   ledger only after its data is committed, so a rerun skips it and a restart after a stop
   rewrites a half-written batch instead of duplicating it.
 - ``upload_batch_audit``: line, validity and duplicate-body counts per batch.
+- ``upload_field_profile``: the fields and value types that records carry, beside the declared ones.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.sources.tables import job_dir, read_stored, read_table, write_dataset
-from basketry.sources.uploads import PAYLOAD_KINDS, nest_payload, validate_bodies
+from basketry.sources.uploads import NAMESPACE, PAYLOAD_KINDS, field_types, nest_payload, validate_bodies
 
+DECLARED_TYPES = {"_id": "string", "eventType": "string", "timestamp": "string", NAMESPACE: "object"} | {
+    f"{NAMESPACE}.{name}": kind for name, kind in PAYLOAD_KINDS.items()
+}
 FLAT_COLUMNS = ["batch_id", "line_no", "_id", "eventType", "timestamp", *PAYLOAD_KINDS]
 
 
@@ -108,3 +112,14 @@ def upload_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", "file_name", "status", lines_n.alias("lines"), valid_n.alias("valid"),
         (lines_n - valid_n).alias("invalid"), F.coalesce(F.col("duplicate_bodies"), F.lit(0)).cast("long").alias("duplicate_bodies"),
     )
+
+
+def upload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per member path and JSON type of the uploaded records: lines and batches that have it, and the declared type.
+
+    Lines are counted by batch first, so a field that every record has is spread over the batches.
+    """
+    by_batch = field_types(upload_lines(spark, tables_dir)).groupBy("batch_id", "path", "type").agg(F.count(F.lit(1)).alias("n"))
+    profile = by_batch.groupBy("path", "type").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("batches"))
+    declared = F.create_map(*[F.lit(x) for pair in DECLARED_TYPES.items() for x in pair])
+    return profile.withColumn("declared", F.try_element_at(declared, F.col("path")))

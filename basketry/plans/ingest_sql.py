@@ -63,3 +63,29 @@ SELECT b.batch_id, b.file_name, b.status, coalesce(p.lines, 0) AS lines, coalesc
        coalesce(p.lines - p.valid, 0) AS invalid, coalesce(p.dup, 0) AS duplicate_bodies
 FROM upload_batches b LEFT JOIN per p USING (batch_id)
 """
+
+# Members of every object, at any depth outside arrays.
+UPLOAD_FIELD_PROFILE_SQL = r"""
+WITH RECURSIVE lines AS (SELECT DISTINCT ON (batch_id, line_no) batch_id, line_no, body FROM sales_uploads),
+objects AS (
+  SELECT batch_id, line_no, '' AS prefix, CASE WHEN json_valid(body) THEN body::JSON END AS o FROM lines
+), walk AS (
+  SELECT batch_id, line_no, '' AS path, 'OBJECT' AS kind, o FROM objects WHERE json_type(o) = 'OBJECT'
+  UNION ALL
+  SELECT batch_id, line_no, CASE WHEN path = '' THEN k ELSE path || '.' || k END,
+         json_type(o, '$."' || k || '"'), json_extract(o, '$."' || k || '"')
+  FROM (SELECT *, unnest(json_keys(o)) AS k FROM walk WHERE kind = 'OBJECT')
+), named AS (
+  SELECT batch_id, line_no, path, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+         WHEN 'DOUBLE' THEN 'number' ELSE lower(kind) END AS type
+  FROM walk WHERE path <> ''
+)
+SELECT path, type, count(DISTINCT (batch_id, line_no)) AS lines, count(DISTINCT batch_id) AS batches,
+       CASE WHEN path IN ('_id', 'eventType', 'timestamp', '_tenant.date', '_tenant.storeType') THEN 'string'
+            WHEN path = '_tenant' THEN 'object'
+            WHEN path IN ('_tenant.store', '_tenant.storeSize') THEN 'integer'
+            WHEN path = '_tenant.isHoliday' THEN 'boolean'
+            WHEN path IN ('_tenant.weeklySales', '_tenant.temperature', '_tenant.regionalFuelPrice', '_tenant.markdown',
+                          '_tenant.cpi', '_tenant.unemployment') THEN 'number' END AS declared
+FROM named GROUP BY path, type
+"""

@@ -4,11 +4,16 @@ Each upload line holds one JSON record: envelope fields plus the payload under a
 object.  The record is parsed once into Spark's VARIANT type, every declared field is
 type-checked against the JSON value it holds (a JSON integer, number, string or boolean),
 and the typed values are read from the same VARIANT.  All of it is built-in expressions:
-no Python runs per record.
+no Python runs per record.  Only ``field_types``, which walks objects of any depth, parses
+records in Python, in Arrow batches.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,3 +127,48 @@ def nest_payload(df: DataFrame, ns: str = NAMESPACE) -> DataFrame:
         *[c for c in df.columns if c not in RECORD_SCHEMA.names and c not in PAYLOAD_KINDS],
         "_id", "eventType", "timestamp", F.struct(*[F.col(k) for k in PAYLOAD_KINDS]).alias(ns),
     )
+
+
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+#: Numbers are told apart by how they are written, so their values are not needed.
+_DECODER = json.JSONDecoder(parse_int=lambda _: 0, parse_float=lambda _: 0.0, parse_constant=_not_json)
+_JSON_TYPE = {str: "string", int: "integer", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+
+
+def members(body: str | None) -> Iterator[tuple[str, str]]:
+    """(path, JSON type) of every member of the object in ``body`` and of all objects in it, but not of those in arrays.
+
+    Text that is not one JSON object, or that nests deeper than the parser can follow, has none.
+    """
+    try:
+        record = _DECODER.decode((body or "").strip(" \t\r\n"))
+    except (ValueError, RecursionError):
+        return
+    todo = [("", record)] if isinstance(record, dict) else []
+    while todo:
+        prefix, fields = todo.pop()
+        for name, value in fields.items():
+            yield prefix + name, _JSON_TYPE[type(value)]
+            if isinstance(value, dict):
+                todo.append((f"{prefix}{name}.", value))
+
+
+def field_types(lines: DataFrame, key: str = "batch_id", body: str = "body") -> DataFrame:
+    """(key, path, type) of each line, once for each member path and type that its record has."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, paths, types = [], [], []
+            for i, text in enumerate(batch.column(1)):
+                for path, kind in dict.fromkeys(members(text.as_py())):
+                    rows.append(i)
+                    paths.append(path.encode("utf-8", "replace"))  # an escaped half of a surrogate pair is no character
+                    types.append(kind)
+            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(paths, pa.binary()).cast(pa.string()), pa.array(types, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=[key, "path", "type"])
+
+    key_type = lines.schema[key].dataType.simpleString()
+    return lines.select(key, body).mapInArrow(walk, f"{key} {key_type}, path string, type string")

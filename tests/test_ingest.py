@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from basketry.plans import ingest
-from basketry.sources.uploads import validate_bodies
+from basketry.sources.uploads import field_types, members, validate_bodies
 
 GOOD = {"_id": "x1", "eventType": "retail.sales", "timestamp": "2010-02-08T00:00:00Z",
         "_tenant": {"date": "2/5/2010", "store": 7, "storeType": "A", "weeklySales": 10.5, "storeSize": 3,
@@ -127,3 +127,20 @@ def test_models_of_different_splits_have_their_own_folders(spark, small_dir):
     fitted = brakes.brake_split_sides(spark, small_dir).orderBy("run_label").collect()
     brakes.brake_linear_job(spark, small_dir, ratio=0.5).collect()
     assert brakes.brake_split_sides(spark, small_dir).orderBy("run_label").collect() == fitted
+
+
+def test_members_of_records_of_any_shape():
+    # all bodies below are made up for the test
+    body = '{"a": 7, "b": 7.0, "c": 7e0, "d": {"a": {"x": null}, "e": [{"y": 1}]}, "f": "NaN", "A": true, "g": 99999999999999999999999, "h": {}}'
+    assert dict(members(body)) == {
+        "a": "integer", "b": "number", "c": "number", "d": "object", "d.a": "object", "d.a.x": "null", "d.e": "array",
+        "f": "string", "A": "boolean", "g": "integer", "h": "object",
+    }
+    for odd in (None, "", "[1]", "3", '{"a": NaN}', '{"a": 1} {}', '{"a": 1', '{"a":' * 100_000):
+        assert list(members(odd)) == []
+    assert dict(members(' {"a": ' + "9" * 10_000 + "}\n")) == {"a": "integer"}
+
+
+def test_field_types_keep_the_lines_key(spark):
+    lines = spark.createDataFrame([(1, '{"a": 1, "\\ud800": 2}'), (2, None), (3, '{"a": "x"}')], "batch_id long, body string")
+    assert sorted(map(tuple, field_types(lines).collect())) == [(1, "?", "integer"), (1, "a", "integer"), (3, "a", "string")]

@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import forecast as fc
 from basketry.operators import panel
 from basketry.plans import forecast, images, interactions, ratings, retail, summaries
-from basketry.sources.tables import read_table
+from basketry.sources.tables import load_model, read_table
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,23 @@ def test_model_roundtrip_predicts_the_same(spark, small_dir):
     assert out.count() > 0 and out.where(~F.col("same")).count() == 0
 
 
+def test_tuning_chooses_by_held_back_weeks(spark, mid_dir, tmp_path):
+    records = read_table(spark, mid_dir, "store_weeks")
+    settings = [(4, 2), (2, 1), (12, 3)]
+    rows = {r.trees: r for r in forecast.tune_forecaster(spark, records, str(tmp_path), settings).collect()}
+    features = retail.split_side(retail.retail_panel_features(spark, mid_dir)).toPandas()
+    train = features[features.side == "train"]
+    weeks = sorted(train.date.unique())
+    late = train[train.date >= weeks[int(0.8 * len(weeks))]]
+    naive = (late.weeklySalesAhead - late.weeklySales).abs().mean()
+    best = min(rows.values(), key=lambda r: (r.validation_mae, r.trees))
+    assert sorted(rows) == [2, 4, 12] and {(r.n_fit, r.n_validate) for r in rows.values()} == {(len(train) - len(late), len(late))}
+    assert all(math.isclose(r.naive_mae, naive) and r.chosen == (r is best) and (r.test_mae is not None) == r.chosen for r in rows.values())
+    test = retail.split_side(retail.retail_panel_features(spark, mid_dir)).where("side = 'test'")
+    again = fc.score_gbt(load_model(f"{tmp_path}/model"), test).agg(F.avg(F.abs(F.col("weeklySalesAhead") - F.col("prediction")))).first()[0]
+    assert math.isclose(best.test_mae, again)
+
+
 def test_stepwise_features_match_a_pandas_walk(spark, small_dir):
     p = panel.panel_rows(read_table(spark, small_dir, "store_weeks"))
     payload = ["storeType", "weeklySales", "storeSize", "temperature", "regionalFuelPrice", "markdown", "cpi",
