@@ -5,12 +5,13 @@ distinct keys (fingerprints of lines, anchors or word windows), packed in sorted
 key range; a range learns which keys several documents hold and answers the blocks that need to
 know.  A key that millions of documents share is sent once by each block, so no task receives
 more of a hot key than there are blocks.  Texts are shuffled once: all steps read the same exchange.
+
+A range takes the keys of about BLOCKS_PER_RANGE blocks.  A block sends one row to each range for which it
+has keys, so there are never more rows than keys; up to that, rows grow with the square of the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 #: Id that stands for a null document id: it sorts after all others.
 NULL_ID = np.iinfo(np.int64).max
 
+#: Blocks' worth of keys that one range compares: fewer and longer rows, at some 20 MB a task for word anchors.
+BLOCKS_PER_RANGE = 4
+
 KEYS_SCHEMA = "slice int, block int, keys binary, firsts binary, several binary"
 ANSWER_SCHEMA = "block int, keys binary, firsts binary"
 
@@ -29,7 +33,7 @@ def block_count(docs: DataFrame, text_col: str, block_bytes: int = 8 << 20) -> i
 
 
 def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """``docs`` as (block, id, text, rest) and the number of blocks, which grows with the text."""
+    """``docs`` as (block, id, text, rest) and the number of key ranges; both grow with the text."""
     n = block_count(docs, text_col)
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col])
     ids = F.coalesce(F.col(id_col).cast("long"), F.lit(NULL_ID))
@@ -38,7 +42,7 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, i
         ids.alias("id"),
         F.col(text_col).alias("text"),
         rest.alias("rest"),
-    ), n
+    ), -(-n // BLOCKS_PER_RANGE)
 
 
 def out_of_blocks(result: DataFrame, docs: DataFrame, text_col: str, measures: list[str]) -> DataFrame:
@@ -142,9 +146,3 @@ def found_in(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.
 
 def id_array(column) -> np.ndarray:
     return column.to_numpy().astype(np.int64, copy=False)
-
-
-def rows_of(slices: Iterator[pa.Table], schema: pa.Schema) -> pa.Table:
-    """Tables made from a block's slices as one table."""
-    tables = list(slices)
-    return pa.concat_tables(tables) if tables else schema.empty_table()

@@ -8,8 +8,6 @@ the number of lines and no task holds a whole one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,28 +23,39 @@ PROBES = 4
 
 
 class BloomFilter:
-    """A Bloom filter over arrays of 64-bit fingerprints; it never misses a key it was given."""
+    """A Bloom filter over arrays of 64-bit fingerprints; it never misses a key it was given.
 
-    def __init__(self, n_keys: int):
-        self.bits = np.zeros(max(64, n_keys * BITS_PER_KEY), dtype=bool)
+    A key sets up to PROBES bits of one 64-bit word, so a filter takes BITS_PER_KEY bits a key.
+    """
 
-    def _places(self, keys: np.ndarray) -> Iterator[np.ndarray]:
-        step = mix64(keys) | np.uint64(1)
-        for i in range(1, PROBES + 1):
-            yield (mix64(keys + np.uint64(i) * step) % np.uint64(len(self.bits))).astype(np.int64)
+    def __init__(self, n_keys: int):
+        self.words = np.zeros(1 + n_keys * BITS_PER_KEY // 64, dtype=np.uint64)
+
+    def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's word and its bits there."""
+        mixed = mix64(keys)
+        word = (mixed % np.uint64(len(self.words))).astype(np.int64)
+        mixed = mix64(mixed)
+        bits = np.zeros(len(keys), dtype=np.uint64)
+        for i in range(PROBES):
+            bits |= np.uint64(1) << ((mixed >> np.uint64(6 * i)) & np.uint64(63))
+        return word, bits
 
     def add(self, keys: np.ndarray) -> None:
-        for place in self._places(keys):
-            self.bits[place] = True
+        if not len(keys):
+            return
+        word, bits = self._places(keys)
+        order = np.argsort(word)
+        word = word[order]
+        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        self.words[word[starts]] |= np.bitwise_or.reduceat(bits[order], starts)
 
     def __contains__(self, key: int) -> bool:
         return bool(self.holds(np.array([key], dtype=np.uint64))[0])
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        found = np.ones(len(keys), dtype=bool)
-        for place in self._places(keys):
-            found &= self.bits[place]
-        return found
+        word, bits = self._places(keys)
+        return self.words[word] & bits == bits
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -83,7 +92,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     dropping) and ``n_dropped`` (which replace columns of these names).  A null text stays null and,
     like an empty one, counts as one empty line; a null id counts as the largest id.
     """
-    dealt, n = B.in_blocks(docs, id_col, text_col)
+    dealt, n_ranges = B.in_blocks(docs, id_col, text_col)
 
     def keyed_lines(table: pa.Table):
         """Per document: id, lines and their keys."""
@@ -99,7 +108,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             prints += new
             ids += [doc] * len(new)
         found = B.smallest_and_largest(np.array(prints, dtype=np.uint64), np.array(ids, dtype=np.int64))
-        return B.packed_keys(table["block"][0].as_py(), n, *found, with_firsts=False)
+        return B.packed_keys(table["block"][0].as_py(), n_ranges, *found, with_firsts=False)
 
     def send_lines(table: pa.Table, suspected: pa.Table) -> pa.Table:
         suspects = set(B.joined(suspected["keys"], np.uint64).tolist())

@@ -58,7 +58,7 @@ def cut_repeated_passages(
     """
     if not 0 < seed_words <= min_words:
         raise ValueError("seed_words must be between 1 and min_words")
-    dealt, n = B.in_blocks(docs, id_col, text_col)
+    dealt, n_ranges = B.in_blocks(docs, id_col, text_col)
 
     def windows(table: pa.Table):
         """Per slice of a block: first row, texts, words, valid windows, their anchors and texts' ids."""
@@ -75,7 +75,7 @@ def cut_repeated_passages(
             keys.append(anchors[new])
             ids.append(owners[new])
         found = B.smallest_and_largest(np.concatenate(keys), np.concatenate(ids))
-        return B.packed_keys(table["block"][0].as_py(), n, *found, with_firsts=False)
+        return B.packed_keys(table["block"][0].as_py(), n_ranges, *found, with_firsts=False)
 
     def send_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
         seeds, _ = B.answers(shared)
@@ -87,7 +87,7 @@ def cut_repeated_passages(
             keys.append(ngram_hashes(words.hashes, min_words)[valid[seeded]])
             ids.append(owners[seeded])
         found = B.smallest_and_largest(np.concatenate(keys), np.concatenate(ids))
-        return B.packed_keys(table["block"][0].as_py(), n, *found, with_firsts=True)
+        return B.packed_keys(table["block"][0].as_py(), n_ranges, *found, with_firsts=True)
 
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
         keys, firsts = B.answers(repeats)

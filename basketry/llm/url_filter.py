@@ -2,7 +2,8 @@
 
 Rules decide the URLs that they fit.  Those URLs also train two character models, one for accepted and one
 for rejected URLs: variable-order Markov models, smoothed from order to order.  Any other URL is judged by the
-difference of its log-likelihoods, divided by its length, against a threshold calibrated on the decided ones.
+difference of its log-likelihoods, divided by its length, against a threshold.  The threshold is calibrated on a
+fifth of the decided URLs with models that have not seen them.
 """
 
 from __future__ import annotations
@@ -88,6 +89,18 @@ def _scored(urls: DataFrame, models: list[DataFrame]) -> DataFrame:
     return rows.groupBy("key", *(["verdict"] if "verdict" in urls.columns else [])).agg(F.avg("ratio").alias("score"))
 
 
+def _threshold(decided: DataFrame) -> float:
+    """The middle between the median scores of accepted and rejected URLs, each held back from the models that score it.
+
+    A verdict without a URL held back is measured on those that the models know.
+    """
+    held = F.pmod("key", F.lit(5)) == 0
+    scored = _scored(decided, _models(decided.where(~held)))
+    median = F.coalesce(*[F.percentile_approx(score, 0.5, 1000) for score in (F.when(held, F.col("score")), F.col("score"))])
+    medians = [r["m"] for r in scored.groupBy("verdict").agg(median.alias("m")).collect()]
+    return sum(medians) / 2 if len(medians) == 2 else float("-inf")
+
+
 def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """Allow or block every URL.
 
@@ -102,9 +115,7 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     ruled = parsed.withColumns({"rule": rule, "verdict": verdict, "judged": F.lower("url"), "key": F.xxhash64("url")})
     decided = ruled.where("verdict IS NOT NULL").select("key", "judged", "verdict")
     models = _models(decided)
-    middle = _scored(decided, models).groupBy("verdict").agg(F.percentile_approx("score", 0.5, 1000).alias("m"))
-    medians = {r["verdict"]: r["m"] for r in middle.collect()}
-    threshold = (medians["allow"] + medians["block"]) / 2 if len(medians) == 2 else float("-inf")
+    threshold = _threshold(decided)
     open_urls = ruled.where("verdict IS NULL AND judged <> ''").select("key", "judged").distinct()
     scores = _scored(open_urls, models)
     judged = ruled.join(scores, "key", "left")
