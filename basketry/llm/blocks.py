@@ -72,7 +72,7 @@ def smallest_and_largest(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray,
 
 def packed_keys(block: int, n_slices: int, keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, with_firsts: bool) -> pa.Table:
     """One row for each key range of a block's sorted distinct keys."""
-    edges = np.searchsorted(keys, (np.arange(1, n_slices) * (2**64 // n_slices)).astype(np.uint64)) if n_slices > 1 else []
+    edges = np.searchsorted(keys, np.arange(1, n_slices, dtype=np.uint64) * np.uint64(2**64 // n_slices)) if n_slices > 1 else []
     cuts = [0, *edges, len(keys)]
     rows = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     several = firsts < lasts

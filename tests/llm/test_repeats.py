@@ -5,6 +5,7 @@ import re
 import pytest
 
 from basketry.llm import blocks
+from basketry.llm.blocks import packed_keys
 from basketry.llm.line_dedup import BloomFilter, drop_repeated_lines
 from basketry.llm.substring_dedup import cut_repeated_passages
 
@@ -93,3 +94,14 @@ def test_bloom_filter_holds_what_it_was_given():
     keys = np.arange(1000, dtype=np.uint64) * np.uint64(977)
     seen.add(keys)
     assert seen.holds(keys).all() and seen.holds(keys + np.uint64(1)).mean() < 0.05
+
+
+@pytest.mark.parametrize("n_ranges", [1, 2, 3, 7])
+def test_keys_are_cut_by_range(n_ranges):
+    import numpy as np
+
+    keys = np.array([0, 5, 2**62, 2**63 - 1, 2**63, 2**64 - 1], dtype=np.uint64)
+    ids = np.arange(6)
+    rows = packed_keys(3, n_ranges, keys, ids, ids, with_firsts=True).to_pylist()
+    got = [(r["slice"], int(k)) for r in rows for k in np.frombuffer(r["keys"], np.uint64)]
+    assert got == [(min(int(k) // (2**64 // n_ranges), n_ranges - 1), int(k)) for k in keys]
