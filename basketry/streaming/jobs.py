@@ -12,8 +12,13 @@ left off.  Sinks are exactly-once:
 - the upload and de-duplicating streams write through ``foreachBatch`` and anti-join each batch
   against keys already stored for the same upload batches or days (reading only those
   partitions), so a replayed micro-batch adds nothing;
-- running aggregates are emitted in update mode and written per micro-batch id with
-  partition overwrite; the current value of a key is its row from the highest batch id.
+- running aggregates are emitted in update mode and kept by ``streaming.latest``: updates by
+  micro-batch id and a regular snapshot, so reading the current values never goes through
+  the whole history of updates.
+
+Appends to partitioned folders are sorted into ranges of the partition column and the key first.
+Every task then writes few folders, and a folder that holds most of a micro-batch is written by
+several tasks.
 """
 
 from __future__ import annotations
@@ -25,9 +30,13 @@ from basketry.plans.clickstream import hits_to_interactions
 from basketry.plans.ingest import flat_valid
 from basketry.sources.tables import job_dir, read_stored
 from basketry.sources.uploads import validate_bodies
+from basketry.streaming.latest import current_values, update_writer
 from basketry.streaming.sources import run_to_end, stream_table
 
 INTERACTION_COLUMNS = ["_id", "timestamp", "itemId", "userId", "interactionType", "event_time"]
+#: Key columns and schema of the stored running aggregates.
+ITEM_COUNTS = (["itemId"], "itemId string, rows long, last_seen timestamp")
+USER_HOURS = (["window_start", "interactionType", "userId"], "window_start timestamp, interactionType string, userId string, rows long")
 UPLOAD_COLUMNS = ["batch_id", "line_no", "_id", "timestamp", "store", "date", "weeklySales"]
 
 
@@ -49,16 +58,14 @@ def upload_batch_writer(data: str, quarantine: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.dropDuplicates(["batch_id", "line_no"]).cache()
-        ids = lines.select("batch_id").distinct()
-        checked = validate_bodies(lines)
-        stored = read_stored(spark, data, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
-        new_rows = flat_valid(checked).select(*UPLOAD_COLUMNS).join(stored.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
-        new_rows.write.mode("append").partitionBy("batch_id").parquet(data)
-        rejected = read_stored(spark, quarantine, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
+        checked = validate_bodies(batch.dropDuplicates(["batch_id", "line_no"])).cache()
+        ids = checked.select("batch_id").distinct()
         bad = checked.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "reason", "body")
-        bad.join(rejected.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti").write.mode("append").partitionBy("batch_id").parquet(quarantine)
-        lines.unpersist()
+        for rows, path in ((flat_valid(checked).select(*UPLOAD_COLUMNS), data), (bad, quarantine)):
+            stored = read_stored(spark, path, "batch_id long, line_no int").join(ids, "batch_id", "left_semi")
+            fresh = rows.join(stored.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
+            fresh.repartitionByRange("batch_id", "line_no").write.mode("append").partitionBy("batch_id").parquet(path)
+        checked.unpersist()
     return write
 
 
@@ -115,7 +122,7 @@ def new_record_writer(data: str):
         stored = read_stored(batch.sparkSession, data, "_id string, day long").where(F.col("day").isin(days))
         stored = stored.select(F.col("_id").alias("stored_id"))
         fresh = records.join(stored, F.col("_id").eqNullSafe(F.col("stored_id")), "left_anti")
-        fresh.write.mode("append").partitionBy("day").parquet(data)
+        fresh.repartitionByRange("day", "_id").write.mode("append").partitionBy("day").parquet(data)
         records.unpersist()
     return write
 
@@ -138,31 +145,18 @@ def interactions_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame
     return dedup_interactions_stream(spark, tables_dir, job_dir(spark, "interactions_dedup", tables_dir, fresh=True))
 
 
-def _versioned_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("__batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("__batch").parquet(path)
-    return write
-
-
-def _current(spark: SparkSession, path: str, key: list[str], values: list[str]) -> DataFrame:
-    updates = spark.read.parquet(path)
-    latest = updates.groupBy(*key).agg(F.max_by(F.struct(*values), "__batch").alias("v"))
-    return latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
 def item_counts_writer(spark: SparkSession, tables_dir: str, out: str):
     """Writer of running rows and last-seen time per item; updated counts every micro-batch."""
     flat = _flat_interactions(stream_table(spark, tables_dir, "interactions")).where(F.col("itemId").isNotNull())
     counts = flat.groupBy("itemId").agg(F.count(F.lit(1)).alias("rows"), F.max("timestamp").alias("last_seen"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/updates"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(update_writer(out, *ITEM_COUNTS))
     return writer.option("checkpointLocation", f"{out}/checkpoint")
 
 
 def item_counts_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Run the item-count stream over everything available and return the current counts."""
     run_to_end(item_counts_writer(spark, tables_dir, out))
-    return _current(spark, f"{out}/updates", ["itemId"], ["rows", "last_seen"])
+    return current_values(spark, out, *ITEM_COUNTS)
 
 
 def interactions_stream_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,14 +177,14 @@ def hourly_windows_writer(spark: SparkSession, tables_dir: str, out: str, latene
     flat = flat.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     agg = flat.groupBy(F.window("event_time", "1 hour"), "interactionType", "userId").agg(F.count(F.lit(1)).alias("rows"))
     per_user = agg.select(F.col("window.start").alias("window_start"), "interactionType", "userId", "rows")
-    writer = per_user.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/updates"))
+    writer = per_user.writeStream.outputMode("update").foreachBatch(update_writer(out, *USER_HOURS))
     return writer.option("checkpointLocation", f"{out}/checkpoint")
 
 
 def hourly_windows_stream(spark: SparkSession, tables_dir: str, out: str, lateness: str = "4 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the hourly-window stream over everything available; current rows and distinct users per hour and type."""
     run_to_end(hourly_windows_writer(spark, tables_dir, out, lateness, max_files_per_trigger))
-    per_user = _current(spark, f"{out}/updates", ["window_start", "interactionType", "userId"], ["rows"])
+    per_user = current_values(spark, out, *USER_HOURS)
     return per_user.groupBy("window_start", "interactionType").agg(F.sum("rows").alias("rows"), F.count("userId").alias("users"))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import approx
-from basketry.streaming import jobs
+from basketry.streaming import jobs, latest
 
 
 def _copy_table(src_dir, name, dst_dir):
@@ -135,6 +135,44 @@ def test_writer_runs_continuously_and_matches_the_run_to_end(spark, small_dir, t
         query.processAllAvailable()
     finally:
         query.stop()
-    live = jobs._current(spark, str(tmp_path / "live" / "updates"), ["itemId"], ["rows", "last_seen"])
+    live = latest.current_values(spark, str(tmp_path / "live"), *jobs.ITEM_COUNTS)
     once = jobs.item_counts_stream(spark, tables, str(tmp_path / "once"))
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_snapshots_give_the_newest_values_and_survive_a_replay(spark, tmp_path):
+    out, key, schema = str(tmp_path), ["k"], "k string, n long"
+    assert latest.current_values(spark, out, key, schema).count() == 0
+    write = latest.update_writer(out, key, schema, snapshot_every=2)
+    batches = [{"a": 1, None: 1}, {"a": 2, "b": 1}, {"b": 5}, {"a": 3}, {"c": None}, {}]
+    want = {}
+    for number, updates in enumerate(batches):
+        batch = spark.createDataFrame(list(updates.items()), schema)
+        want |= updates
+        for _ in range(2):
+            write(batch, number)
+            assert sorted(map(str, latest.current_values(spark, out, key, schema).collect())) == sorted(
+                map(str, spark.createDataFrame(list(want.items()), schema).collect()))
+    assert {r[0] for r in spark.read.parquet(f"{out}/snapshots").select("__upto").distinct().collect()} == {1, 3, 5}
+
+
+def test_updates_that_a_snapshot_covers_may_expire(spark, tmp_path):
+    out, key, schema = str(tmp_path), ["k"], "k string, n long"
+    write = latest.update_writer(out, key, schema, snapshot_every=3)
+    for number in range(4):
+        write(spark.createDataFrame([("a", number), (f"only in {number}", 1)], schema), number)
+    for number in range(3):
+        shutil.rmtree(tmp_path / "updates" / f"__batch={number}")
+    values = dict(map(tuple, latest.current_values(spark, out, key, schema).collect()))
+    assert values == {"a": 3} | {f"only in {n}": 1 for n in range(4)}
+
+
+def test_partitioned_appends_write_few_files(spark, tmp_path):
+    """Three days, one with most rows: no day gets a file from every task."""
+    rows = spark.range(6000).selectExpr(
+        "'i' || id AS _id", "timestamp_seconds(86400 * if(id < 5000, 0, id % 3)) AS timestamp", "'x' AS itemId", "'u' AS userId",
+        "'view' AS interactionType", "timestamp_seconds(id) AS event_time").repartition(8)
+    jobs.new_record_writer(str(tmp_path / "data"))(rows, 0)
+    files = list((tmp_path / "data").rglob("*.parquet"))
+    assert len(files) <= 3 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.parquet(str(tmp_path / "data")).count() == 6000
