@@ -28,10 +28,6 @@ def score_linear(df: DataFrame, slope: float, intercept: float, x: str, out: str
     return df.withColumn(out, F.lit(intercept) + F.lit(slope) * F.col(x).cast("double"))
 
 
-def rmse_of(df: DataFrame, y: str, fitted: str):
-    return F.sqrt(F.avg(F.pow(F.col(y) - F.col(fitted), 2)))
-
-
 #: Drivers count as dependent when their correlations have an eigenvalue below this.
 LEAST_EIGENVALUE = 1e-10
 
