@@ -159,29 +159,35 @@ def popularity_lists(log: DataFrame, k: int = K, fraction: float = 0.5) -> DataF
     return _active_users(log).select("userId", items.alias("items"))
 
 
-def cooccurrence_model(spark: SparkSession, log: DataFrame, work: str, k: int = K, fraction: float = 0.5, seed: int = 1):
+def cooccurrence_model(spark: SparkSession, log: DataFrame, work: str, k: int = K, fraction: float = 0.5, seed: int = 1,
+                       rankings: tuple[str, ...] = ("item_desc",)):
     """Fit the co-occurrence model on a seeded sample of the log and store its tables.
 
-    The sample, the pair counts and the fallback list are written under ``work`` and read
-    back, so every later step starts from stored tables instead of recomputing the sample.
-    Returns (pair counts, fallback list).
+    The sample, the pair counts, each item's first k partners in every one of ``rankings``, and the fallback list are
+    written under ``work``, so every later step starts from stored tables instead of recomputing them.
+    Returns (partners by ranking, fallback list).
     """
     sample = recommend.hashed_sample(log.drop("event_time"), "_id", fraction, seed).where(F.col("itemId").isNotNull())
     write_dataset(sample.select("_id", "userId", "itemId"), f"{work}/sample", mode="overwrite")
     sample = spark.read.parquet(f"{work}/sample")
-    write_dataset(recommend.cooccurrence(sample, "userId", "itemId"), f"{work}/model/pair_counts", mode="overwrite")
-    pairs = spark.read.parquet(f"{work}/model/pair_counts")
+    blocks = recommend.user_item_blocks(sample, "userId", "itemId")
+    write_dataset(recommend.cooccurrence(sample, "userId", "itemId", blocks=blocks), f"{work}/model/pair_counts", mode="overwrite")
+    partners = {}
+    for rank_by in rankings:
+        # Counting the pairs again takes less time than sorting the stored ones.
+        pairs = recommend.cooccurrence(sample, "userId", "itemId", first=k, rank_by=rank_by, blocks=blocks)
+        write_dataset(recommend.top_neighbours(pairs, k, rank_by), f"{work}/model/partners/{rank_by}", mode="overwrite")
+        partners[rank_by] = spark.read.parquet(f"{work}/model/partners/{rank_by}")
     fallback = recommend.top_list(sample, "itemId", k)
     fb = spark.createDataFrame([(i + 1, x) for i, x in enumerate(fallback)], "rank int, itemId string")
     write_dataset(fb, f"{work}/model/fallback", mode="overwrite")
-    return pairs, fallback
+    return partners, fallback
 
 
-def cooccurrence_lists(log: DataFrame, pairs: DataFrame, fallback: list[str], k: int = K, rank_by: str = "item_desc") -> DataFrame:
-    """Each active user's list: the first k partners of their last item, else the fallback."""
-    lists = recommend.neighbour_lists(recommend.top_neighbours(pairs, k, rank_by))
+def cooccurrence_lists(log: DataFrame, partners: DataFrame, fallback: list[str]) -> DataFrame:
+    """Each active user's list: the first partners of their last item, else the fallback."""
     last = recommend.last_item(log, "userId", "itemId", ORDER)
-    return recommend.recommend_from_last_item(last, lists, "userId", "itemId", fallback)
+    return recommend.recommend_from_last_item(last, recommend.neighbour_lists(partners), "userId", "itemId", fallback)
 
 
 def _save_lists(spark: SparkSession, lists: DataFrame, log: DataFrame, out: str) -> DataFrame:
@@ -209,8 +215,8 @@ def popularity_recommender(spark: SparkSession, tables_dir: str, k: int = K, fra
 def _cooccurrence_job(spark, tables_dir, job, k, fraction, seed, rank_by):
     log = interaction_log(spark, tables_dir)
     out = job_dir(spark, job, tables_dir, fresh=True)
-    pairs, fallback = cooccurrence_model(spark, log, out, k, fraction, seed)
-    return _save_lists(spark, cooccurrence_lists(log, pairs, fallback, k, rank_by), log, out)
+    partners, fallback = cooccurrence_model(spark, log, out, k, fraction, seed, (rank_by,))
+    return _save_lists(spark, cooccurrence_lists(log, partners[rank_by], fallback), log, out)
 
 
 def cooccurrence_recommender(spark: SparkSession, tables_dir: str, k: int = K, fraction: float = 0.5, seed: int = 1) -> DataFrame:
@@ -234,11 +240,11 @@ def recommender_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall and Precision of the three recommenders against each user's whole history."""
     log = interaction_log(spark, tables_dir)
     work = job_dir(spark, "recommender_metrics", tables_dir, fresh=True)
-    pairs, fallback = cooccurrence_model(spark, log, work)
+    partners, fallback = cooccurrence_model(spark, log, work, rankings=("item_desc", "count"))
     models = {
         "popularity": popularity_lists(log),
-        "cooccurrence": cooccurrence_lists(log, pairs, fallback, rank_by="item_desc"),
-        "cooccurrence_count": cooccurrence_lists(log, pairs, fallback, rank_by="count"),
+        "cooccurrence": cooccurrence_lists(log, partners["item_desc"], fallback),
+        "cooccurrence_count": cooccurrence_lists(log, partners["count"], fallback),
     }
     out = None
     for name, lists in models.items():
@@ -260,8 +266,8 @@ def recommender_job(spark: SparkSession, tables_dir: str, kind: str = "cooccurre
     if kind == "popularity":
         lists = popularity_lists(log, k, fraction)
     elif kind == "cooccurrence":
-        pairs, fallback = cooccurrence_model(spark, log, out, k, fraction, seed)
-        lists = cooccurrence_lists(log, pairs, fallback, k, rank_by)
+        partners, fallback = cooccurrence_model(spark, log, out, k, fraction, seed, (rank_by,))
+        lists = cooccurrence_lists(log, partners[rank_by], fallback)
     else:
         raise ValueError(f"unknown recommender {kind!r}")
     stored = _save_lists(spark, lists, log, out)
