@@ -287,7 +287,7 @@ def evaluate_on_later_rows(spark: SparkSession, log: DataFrame, out: str, fracti
 
     write_dataset(recommend.top_items(past, "itemId", k), f"{out}/models/popularity", mode="overwrite")
     popular = [r.itemId for r in spark.read.parquet(f"{out}/models/popularity").orderBy("rank").collect()]
-    write_dataset(recommend.top_neighbours(recommend.cooccurrence(past, "userId", "itemId"), k), f"{out}/models/cooccurrence_count", mode="overwrite")
+    write_dataset(recommend.top_neighbours(recommend.cooccurrence(past, "userId", "itemId", first=k), k), f"{out}/models/cooccurrence_count", mode="overwrite")
     neighbours = recommend.neighbour_lists(spark.read.parquet(f"{out}/models/cooccurrence_count"))
 
     users = later.select("userId").distinct()
