@@ -2,8 +2,8 @@
 
 Each task keeps a private in-memory DuckDB.  The words it has not met yet become token-position rows,
 one for each byte; a recursive query joins neighbouring tokens with the merge table and contracts every
-word's leftmost pair of minimum rank until no pair is left.  An ordered aggregation over the same rows
-decodes them.
+word's leftmost pair of minimum rank until no pair is left.  All ids of the texts are looked up in the
+vocabulary again to decode them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.wordmemo import WordMemo
+from basketry.llm.wordmemo import Memo, WordMemo
 from basketry.llm.wordscan import one_array, text_slices
 
 #: Word split of the public 50k byte-level vocabulary.
@@ -29,6 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_SQL_BYTES = 100
 WORDS_A_QUERY = 40_000
 
+#: Chunks and words that a task remembers, twice as many at most.  The same words come with ever new punctuation.
+CHUNKS_KEPT = 100_000
+WORDS_KEPT = 150_000
+
 #: A state row is a token with its successor and ``pair``: the merged token of the two, then the position,
 #: so that the least pair of a word is the leftmost of minimum rank.  ``spot`` is where that pair starts and
 #: ``gone`` the row that it swallows.  Words without a pair come out once more, closed.
@@ -55,11 +59,10 @@ WITH RECURSIVE state AS (
     ) c
     LEFT JOIN merges m ON m.left_tok = c.tok AND m.right_tok = c.next_tok
 )
-SELECT word, list(tok ORDER BY pos) AS ids, unhex(string_agg(v.hex, '' ORDER BY pos)) AS decoded
-FROM state JOIN vocabulary v USING (tok)
+SELECT word, tok
+FROM state
 WHERE NOT open
-GROUP BY word
-ORDER BY word
+ORDER BY (word::BIGINT << 8) + pos
 """
 
 
@@ -103,12 +106,11 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 @functools.lru_cache(maxsize=2)
-def _bpe_memo(rank_lines: str, pattern: str) -> WordMemo:
-    """Chunk encoder; a value is the ids as unsigned 32-bit integers, and the bytes decoded from them."""
+def _bpe_coder(rank_lines: str, pattern: str) -> tuple[WordMemo, pa.BinaryArray]:
+    """Chunk encoder, whose values are the ids as unsigned 32-bit integers, and the bytes of every id."""
     import duckdb
 
     ranks = parse_ranks(rank_lines)
-    tokens = {rank: token for token, rank in ranks.items()}
     split = regex.compile(pattern)
     byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
     merges = np.array(
@@ -116,15 +118,11 @@ def _bpe_memo(rank_lines: str, pattern: str) -> WordMemo:
         dtype=np.int32,
     ).reshape(-1, 3)
     db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-    for name, table in {
-        "merges": pa.table({"left_tok": merges[:, 0], "right_tok": merges[:, 1], "merged": merges[:, 2]}),
-        "vocabulary": pa.table({"tok": pa.array(list(tokens), pa.int32()), "hex": [t.hex() for t in tokens.values()]}),
-    }.items():
-        db.register("given", table)
-        db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-        db.unregister("given")
-
-    def by_query(words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    db.register("given", pa.table({"left_tok": merges[:, 0], "right_tok": merges[:, 1], "merged": merges[:, 2]}))
+    db.execute("CREATE TABLE merges AS SELECT * FROM given")
+    db.unregister("given")
+
+    def by_query(words: list[bytes]) -> Iterator[bytes]:
         lengths = np.array([len(w) for w in words])
         data = np.frombuffer(b"".join(words), np.uint8)
         pos = (np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
@@ -138,27 +136,34 @@ def _bpe_memo(rank_lines: str, pattern: str) -> WordMemo:
         }))
         result = db.sql(ENCODE_SQL).to_arrow_table()
         db.unregister("bytes_of_words")
-        ids = result["ids"].combine_chunks()
-        ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
-        values, at = ids.flatten().to_numpy().astype("<u4"), np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
-        for i, decoded in enumerate(result["decoded"].to_pylist()):
-            yield values[at[i] : at[i + 1]].tobytes(), decoded
-
-    def encode(chunks: list[str]) -> list[tuple[bytes, bytes]]:
-        cut = [[w.encode() for w in split.findall(chunk)] for chunk in chunks]
-        words = {w: None for c in cut for w in c}
+        ids = result["tok"].to_numpy().astype("<u4").tobytes()
+        edges = (4 * np.flatnonzero(np.diff(result["word"].to_numpy(), prepend=-1, append=-1))).tolist()
+        return map(ids.__getitem__, map(slice, edges, edges[1:]))
+
+    def encode_words(words: list[bytes]) -> Iterator[bytes]:
         short = [w for w in words if len(w) <= MAX_SQL_BYTES]
-        for i in range(0, len(short), WORDS_A_QUERY):
-            words.update(zip(short[i : i + WORDS_A_QUERY], by_query(short[i : i + WORDS_A_QUERY])))
-        for w, value in words.items():
-            if value is None:
-                ids = merge_long_word(w, ranks)
-                words[w] = np.array(ids, dtype="<u4").tobytes(), b"".join(map(tokens.__getitem__, ids))
-        return [
-            words[c[0]] if len(c) == 1 else (b"".join(words[w][0] for w in c), b"".join(words[w][1] for w in c)) for c in cut
-        ]
+        merged = (ids for i in range(0, len(short), WORDS_A_QUERY) for ids in by_query(short[i : i + WORDS_A_QUERY]))
+        for w in words:
+            yield next(merged) if len(w) <= MAX_SQL_BYTES else np.array(merge_long_word(w, ranks), dtype="<u4").tobytes()
+
+    memo = Memo(lambda words: encode_words([w.encode() for w in words]), WORDS_KEPT)
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        cut = [split.findall(chunk) for chunk in chunks]
+        ids = memo.values(set().union(*cut))
+        return [ids[c[0]] if len(c) == 1 else b"".join([ids[w] for w in c]) for c in cut]
+
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return WordMemo(encode, CHUNKS_KEPT), pa.array(tokens, pa.binary())
+
 
-    return WordMemo(encode, 150_000)
+def joined_runs(values: pa.BinaryArray, edges: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``values`` between each two ``edges`` as one value."""
+    _, offsets, data = values.buffers()
+    ends = np.frombuffer(offsets, np.int32)[edges] if len(values) else np.zeros(len(edges), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(ends), data])
 
 
 def encode_and_decode(
@@ -174,14 +179,14 @@ def encode_and_decode(
     columns = docs.select(F.col(text_col).alias("text"), F.struct(F.lit(0), *[F.col(f"`{c}`") for c in own]).alias("rest"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _bpe_memo(rank_lines, pattern)
+        memo, tokens = _bpe_coder(rank_lines, pattern)
         for batch in batches:
             for row, texts in text_slices(one_array(batch.column(0)), 8 << 20):
-                values = [(b"".join(v[0] for v in doc), b"".join(v[1] for v in doc)) for doc in memo.lookup(texts.to_pylist())]
-                sizes = np.cumsum([0, *(len(ids) // 4 for ids, _ in values)]).astype(np.int32)
-                flat = np.frombuffer(b"".join(ids for ids, _ in values), dtype="<i4")
+                values = [b"".join(doc) for doc in memo.lookup(texts.to_pylist())]
+                sizes = np.cumsum([0, *(len(ids) // 4 for ids in values)]).astype(np.int32)
+                flat = np.frombuffer(b"".join(values), dtype="<i4")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(sizes, flat), pa.array([d for _, d in values], pa.binary()), batch.column(1).slice(row, len(texts))],
+                    [pa.ListArray.from_arrays(sizes, flat), joined_runs(tokens.take(pa.array(flat)), sizes), batch.column(1).slice(row, len(texts))],
                     names=["ids", "decoded", "rest"],
                 )
 

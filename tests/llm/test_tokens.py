@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketry.llm import blocks, packing
+from basketry.llm import blocks, bpe, packing
 from basketry.llm.bpe import SPLIT_PATTERN, encode_and_decode, merge_long_word, parse_ranks
 from basketry.llm.jobs import vocabulary_file
 from basketry.llm.packing import pack_documents, round_robin, sequence_sizes
@@ -106,6 +106,16 @@ def test_long_words_merge_like_short_ones():
         assert merge_long_word(word.encode(), ranks) == library.encode_ordinary(word)
 
 
+def test_words_merge_once_whatever_follows_them(monkeypatch):
+    merged = []
+    monkeypatch.setattr(bpe, "MAX_SQL_BYTES", 0)
+    monkeypatch.setattr(bpe, "merge_long_word", lambda word, ranks: merged.append(word) or merge_long_word(word, ranks))
+    memo, _ = bpe._bpe_coder.__wrapped__(vocabulary_file("byte_bpe_50k.tiktoken"), SPLIT_PATTERN)
+    for text in ("some words, and words.", "more words! some words?"):
+        assert all(memo.lookup([text]))
+    assert merged.count(b" words") == 1 and len(merged) == len(set(merged))
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert pack_documents(none, vocabulary_file("byte_bpe_50k.json")).count() == 0
