@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basketry.operators import classify, metrics, regression
+from basketry.operators.forecast import training_slices
 
 
 def test_regression_metrics_example(spark):
@@ -16,6 +17,14 @@ def test_regression_metrics_example(spark):
     assert abs(got["RMSE"] - math.sqrt(500)) < 1e-9 and abs(got["MASE"] - 0.5) < 1e-12
 
 
+def test_boosting_keeps_every_core_busy():
+    assert training_slices(5_000, 12) == training_slices(0, 12) == 1
+    assert training_slices(103_056, 8) == 8
+    for rows in (1_000_000, 2_500_000, 6_200_000):
+        slices = training_slices(rows, 12)
+        assert slices % 12 == 0 and rows / slices <= 200_000
+
+
 def test_linear_fit_matches_numpy(spark):
     rnd = random.Random(1)
     xs = [rnd.randint(4, 25) for _ in range(60)]
