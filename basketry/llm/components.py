@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from basketry.sources.tables import checkpoint
 
+#: Links that one task takes; fewer make no more tasks and files than they need.
+LINKS_A_TASK = 100_000
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Edges (a, b) with the least node next to ``a``, itself included."""
+
+def _with_least(edges: DataFrame, tasks: int) -> DataFrame:
+    """Edges (a, b) with the least node next to ``a``, itself included, in at most so many tasks."""
     least = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return edges.join(least, "a")
+    return edges.join(least, "a").coalesce(tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before = state
-        both = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        large = _with_least(both).where("b > a AND b > m").selectExpr("b AS a", "m AS b")
-        stars = _with_least(large).selectExpr("inline(array(struct(a, m AS b), struct(b AS a, m AS b)))")
+        tasks = 1 + state[0] // LINKS_A_TASK
+        both = edges.coalesce(tasks).selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        large = _with_least(both, tasks).where("b > a AND b > m").selectExpr("b AS a", "m AS b")
+        stars = _with_least(large, tasks).selectExpr("inline(array(struct(a, m AS b), struct(b AS a, m AS b)))")
         edges = checkpoint(stars.where("a > b").distinct())

@@ -25,6 +25,7 @@ from basketry.sources.tables import checkpoint
 
 HALVES = 8
 HASHES_A_HALF = 2
+TABLES = HALVES * HALVES
 
 #: Four bits of each of 256 minhashes tell most pairs apart without reading their texts.
 SKETCH_HASHES = 256
@@ -121,10 +122,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = ["n", "set1", "set2"]
     sets = signed.where("n > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("id", "halves", "sketch")).alias("least"))
     sets = checkpoint(sets.select(*same, "least.id", "least.halves", "least.sketch"))
-    keys = sets.select("id", "n", F.posexplode(F.expr(
-        f"flatten(transform(sequence(0, {HALVES - 1}), i -> transform(sequence({HALVES}, {2 * HALVES - 1}), j -> xxhash64(i, j, halves[i], halves[j]))))"
-    )).alias("table", "key"))
-    crowds = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    # The lowest bits of a key are the number of its table.
+    keys = sets.select("id", F.explode(F.expr(
+        f"flatten(transform(sequence(0, {HALVES - 1}), i -> transform(sequence(0, {HALVES - 1}), j -> "
+        f"xxhash64(i, j, halves[i], halves[{HALVES} + j]) & -{TABLES} | (i * {HALVES} + j))))"
+    )).alias("key")).repartition("key")
+    # Counting ids, not rows, lets both sides of the join read the same exchange.
+    crowds = keys.groupBy("key").agg(F.count("id").alias("crowd")).where("crowd > 1")
     shared = checkpoint(keys.join(crowds, "key"))
     # The original of many copies meets more of them than any copy does, so it becomes the pivot.
     central = shared.groupBy("id").agg(F.sum("crowd").alias("met"))
@@ -139,23 +143,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = connected_components(links)
 
     size_fits = f"100 * least(na, nb) >= {threshold_pct} * greatest(na, nb)"
-    member = shared.select("key", "table", "id", "n").join(components.withColumnRenamed("node", "id"), "id", "left")
-    member = member.select("key", "table", "id", "n", F.coalesce("component", "id").alias("c"))
+    member = shared.select("key", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
+    member = member.select("key", "id", F.coalesce("component", "id").alias("c"))
     split = member.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("key")
     half = [F.coalesce(F.col("halves")[i], F.lit(0)).alias(f"half{i}_") for i in range(2 * HALVES)]
     word = [F.coalesce(F.col("sketch")[i], F.lit(0)).alias(f"word{i}_") for i in range(SKETCH_WORDS)]
     blocks = tried.select(F.col("b").alias("id"), "block")
-    sketched = sets.join(blocks, "id", "left").select("id", F.coalesce("block", F.xxhash64("id", F.lit(0))).alias("block"), *half, *word)
+    sketched = sets.join(blocks, "id", "left").select("id", "n", F.coalesce("block", F.xxhash64("id", F.lit(0))).alias("block"), *half, *word)
     member = checkpoint(member.join(split, "key").join(sketched, "id"))
-    left, right = (member.select("key", *[F.col(c).alias(c + s) for c in member.columns if c != "key"]) for s in "ab")
+    # Both sides have the same columns, so they read one exchange.
+    left, right = (member.select(*[F.col(c).alias(c + s) for c in member.columns]) for s in "ab")
     # A pair meets in the tables of all halves that it shares; it is compared in the first of them only.
-    first = [f"(half{i}_a <> half{i}_b OR tablea div {HALVES} <= {i})" for i in range(HALVES)]
-    first += [f"(half{HALVES + j}_a <> half{HALVES + j}_b OR tablea % {HALVES} <= {j})" for j in range(HALVES)]
+    first = [f"(half{i}_a <> half{i}_b OR pmod(keya, {TABLES}) div {HALVES} <= {i})" for i in range(HALVES)]
+    first += [f"(half{HALVES + j}_a <> half{HALVES + j}_b OR pmod(keya, {HALVES}) <= {j})" for j in range(HALVES)]
     words_a_bit = SKETCH_HASHES // 64
     xor = [" | ".join(f"(word{i}_a ^ word{i}_b)" for i in range(w, SKETCH_WORDS, words_a_bit)) for w in range(words_a_bit)]
     different = " + ".join(f"bit_count({x})" for x in xor)
-    alike = " AND ".join(["ida < idb", "ca <> cb", size_fits, *first, f"{different} <= {most_different(threshold_pct)}"])
-    rest = left.join(right, F.expr(alike) & (left["key"] == right["key"]))
+    alike = " AND ".join(["keya = keyb", "ida < idb", "ca <> cb", size_fits, *first, f"{different} <= {most_different(threshold_pct)}"])
+    rest = left.join(right, F.expr(alike))
     rest = rest.selectExpr("ida AS a", "idb AS b", "xxhash64(least(blocka, blockb), greatest(blocka, blockb)) AS block").distinct()
     rest = checkpoint(rest.join(tried, ["a", "b"], "left_anti"))
     more = checkpoint(_confirmed(rest, rows, threshold_pct, shingle_words))

@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketry.llm import language, wordscan
+from basketry.llm import components, language, wordscan
 from basketry.llm.components import connected_components
 from basketry.llm.language import ByteConvNet, fit_language_model, identify_language, language_votes
 from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.wordscan import scan_words
+from basketry.sources.tables import checkpoint
 
 #: Made-up sentences for the test, from common words of two languages.
 ENGLISH = "the of and to in that was his with which from they had this are not but were have all".split()
@@ -77,6 +78,18 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_few_links_make_few_files(spark, monkeypatch):
+    parts = []
+    monkeypatch.setattr(components, "checkpoint", lambda df: parts.append((stored := checkpoint(df)).rdd.getNumPartitions()) or stored)
+    merging, links = "spark.sql.adaptive.coalescePartitions.enabled", spark.range(1, 9).selectExpr("id AS a", "id - 1 AS b")
+    spark.conf.set(merging, "false")
+    try:
+        assert {r.component for r in connected_components(links).collect()} == {0}
+    finally:
+        spark.conf.unset(merging)
+    assert len(parts) > 2 and set(parts[1:]) == {1}
+
+
 def test_ids_at_the_ends_of_the_range(spark):
     top, low = 2**63 - 1, -(2**63)
     text = " ".join(f"w{i}" for i in range(60))
