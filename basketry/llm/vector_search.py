@@ -1,8 +1,8 @@
 """Exact top-k search by inner product, one term at a time.
 
 Vectors are rows of integer weights; a dimension is a term with postings (vector, weight).  For a pack of
-queries and a pack of candidates, every query term scatters its weighted postings into dense score arrays;
-the best of each pack are selected by partition and merged over all packs.
+queries and a pack of candidates, every query term adds its weighted postings to dense score arrays, terms with long
+postings many at once; the best of each pack are selected by partition and merged over all packs.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 QUERY_PACK = 512
 CANDIDATE_PACK = 8192
+TERMS_AT_ONCE = 256
 
 
 def _packs(vectors: DataFrame, rows_each: int) -> tuple[DataFrame, int]:
@@ -24,10 +25,9 @@ def _packs(vectors: DataFrame, rows_each: int) -> tuple[DataFrame, int]:
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        lists = table["weights"].to_pylist()
-        sizes = [len(x) for x in lists]
-        flat = np.array([w for x in lists for w in x], dtype=np.int64)
-        term = np.concatenate([np.arange(s) for s in sizes]) if sizes else np.zeros(0)
+        lists = table["weights"].combine_chunks()
+        sizes, flat = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        term = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         used = flat != 0
         columns = [table["id"].to_numpy().astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)[used].astype(np.int32), term[used].astype(np.int32), flat[used]]
         return pa.table([pa.array([table["pack"][0].as_py()], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
@@ -43,6 +43,34 @@ def _postings(vector_no: np.ndarray, term: np.ndarray, weight: np.ndarray) -> di
     return dict(zip(names.tolist(), zip(np.split(vector_no[order], starts[1:]), np.split(weight[order], starts[1:]))))
 
 
+def _scores(queries: dict, n_queries: int, vectors: dict, n_vectors: int) -> np.ndarray:
+    """Inner products of all queries with all vectors from the postings of both."""
+    scores = np.zeros((n_queries, n_vectors), dtype=np.int64)
+    frequent = []
+    for term in queries.keys() & vectors.keys():
+        (query, query_weight), (found, weight) = queries[term], vectors[term]
+        if 16 * len(query) * len(found) > scores.size:
+            frequent.append(term)
+        else:
+            for q, w in zip(query, query_weight):
+                scores[q, found] += w * weight
+    for at in range(0, len(frequent), TERMS_AT_ONCE):
+        terms = frequent[at : at + TERMS_AT_ONCE]
+        largest = len(terms)
+        for postings in (queries, vectors):
+            largest *= max(max(int(postings[t][1].max()), -int(postings[t][1].min())) for t in terms)
+        # Floats add up whole numbers exactly, and much faster, as long as no sum exceeds their precision.
+        kind = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
+        sides = []
+        for postings, n in ((queries, n_queries), (vectors, n_vectors)):
+            sides.append(np.zeros((len(terms), n), dtype=kind))
+            for i, term in enumerate(terms):
+                held, weight = postings[term]
+                sides[-1][i, held] = weight
+        scores += (sides[0].T @ sides[1]).astype(np.int64)
+    return scores
+
+
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, ties to the smaller id.
 
@@ -63,16 +91,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
                     [np.frombuffer(row[side + c], t) for c, t in (("ids", np.int64), ("vector_no", np.int32), ("term", np.int32), ("weight", np.int64))]
                     for side in ("q_", "")
                 )
-                scores, postings = np.zeros((len(q_ids), len(ids)), dtype=np.int64), _postings(*terms)
-                for term, (query, query_weight) in _postings(*q_terms).items():
-                    if term in postings:
-                        found, weight = postings[term]
-                        if len(found) == len(ids):
-                            for q, w in zip(query, query_weight):
-                                scores[q] += w * weight
-                        else:
-                            for q, w in zip(query, query_weight):
-                                scores[q, found] += w * weight
+                scores = _scores(_postings(*q_terms), len(q_ids), _postings(*terms), len(ids))
                 out = []
                 for q, own in zip(q_ids.tolist(), scores):
                     others = np.flatnonzero(ids != q)

@@ -90,6 +90,15 @@ def test_top_matches_equal_brute_force(spark, monkeypatch):
     assert top_matches(table.where("false"), table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("largest", [3, 5_000, 1 << 25, 1 << 29])
+def test_frequent_and_rare_terms_add_up_exactly(monkeypatch, largest):
+    monkeypatch.setattr(vector_search, "TERMS_AT_ONCE", 7)
+    rng = np.random.default_rng(7)
+    sides = [rng.integers(-largest, largest + 1, (n, 20)) * (rng.random((n, 20)) < np.linspace(0, 1, 20)) for n in (30, 90)]
+    postings = [vector_search._postings(*np.nonzero(side), side[np.nonzero(side)]) for side in sides]
+    assert (vector_search._scores(postings[0], 30, postings[1], 90) == sides[0] @ sides[1].T).all()
+
+
 def test_license_places_and_labels(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this program"
     rows = [
